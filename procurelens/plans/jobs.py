@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelens.operators import kpis, star
+from procurelens.operators import features, kpis, star
 from procurelens.sources.raw import load_raw
 
 
@@ -69,3 +69,32 @@ def contract_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_spend_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_raw(spark, data_dir)
     return kpis.spend_leakage(t.orders, t.contracts)
+
+
+# -- supplier-day features ----------------------------------------------------
+
+def daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_raw(spark, data_dir)
+    return features.daily_deliveries(t.shipments, t.suppliers)
+
+
+def daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.daily_orders(load_raw(spark, data_dir).orders)
+
+
+def supplier_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_raw(spark, data_dir)
+    return features.supplier_daily_activity(t.orders, t.shipments, t.suppliers)
+
+
+def late_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.late_label(supplier_daily_activity(spark, data_dir))
+
+
+def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.rolling_features(supplier_daily_activity(spark, data_dir))
+
+
+def supplier_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_raw(spark, data_dir)
+    return features.supplier_features(t.orders, t.shipments, t.suppliers)
