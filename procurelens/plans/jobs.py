@@ -8,8 +8,10 @@ DataFrame; nothing is computed until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from procurelens.operators import features, kpis, star
+from procurelens.operators import features, kpis, model, star
+from procurelens.session import materialize, work_path
 from procurelens.sources.raw import load_raw
 
 
@@ -98,3 +100,98 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_features(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_raw(spark, data_dir)
     return features.supplier_features(t.orders, t.shipments, t.suppliers)
+
+
+# -- late-shipment model ------------------------------------------------------
+
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier features, checkpointed because every model step re-reads them."""
+    return materialize(supplier_features(spark, data_dir))
+
+
+def _split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.temporal_split(stored_features(spark, data_dir))
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.label_fallback(_split(spark, data_dir))
+
+
+def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _split(spark, data_dir).select("supplier_id", "date", "split", "cut_date")
+
+
+def approx_temporal_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.approx_temporal_cut(stored_features(spark, data_dir))
+
+
+def label_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _labelled(spark, data_dir).select("supplier_id", "date", "split", "label",
+                                             "fallback")
+
+
+def approx_fallback_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.approx_split_medians(_split(spark, data_dir))
+
+
+def _fitted(spark: SparkSession, data_dir: str):
+    labelled = _labelled(spark, data_dir)
+    fitted = model.fit_late_model(labelled.where(F.col("split") == "train"))
+    return labelled, fitted
+
+
+def late_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, fitted = _fitted(spark, data_dir)
+    return model.coefficients(spark, fitted)
+
+
+def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled, fitted = _fitted(spark, data_dir)
+    return model.score(fitted, labelled.where(F.col("split") == "test"))
+
+
+def late_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _test_scores(spark, data_dir).select("supplier_id", "date", "label", "probability",
+                                                "prediction")
+
+
+def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.roc_auc(_test_scores(spark, data_dir))
+
+
+def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.classification_report(_test_scores(spark, data_dir))
+
+
+def _fixed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    test = _labelled(spark, data_dir).where(F.col("split") == "test")
+    risk = model.fixed_risk_score()
+    return test.withColumns({
+        "probability": risk,
+        "prediction": F.when(risk >= model.DECISION_THRESHOLD, F.lit(1)).otherwise(F.lit(0)),
+    })
+
+
+def fixed_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.roc_auc(_fixed_scores(spark, data_dir), require_two_classes=False)
+
+
+def fixed_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.classification_report(_fixed_scores(spark, data_dir))
+
+
+def model_save_reload(spark: SparkSession, data_dir: str,
+                      model_path: str | None = None) -> DataFrame:
+    labelled, fitted = _fitted(spark, data_dir)
+    path = model_path or work_path(spark, "models", "late_shipment")
+    model.save_model(fitted, path)
+    reloaded = model.load_model(path)
+    return (model.score(reloaded, labelled.where(F.col("split") == "test"))
+            .select("supplier_id", "date", "probability"))
+
+
+def latest_supplier_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled, fitted = _fitted(spark, data_dir)
+    feats = stored_features(spark, data_dir)
+    return (model.score(fitted, model.latest_supplier_rows(feats))
+            .select("supplier_id", "date", "probability", "prediction"))

@@ -91,3 +91,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath)
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the shared folder.
+
+    Used before a result is read several times (e.g. features that are split,
+    counted, fitted and scored), so executors lost later recompute from the
+    checkpoint instead of from the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
