@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.operators import features, kpis, model, star
+from procurelens.operators import features, kpis, model, quality, star
 from procurelens.session import materialize, work_path
 from procurelens.sources.raw import load_raw
 
@@ -195,3 +195,35 @@ def latest_supplier_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = stored_features(spark, data_dir)
     return (model.score(fitted, model.latest_supplier_rows(feats))
             .select("supplier_id", "date", "probability", "prediction"))
+
+
+# -- data quality -------------------------------------------------------------
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_counts(load_raw(spark, data_dir).suppliers)
+
+
+def negative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.negative_counts(load_raw(spark, data_dir).as_dict())
+
+
+def orphan_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_raw(spark, data_dir)
+    return quality.orphan_suppliers(t.orders, t.suppliers)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_report(load_raw(spark, data_dir).as_dict())
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gate's decision row; :func:`quality.enforce_quality_gate` raises instead."""
+    return quality.quality_gate(load_raw(spark, data_dir).as_dict())
+
+
+def violation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.violation_sample(load_raw(spark, data_dir).as_dict())
+
+
+def typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_raw(spark, data_dir).orders

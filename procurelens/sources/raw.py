@@ -75,3 +75,11 @@ def load_raw(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> RawTab
         shipments=read_raw(spark, data_dir, "shipments", fmt),
         inventory=read_raw(spark, data_dir, "inventory", fmt),
     )
+
+
+# Reference SQL (DuckDB): the typed order read.
+TYPED_ORDERS_SQL = """
+SELECT order_id, supplier_id, order_date, qty_ordered, unit_price,
+       CAST(contract_id AS BIGINT) AS contract_id, loaded_at
+FROM purchase_orders
+"""
