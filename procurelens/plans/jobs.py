@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.operators import features, kpis, model, quality, star
+from procurelens.operators import features, kpis, model, quality, reports, star
 from procurelens.session import materialize, work_path
 from procurelens.sources.raw import load_raw
 
@@ -227,3 +227,73 @@ def violation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_raw(spark, data_dir).orders
+
+
+# -- reports ------------------------------------------------------------------
+
+def on_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rollup_suppliers(monthly_on_time_rate(spark, data_dir), "on_time_rate")
+
+
+def fill_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rollup_suppliers(monthly_fill_rate(spark, data_dir), "fill_rate")
+
+
+def on_time_selection(spark: SparkSession, data_dir: str, ids=None) -> DataFrame:
+    """On-time KPI of the chosen supplier ids, or the roll-up when none is chosen."""
+    t = load_raw(spark, data_dir)
+    return reports.select_suppliers(kpis.on_time_rate(t.shipments, t.orders, t.suppliers),
+                                    "on_time_rate", ids, t.suppliers)
+
+
+def fill_rate_selection(spark: SparkSession, data_dir: str, ids=None) -> DataFrame:
+    """Fill-rate KPI of the chosen supplier ids, or the roll-up when none is chosen."""
+    t = load_raw(spark, data_dir)
+    return reports.select_suppliers(kpis.fill_rate(t.orders, t.shipments, t.suppliers),
+                                    "fill_rate", ids, t.suppliers)
+
+
+def on_time_trend(spark: SparkSession, data_dir: str, n: int = reports.DEFAULT_WINDOW,
+                  clip: bool = True, target: float = reports.DEFAULT_TARGET) -> DataFrame:
+    return reports.rollup_trend(monthly_on_time_rate(spark, data_dir), "on_time_rate", n,
+                                clip, target)
+
+
+def on_time_trend_by_supplier(spark: SparkSession, data_dir: str, ids=(),
+                              n: int = reports.DEFAULT_WINDOW, clip: bool = True,
+                              target: float = reports.DEFAULT_TARGET) -> DataFrame:
+    return reports.supplier_trend(monthly_on_time_rate(spark, data_dir), "on_time_rate", ids,
+                                  n, clip, target)
+
+
+def fill_rate_trend(spark: SparkSession, data_dir: str, n: int = reports.DEFAULT_WINDOW,
+                    clip: bool = True, target: float = reports.DEFAULT_TARGET) -> DataFrame:
+    return reports.rollup_trend(monthly_fill_rate(spark, data_dir), "fill_rate", n, clip,
+                                target)
+
+
+def fill_rate_trend_by_supplier(spark: SparkSession, data_dir: str, ids=(),
+                                n: int = reports.DEFAULT_WINDOW, clip: bool = True,
+                                target: float = reports.DEFAULT_TARGET) -> DataFrame:
+    return reports.supplier_trend(monthly_fill_rate(spark, data_dir), "fill_rate", ids, n,
+                                  clip, target)
+
+
+def leakage_trend(spark: SparkSession, data_dir: str, n: int = reports.DEFAULT_WINDOW,
+                  clip: bool = True) -> DataFrame:
+    return reports.leakage_trend(monthly_spend_leakage(spark, data_dir), n, clip)
+
+
+def kpi_cards(spark: SparkSession, data_dir: str, ids=None) -> DataFrame:
+    return reports.kpi_cards(on_time_selection(spark, data_dir, ids),
+                             fill_rate_selection(spark, data_dir, ids),
+                             contract_utilization(spark, data_dir),
+                             monthly_spend_leakage(spark, data_dir))
+
+
+def utilization_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.utilization_table(contract_utilization(spark, data_dir))
+
+
+def supplier_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.supplier_options(load_raw(spark, data_dir).suppliers)
