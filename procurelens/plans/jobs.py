@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.operators import features, kpis, model, quality, reports, star
+from procurelens.operators import (analytics, features, inventory, kpis, model, quality,
+                                  reports, star)
 from procurelens.session import materialize, work_path
 from procurelens.sources.raw import load_raw
 
@@ -297,3 +298,33 @@ def utilization_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.supplier_options(load_raw(spark, data_dir).suppliers)
+
+
+# -- further analytics ----------------------------------------------------------
+
+def supplier_month_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.supplier_month_scorecard(monthly_on_time_rate(spark, data_dir),
+                                              monthly_fill_rate(spark, data_dir))
+
+
+def leakage_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_raw(spark, data_dir)
+    return analytics.leakage_by_supplier(t.orders, t.contracts)
+
+
+def contract_term_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_raw(spark, data_dir)
+    return analytics.contract_term_breaches(t.contracts, t.orders)
+
+
+def contract_monthly_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_raw(spark, data_dir)
+    return analytics.contract_monthly_burn(t.contracts, t.orders)
+
+
+def supplier_monthly_defect_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.supplier_monthly_defect_rate(load_raw(spark, data_dir).shipments)
+
+
+def inventory_daily_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.inventory_daily_grid(load_raw(spark, data_dir).inventory)
