@@ -1,0 +1,291 @@
+"""Multi-stage jobs: curation, star build, KPI views, feature store, model, exports.
+
+Every stage replaces its own outputs, so a run stopped anywhere and started
+again ends with the same outputs as an uninterrupted run.  Output folders
+default to locations below the shared checkpoint folder of the session
+(see :mod:`procurelens.session`); callers can pass their own.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType,
+                               StructField, StructType)
+
+from procurelens.operators import features, kpis, model, quality, reports, star
+from procurelens.plans import views
+from procurelens.session import work_path
+from procurelens.sources import curated
+from procurelens.sources.raw import RawTables, load_raw
+
+DEFAULT_NAMESPACE = "analytics"
+STAGES = ["validate", "curate", "star", "kpis", "features", "model"]
+
+
+def _paths(spark: SparkSession, out_dir: str | None) -> dict[str, str]:
+    root = (out_dir or work_path(spark, "pipeline")).rstrip("/")
+    return {"root": root, "curated": f"{root}/curated", "warehouse": f"{root}/warehouse",
+            "features": f"{root}/feature_store/supplier_daily_features",
+            "model": f"{root}/models/late_shipment", "exports": f"{root}/exports",
+            "dashboard": f"{root}/dashboard"}
+
+
+def _frame(spark: SparkSession, rows: list[tuple], fields: list[tuple[str, object]]) -> DataFrame:
+    return spark.createDataFrame(rows, StructType([StructField(n, t) for n, t in fields]))
+
+
+# -- validate and curate --------------------------------------------------------
+
+def gate_decision(tables: RawTables) -> tuple[bool, str | None]:
+    """Whether every rule passes, else the first failing rule's name."""
+    row = quality.quality_gate(tables.as_dict()).first()
+    return bool(row["passed"]), row["failed_rule"]
+
+
+def curate(spark: SparkSession, tables: RawTables, curated_dir: str,
+           gate: tuple[bool, str | None] | None = None) -> DataFrame:
+    """Gate the raw tables, then write curated copies only if every rule passes."""
+    passed, failed_rule = gate or gate_decision(tables)
+    frames = tables.as_dict()
+    read = {name: df.count() for name, df in frames.items()}
+    written = {name: 0 for name in frames}
+    if passed:
+        curated.write_curated(frames, curated_dir)
+        back = curated.read_curated(spark, curated_dir, register_views=False).as_dict()
+        written = {name: df.count() for name, df in back.items()}
+    rows = [(name, read[name], written[name], passed, failed_rule) for name in frames]
+    return _frame(spark, rows, [("table_name", StringType()), ("rows_read", LongType()),
+                                ("rows_written", LongType()), ("gate_passed", BooleanType()),
+                                ("failed_rule", StringType())])
+
+
+def curate_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Declared-schema read, quality gate, and curated copies when the gate passes."""
+    return curate(spark, load_raw(spark, data_dir), _paths(spark, out_dir)["curated"])
+
+
+def curated_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the raw tables to curated storage, read them back as ``stg_*`` views.
+
+    ``same_rows`` compares the read-back rows with the input as multisets:
+    equal counts and an empty multiset difference.
+    """
+    tables = load_raw(spark, data_dir)
+    curated_dir = _paths(spark, out_dir)["curated"]
+    curated.write_curated(tables.as_dict(), curated_dir)
+    curated.read_curated(spark, curated_dir, register_views=True)
+    rows = []
+    for name, df in tables.as_dict().items():
+        view = curated.STAGING_VIEWS[name]
+        back = spark.table(view)
+        n_in, n_back = df.count(), back.count()
+        same = (n_in == n_back and back.dtypes == df.dtypes
+                and df.exceptAll(back).limit(1).count() == 0)
+        rows.append((view, n_back, same))
+    return _frame(spark, rows, [("view_name", StringType()), ("row_count", LongType()),
+                                ("same_rows", BooleanType())])
+
+
+# -- star schema and KPI views ----------------------------------------------------
+
+def publish_star(spark: SparkSession, tables: RawTables, warehouse: str,
+                 namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Build the six star tables and replace them in ``namespace``."""
+    built = star.build_star(tables.suppliers, tables.contracts, tables.orders,
+                            tables.shipments, tables.inventory)
+    curated.publish_tables(spark, built, namespace, f"{warehouse}/{namespace}.db")
+    rows = [(name, spark.table(f"{namespace}.{name}").count()) for name in star.STAR_TABLES]
+    return _frame(spark, rows, [("table_name", StringType()), ("row_count", LongType())])
+
+
+def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Star tables from the tables in ``data_dir`` (raw or curated), published."""
+    return publish_star(spark, load_raw(spark, data_dir), _paths(spark, out_dir)["warehouse"],
+                        namespace)
+
+
+def kpi_view_counts(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Register the KPI views and count the rows a full read of each returns."""
+    names = views.register_kpi_views(spark, namespace)
+    rows = [(name, spark.table(name).count()) for name in names]
+    return _frame(spark, rows, [("view_name", StringType()), ("row_count", LongType())])
+
+
+def register_kpi_views(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Publish the star from ``data_dir`` and register the four KPI views over it."""
+    build_star_schema(spark, data_dir, out_dir, namespace)
+    return kpi_view_counts(spark, namespace)
+
+
+# -- features and model -------------------------------------------------------------
+
+def refresh_features(spark: SparkSession, tables: RawTables, path: str) -> DataFrame:
+    """Compute the feature table, replace the stored copy, return it as read back."""
+    feats = features.supplier_features(tables.orders, tables.shipments, tables.suppliers)
+    feats.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def refresh_feature_store(spark: SparkSession, data_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    return refresh_features(spark, load_raw(spark, data_dir), _paths(spark, out_dir)["features"])
+
+
+METRIC_ORDER = ["auc", "accuracy", "precision_0", "recall_0", "f1_0", "support_0",
+                "precision_1", "recall_1", "f1_1", "support_1", "macro_f1", "weighted_f1"]
+
+
+def train_from_features(spark: SparkSession, feats: DataFrame, model_path: str) -> DataFrame:
+    """Split, repair labels, fit, score the test split, save the model, report metrics."""
+    labelled = model.label_fallback(model.temporal_split(feats))
+    train = labelled.where(F.col("split") == "train")
+    test = labelled.where(F.col("split") == "test")
+    fitted = model.fit_late_model(train)
+    scored = model.score(fitted, test)
+    auc = model.roc_auc(scored).first()["auc"]
+    report = {r["entry"]: r for r in model.classification_report(scored).collect()}
+    model.save_model(fitted, model_path)
+    values = {"auc": auc, "accuracy": report["accuracy"]["f1"],
+              "macro_f1": report["macro avg"]["f1"], "weighted_f1": report["weighted avg"]["f1"]}
+    for c in ("0", "1"):
+        for m in ("precision", "recall", "f1"):
+            values[f"{m}_{c}"] = report[c][m]
+        values[f"support_{c}"] = float(report[c]["support"])
+    rows = [(m, float(values[m])) for m in METRIC_ORDER]
+    return _frame(spark, rows, [("metric", StringType()), ("value", DoubleType())])
+
+
+def train_late_risk_model(spark: SparkSession, data_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Feature store refresh, then split, fallback, fit, score, evaluate and save."""
+    paths = _paths(spark, out_dir)
+    feats = refresh_features(spark, load_raw(spark, data_dir), paths["features"])
+    return train_from_features(spark, feats, paths["model"])
+
+
+# -- dashboard and exports ------------------------------------------------------------
+
+@dataclass(frozen=True)
+class Dashboard:
+    cards: DataFrame
+    on_time_trend: DataFrame
+    fill_rate_trend: DataFrame
+    leakage_trend: DataFrame
+    utilization: DataFrame
+
+
+def dashboard(tables: RawTables, ids=None, n: int = reports.DEFAULT_WINDOW, clip: bool = True,
+              on_time_target: float = reports.DEFAULT_TARGET,
+              fill_rate_target: float = reports.DEFAULT_TARGET) -> Dashboard:
+    """Cards, trend series and utilization table for one supplier selection."""
+    on_time = kpis.on_time_rate(tables.shipments, tables.orders, tables.suppliers)
+    fill = kpis.fill_rate(tables.orders, tables.shipments, tables.suppliers)
+    util = kpis.contract_utilization(tables.contracts, tables.orders, tables.suppliers)
+    leak = kpis.spend_leakage(tables.orders, tables.contracts)
+    sup = tables.suppliers
+    cards = reports.kpi_cards(reports.select_suppliers(on_time, "on_time_rate", ids, sup),
+                              reports.select_suppliers(fill, "fill_rate", ids, sup), util, leak)
+    return Dashboard(
+        cards=cards,
+        on_time_trend=reports.trend_for_selection(on_time, "on_time_rate", ids, sup, n, clip,
+                                                  on_time_target),
+        fill_rate_trend=reports.trend_for_selection(fill, "fill_rate", ids, sup, n, clip,
+                                                    fill_rate_target),
+        leakage_trend=reports.leakage_trend(leak, n, clip),
+        utilization=reports.utilization_table(util))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, ids=None, out_dir: str | None = None,
+                      n: int = reports.DEFAULT_WINDOW, clip: bool = True,
+                      on_time_target: float = reports.DEFAULT_TARGET,
+                      fill_rate_target: float = reports.DEFAULT_TARGET) -> DataFrame:
+    """Write the dashboard's series and table; return its cards."""
+    board = dashboard(load_raw(spark, data_dir), ids, n, clip, on_time_target, fill_rate_target)
+    folder = _paths(spark, out_dir)["dashboard"]
+    for name in ("on_time_trend", "fill_rate_trend", "leakage_trend", "utilization"):
+        getattr(board, name).write.mode("overwrite").parquet(f"{folder}/{name}")
+    return board.cards
+
+
+EXPORTS = ["on_time", "fill_rate", "leakage"]
+
+
+def kpi_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the on-time, fill-rate and leakage KPIs as sorted, headered CSV folders."""
+    t = load_raw(spark, data_dir)
+    folder = _paths(spark, out_dir)["exports"]
+    month_then_supplier = [F.col("year_month").asc_nulls_last(),
+                           F.col("supplier_id").asc_nulls_last()]
+    sources = {
+        "on_time": (kpis.on_time_rate(t.shipments, t.orders, t.suppliers)
+                    .select("supplier_id", "year_month", "on_time_rate"), month_then_supplier),
+        "fill_rate": (kpis.fill_rate(t.orders, t.shipments, t.suppliers)
+                      .select("supplier_id", "year_month", "fill_rate"), month_then_supplier),
+        "leakage": (kpis.spend_leakage(t.orders, t.contracts),
+                    [F.col("year_month").asc_nulls_last()]),
+    }
+    rows = []
+    for name in EXPORTS:
+        df, order = sources[name]
+        curated.export_csv(df, f"{folder}/{name}", order)
+        rows.append((name, curated.read_csv_export(spark, f"{folder}/{name}").count()))
+    return _frame(spark, rows, [("export_name", StringType()), ("row_count", LongType())])
+
+
+# -- whole pipeline ---------------------------------------------------------------------
+
+def end_to_end_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Validate, curate, build the star, register views, refresh features, train.
+
+    A failing stage stops the run and later stages are reported as skipped.
+    """
+    paths = _paths(spark, out_dir)
+    raw = load_raw(spark, data_dir)
+    state: dict[str, object] = {}
+
+    def validate():
+        passed, rule = gate_decision(raw)
+        if not passed:
+            raise quality.QualityGateError(rule or "unknown", "", "", 0)
+        return 0
+
+    def curate_stage():
+        out = curate(spark, raw, paths["curated"], gate=(True, None))
+        state["curated"] = curated.read_curated(spark, paths["curated"])
+        return int(out.agg(F.sum("rows_written")).first()[0])
+
+    def star_stage():
+        out = publish_star(spark, state["curated"], paths["warehouse"], namespace)
+        return int(out.agg(F.sum("row_count")).first()[0])
+
+    def kpi_stage():
+        return int(kpi_view_counts(spark, namespace).agg(F.sum("row_count")).first()[0])
+
+    def feature_stage():
+        state["features"] = refresh_features(spark, state["curated"], paths["features"])
+        return state["features"].count()
+
+    def model_stage():
+        metrics = train_from_features(spark, state["features"], paths["model"])
+        return int(metrics.where(F.col("metric").isin("support_0", "support_1"))
+                   .agg(F.sum("value")).first()[0])
+
+    steps = [validate, curate_stage, star_stage, kpi_stage, feature_stage, model_stage]
+    rows, failed = [], False
+    for name, step in zip(STAGES, steps):
+        if failed:
+            rows.append((name, "skipped", 0))
+            continue
+        try:
+            rows.append((name, "ok", int(step())))
+        except Exception:
+            failed = True
+            rows.append((name, "failed", 0))
+    return _frame(spark, rows, [("stage", StringType()), ("status", StringType()),
+                                ("rows_out", LongType())])
