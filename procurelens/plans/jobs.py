@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.operators import (analytics, features, inventory, kpis, model, quality,
-                                  reports, star)
-from procurelens.session import materialize, work_path
+                                  reports, star, upsert)
+from procurelens.session import fresh_work_path, materialize, work_path
 from procurelens.sources.raw import load_raw
 
 
@@ -328,3 +328,21 @@ def supplier_monthly_defect_rate(spark: SparkSession, data_dir: str) -> DataFram
 
 def inventory_daily_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.inventory_daily_grid(load_raw(spark, data_dir).inventory)
+
+
+# -- incremental current-state tables -------------------------------------------
+
+def current_orders(spark: SparkSession, data_dir: str, target_path: str | None = None,
+                   batches: int = 4) -> DataFrame:
+    """Replay purchase orders in arrival windows into a latest-version-per-order table."""
+    path = target_path or fresh_work_path(spark, "current_orders")
+    return upsert.upsert_by_arrival(spark, load_raw(spark, data_dir).orders, path, "order_id",
+                                    "loaded_at", batches)
+
+
+def current_shipments(spark: SparkSession, data_dir: str, target_path: str | None = None,
+                      batches: int = 4) -> DataFrame:
+    """Replay shipments in arrival windows into a latest-version-per-shipment table."""
+    path = target_path or fresh_work_path(spark, "current_shipments")
+    return upsert.upsert_by_arrival(spark, load_raw(spark, data_dir).shipments, path,
+                                    "shipment_id", "loaded_at", batches)
