@@ -83,3 +83,9 @@ SELECT order_id, supplier_id, order_date, qty_ordered, unit_price,
        CAST(contract_id AS BIGINT) AS contract_id, loaded_at
 FROM purchase_orders
 """
+
+SHIPMENTS_SQL = """
+SELECT shipment_id, order_id, supplier_id, shipped_date, delivered_date, qty_delivered,
+       defect_units, loaded_at
+FROM shipments
+"""
