@@ -29,9 +29,11 @@ def read_raw(spark: SparkSession, data_dir: str, name: str,
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return spark.read.csv(path, schema=schema, header=True, mode="FAILFAST",
-                              dateFormat="yyyy-MM-dd",
-                              timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+        return (spark.read.schema(schema)
+                .option("header", True).option("mode", "FAILFAST")
+                .option("dateFormat", "yyyy-MM-dd")
+                .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+                .csv(path))
     raise ValueError(f"unsupported format {fmt!r}")
 
 
