@@ -16,9 +16,19 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+# Proven bounds, keyed by session, canonical plan, input files and bound.  New
+# or rewritten input files change the key, so a grown table is checked again.
+_PROVEN: dict[tuple, bool] = {}
+
+
 def holds_at_most(df: DataFrame, max_rows: int) -> bool:
     """Prove ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    spark = df.sparkSession
+    key = (spark.sparkContext.applicationId, df.semanticHash(),
+           tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _PROVEN:
+        _PROVEN[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _PROVEN[key]
 
 
 def broadcast_if_bounded(dim: DataFrame, bound_source: DataFrame | None = None,
@@ -33,15 +43,27 @@ def broadcast_if_bounded(dim: DataFrame, bound_source: DataFrame | None = None,
     return F.broadcast(dim) if holds_at_most(source, max_rows) else dim
 
 
+# NULL join keys are spread over this many hash partitions.
+NULL_KEY_SALTS = 1024
+_SALT = "__null_key_salt"
+
+
 def left_join_nullable_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left outer equi-join on a key that is NULL on many left rows.
 
-    NULL keys can never match, but a hash-partitioned join would still send
-    all of them to one task.  They bypass the join and get NULL right-side
-    columns instead; the result equals ``left.join(right, key, 'left')``.
+    NULL keys never match, but a hash-partitioned join would still send all
+    of them to one task.  Each left row gets a salt: 0 when its key is set,
+    a hash of the row otherwise; right rows all have salt 0.  Joining on
+    (key, salt) leaves every match unchanged, spreads the NULL-key rows over
+    many partitions and reads the left side once.  The result equals
+    ``left.join(right, key, 'left')``.
     """
-    right_cols = [c for c in right.columns if c != key]
-    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    unmatched = left.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols])
-    return matched.unionByName(unmatched)
+    salt = (F.when(F.col(key).isNull(),
+                   F.lit(1) + F.pmod(F.xxhash64(*left.columns), F.lit(NULL_KEY_SALTS)))
+            .otherwise(F.lit(0)))
+    salted = left.withColumn(_SALT, salt)
+    # A zero the optimizer cannot fold: a literal would be propagated into the
+    # join condition and the salt would stop being a partitioning key.
+    zero = F.pmod(F.xxhash64(F.col(key)), F.lit(1))
+    return (salted.join(right.withColumn(_SALT, zero), [key, _SALT], "left")
+            .drop(_SALT))

@@ -17,6 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField,
@@ -132,16 +133,24 @@ def _check_two_classes(df: DataFrame, label_col: str, what: str) -> tuple[int, i
 
 def fit_late_model(train: DataFrame, label_col: str = "label",
                    max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> PipelineModel:
-    """Logistic regression on the six unscaled inputs with the C = 1 penalty."""
-    n, _ = _check_two_classes(train, label_col, "training")
-    assembler = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features",
-                                handleInvalid="error")
-    lr = LogisticRegression(featuresCol="features", labelCol=label_col,
-                            family="binomial", fitIntercept=True, standardization=False,
-                            elasticNetParam=0.0, regParam=1.0 / n,
-                            maxIter=max_iter, tol=tol)
-    data = train.select(*MODEL_INPUTS, F.col(label_col).cast("double").alias(label_col))
-    return Pipeline(stages=[assembler, lr]).fit(data)
+    """Logistic regression on the six unscaled inputs with the C = 1 penalty.
+
+    The narrowed training rows are persisted (memory, spilling to disk) for
+    the optimizer's repeated passes and released afterwards.
+    """
+    data = (train.select(*MODEL_INPUTS, F.col(label_col).cast("double").alias(label_col))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        n, _ = _check_two_classes(data, label_col, "training")
+        assembler = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features",
+                                    handleInvalid="error")
+        lr = LogisticRegression(featuresCol="features", labelCol=label_col,
+                                family="binomial", fitIntercept=True, standardization=False,
+                                elasticNetParam=0.0, regParam=1.0 / n,
+                                maxIter=max_iter, tol=tol)
+        return Pipeline(stages=[assembler, lr]).fit(data)
+    finally:
+        data.unpersist()
 
 
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -172,17 +181,22 @@ def roc_auc(scored: DataFrame, label_col: str = "label", score_col: str = "proba
     accumulate the curve per partition, so no single task sees all rows.
     """
     spark = scored.sparkSession
-    data = scored.select(F.col(score_col).cast("double").alias("score"),
-                         F.col(label_col).cast("double").alias("label"))
-    counts = data.agg(F.count(F.lit(1)).alias("n"),
-                      F.coalesce(F.sum("label"), F.lit(0.0)).alias("pos")).first()
-    n, pos = int(counts["n"]), int(counts["pos"])
-    auc = None
-    if 0 < pos < n:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
-                                                  metricName="areaUnderROC", numBins=0)
-        auc = float(evaluator.evaluate(data))
-    elif require_two_classes:
+    data = (scored.select(F.col(score_col).cast("double").alias("score"),
+                          F.col(label_col).cast("double").alias("label"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        counts = data.agg(F.count(F.lit(1)).alias("n"),
+                          F.coalesce(F.sum("label"), F.lit(0.0)).alias("pos")).first()
+        n, pos = int(counts["n"]), int(counts["pos"])
+        auc = None
+        if 0 < pos < n:
+            evaluator = BinaryClassificationEvaluator(rawPredictionCol="score",
+                                                      labelCol="label",
+                                                      metricName="areaUnderROC", numBins=0)
+            auc = float(evaluator.evaluate(data))
+    finally:
+        data.unpersist()
+    if auc is None and require_two_classes:
         raise OneClassLabelsError(f"test labels hold one class only ({n} rows, {pos} positive)")
     schema = StructType([StructField("auc", DoubleType()), StructField("test_rows", LongType()),
                          StructField("positives", LongType())])

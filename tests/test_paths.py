@@ -1,0 +1,24 @@
+"""Broadcast and pre-aggregated plans give identical results."""
+
+import pytest
+
+from procurelens.operators import features, joins, kpis
+from procurelens.sources.raw import load_raw
+
+
+def collect(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_shuffle_path_equals_broadcast_path(spark, data_root, scale, monkeypatch):
+    t = load_raw(spark, f"{data_root}/{scale}")
+    fast = (collect(kpis.on_time_rate(t.shipments, t.orders, t.suppliers)),
+            collect(features.daily_deliveries(t.shipments, t.suppliers)),
+            collect(features.supplier_features(t.orders, t.shipments, t.suppliers)))
+    monkeypatch.setattr(kpis, "holds_at_most", lambda df, n: False)
+    monkeypatch.setattr(joins, "holds_at_most", lambda df, n: False)
+    slow = (collect(kpis.on_time_rate(t.shipments, t.orders, t.suppliers)),
+            collect(features.daily_deliveries(t.shipments, t.suppliers)),
+            collect(features.supplier_features(t.orders, t.shipments, t.suppliers)))
+    assert fast == slow

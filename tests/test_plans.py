@@ -38,3 +38,17 @@ def test_kpi_aggregates_before_the_supplier_join(spark, data_root):
     join_at = text.find("Join Inner")
     assert join_at != -1
     assert "Aggregate [supplier_id" in text[join_at:]
+
+
+def test_null_contract_keys_are_salted_and_orders_scanned_once(spark, data_root, monkeypatch):
+    from procurelens.operators import joins
+    monkeypatch.setattr(joins, "holds_at_most", lambda df, n: False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(jobs.monthly_spend_leakage(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    keys = [line for line in text.splitlines() if line.startswith("Left keys")]
+    assert keys and all(joins._SALT in line for line in keys)
+    scans = [line for line in text.splitlines() if line.startswith("Location")]
+    assert sum("purchase_orders" in line for line in scans) == 1
