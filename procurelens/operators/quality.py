@@ -8,7 +8,8 @@ Rules, in gate order:
 3. ``orphan_check``: every distinct order supplier id, NULL included, occurs
    in the supplier master.
 
-Each table is scanned once: one aggregation computes all of its counts.
+The report reduces each table with a single aggregation (orders with one
+grouping by supplier that serves two rules).
 Nothing is repaired or dropped; the gate only decides.
 """
 
@@ -95,19 +96,52 @@ def orphan_suppliers(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     return used.join(known, "supplier_id", "left_anti")
 
 
+def _report_rows(counts: DataFrame, entries: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Long-form rows (rule, table, column, bad_count) from one wide count row."""
+    structs = [F.struct(F.lit(rule).alias("rule"), F.lit(table).alias("table_name"),
+                        F.lit(column).alias("column_name"),
+                        F.col(field).cast("bigint").alias("bad_count"))
+               for rule, table, column, field in entries]
+    return counts.select(F.explode(F.array(*structs)).alias("e")).select("e.*")
+
+
 def dq_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every rule's outcome per checked column, ranked in gate order."""
-    nulls = (null_counts(tables["suppliers"])
-             .select(F.lit("null_check").alias("rule"), F.lit("suppliers").alias("table_name"),
-                     "column_name", F.col("null_count").alias("bad_count")))
-    negatives = (negative_counts(tables)
-                 .select(F.lit("negative_check").alias("rule"), "table_name", "column_name",
-                         F.col("negative_count").alias("bad_count")))
-    orphans = (orphan_suppliers(tables["purchase_orders"], tables["suppliers"])
-               .agg(F.count(F.lit(1)).alias("bad_count"))
-               .select(F.lit("orphan_check").alias("rule"),
-                       F.lit("purchase_orders").alias("table_name"),
-                       F.lit("supplier_id").alias("column_name"), "bad_count"))
+    """Every rule's outcome per checked column, ranked in gate order.
+
+    Each table is read once: suppliers and shipments by one aggregation,
+    orders by one grouping per supplier id whose rows, matched against the
+    known ids, give both the negative-value totals and the orphan count.
+    """
+    suppliers, orders = tables["suppliers"], tables["purchase_orders"]
+    sup_cols = [c for t, c in NEGATIVE_CHECKED if t == "suppliers"]
+    ord_cols = [c for t, c in NEGATIVE_CHECKED if t == "purchase_orders"]
+    ship_cols = [c for t, c in NEGATIVE_CHECKED if t == "shipments"]
+
+    sup = suppliers.agg(*[_count_if(F.col(c).isNull()).alias(f"null_{c}")
+                          for _, c in NULL_CHECKED],
+                        *[_count_if(F.col(c) < 0).alias(f"neg_{c}") for c in sup_cols])
+    by_supplier = orders.groupBy("supplier_id").agg(
+        *[_count_if(F.col(c) < 0).alias(f"neg_{c}") for c in ord_cols])
+    known = broadcast_if_bounded(
+        suppliers.select("supplier_id").distinct().withColumn("known", F.lit(True)),
+        bound_source=suppliers)
+    ords = by_supplier.join(known, "supplier_id", "left").agg(
+        *[F.coalesce(F.sum(f"neg_{c}"), F.lit(0)).alias(f"neg_{c}") for c in ord_cols],
+        _count_if(F.col("known").isNull()).alias("orphans"))
+    ship = tables["shipments"].agg(*[_count_if(F.col(c) < 0).alias(f"neg_{c}")
+                                     for c in ship_cols])
+
+    parts = [
+        _report_rows(sup, [("null_check", t, c, f"null_{c}") for t, c in NULL_CHECKED]
+                     + [("negative_check", "suppliers", c, f"neg_{c}") for c in sup_cols]),
+        _report_rows(ords, [("negative_check", "purchase_orders", c, f"neg_{c}")
+                            for c in ord_cols]
+                     + [("orphan_check", t, c, "orphans") for t, c in ORPHAN_CHECKED]),
+        _report_rows(ship, [("negative_check", "shipments", c, f"neg_{c}") for c in ship_cols]),
+    ]
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
     order = [("null_check", t, c) for t, c in NULL_CHECKED]
     order += [("negative_check", t, c) for t, c in NEGATIVE_CHECKED]
     order += [("orphan_check", t, c) for t, c in ORPHAN_CHECKED]
@@ -115,11 +149,8 @@ def dq_report(tables: dict[str, DataFrame]) -> DataFrame:
     for i, (r, t, c) in reversed(list(enumerate(order, start=1))):
         hit = (F.col("rule") == r) & (F.col("table_name") == t) & (F.col("column_name") == c)
         rank = F.when(hit, F.lit(i)).otherwise(rank)
-    return (nulls.unionByName(negatives).unionByName(orphans)
-            .select("rule", "table_name", "column_name",
-                    F.col("bad_count").cast("bigint").alias("bad_count"),
-                    (F.col("bad_count") == 0).alias("passed"),
-                    rank.alias("rank")))
+    return report.select("rule", "table_name", "column_name", "bad_count",
+                         (F.col("bad_count") == 0).alias("passed"), rank.alias("rank"))
 
 
 def quality_gate(tables: dict[str, DataFrame]) -> DataFrame:
