@@ -289,3 +289,58 @@ def end_to_end_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             rows.append((name, "failed", 0))
     return _frame(spark, rows, [("stage", StringType()), ("status", StringType()),
                                 ("rows_out", LongType())])
+
+
+# Reference SQL (DuckDB, over the raw tables) for the stage reports.
+def _count_rows_sql(named: list[tuple[str, str]], label: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {label}, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+        for name, sql in named)
+
+
+_RAW_COUNTS = _count_rows_sql([(t, f"SELECT * FROM {t}") for t in curated.STAGING_VIEWS],
+                              "table_name")
+_STAR_SQL = [("dim_supplier", star.DISTINCT_SUPPLIERS_SQL),
+             ("dim_contract", star.DISTINCT_CONTRACTS_SQL),
+             ("dim_date", star.ORDER_CALENDAR_SQL), ("fact_order", star.ORDER_FACT_SQL),
+             ("fact_shipment", star.SHIPMENT_FACT_SQL),
+             ("fact_inventory", star.INVENTORY_FACT_SQL)]
+_VIEW_SQL = [("v_kpi_supplier_ontime", kpis.MONTHLY_ON_TIME_RATE_SQL),
+             ("v_kpi_supplier_fillrate", kpis.MONTHLY_FILL_RATE_SQL),
+             ("v_kpi_contract_utilization", kpis.CONTRACT_UTILIZATION_SQL),
+             ("v_kpi_spend_leakage", kpis.MONTHLY_SPEND_LEAKAGE_SQL)]
+
+CURATION_REPORT_SQL = f"""
+WITH g AS ({quality.QUALITY_GATE_SQL}), c AS ({_RAW_COUNTS})
+SELECT c.table_name, c.row_count AS rows_read,
+       CAST(CASE WHEN g.passed THEN c.row_count ELSE 0 END AS BIGINT) AS rows_written,
+       g.passed AS gate_passed, g.failed_rule
+FROM c, g
+"""
+
+STAGING_ROUNDTRIP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{view}' AS view_name, CAST(count(*) AS BIGINT) AS row_count, true AS same_rows "
+    f"FROM {table}" for table, view in curated.STAGING_VIEWS.items())
+
+STAR_TABLE_COUNTS_SQL = _count_rows_sql(_STAR_SQL, "table_name")
+KPI_VIEW_COUNTS_SQL = _count_rows_sql(_VIEW_SQL, "view_name")
+CSV_EXPORT_COUNTS_SQL = _count_rows_sql(
+    [("on_time", kpis.MONTHLY_ON_TIME_RATE_SQL), ("fill_rate", kpis.MONTHLY_FILL_RATE_SQL),
+     ("leakage", kpis.MONTHLY_SPEND_LEAKAGE_SQL)], "export_name")
+
+END_TO_END_SQL = f"""
+WITH g AS ({quality.QUALITY_GATE_SQL}),
+n AS (
+  SELECT 'curate' AS stage, (SELECT sum(row_count) FROM ({_RAW_COUNTS})) AS rows_ok, 2 AS pos
+  UNION ALL SELECT 'star', (SELECT sum(row_count) FROM ({STAR_TABLE_COUNTS_SQL})), 3
+  UNION ALL SELECT 'kpis', (SELECT sum(row_count) FROM ({KPI_VIEW_COUNTS_SQL})), 4
+  UNION ALL SELECT 'features', (SELECT count(*) FROM ({features.SUPPLIER_FEATURES_SQL})), 5
+  UNION ALL SELECT 'model', (SELECT count(*) FROM ({model.TEMPORAL_SPLIT_SQL})
+                             WHERE split = 'test'), 6)
+SELECT 'validate' AS stage, CASE WHEN g.passed THEN 'ok' ELSE 'failed' END AS status,
+       CAST(0 AS BIGINT) AS rows_out FROM g
+UNION ALL
+SELECT n.stage, CASE WHEN g.passed THEN 'ok' ELSE 'skipped' END,
+       CAST(CASE WHEN g.passed THEN n.rows_ok ELSE 0 END AS BIGINT)
+FROM n, g
+"""

@@ -6,7 +6,7 @@ import pytest
 
 from procurelens.operators import (analytics, features, inventory, kpis, model, quality,
                                    reports, star, upsert)
-from procurelens.plans import jobs
+from procurelens.plans import jobs, pipeline
 from procurelens.sources import raw
 from tests.oracle import assert_same_rows
 
@@ -79,3 +79,20 @@ def test_matches_reference_sql(spark, data_root, scale, name):
     job, sql = CASES[name]
     data_dir = f"{data_root}/{scale}"
     assert_same_rows(job(spark, data_dir).collect(), sql, data_dir)
+
+
+PIPELINE_CASES = {
+    "curation_report": (pipeline.curate_raw_tables, pipeline.CURATION_REPORT_SQL),
+    "staging_roundtrip": (pipeline.curated_roundtrip, pipeline.STAGING_ROUNDTRIP_SQL),
+    "star_counts": (pipeline.build_star_schema, pipeline.STAR_TABLE_COUNTS_SQL),
+    "view_counts": (pipeline.register_kpi_views, pipeline.KPI_VIEW_COUNTS_SQL),
+    "export_counts": (pipeline.kpi_csv_export, pipeline.CSV_EXPORT_COUNTS_SQL),
+    "end_to_end": (pipeline.end_to_end_run, pipeline.END_TO_END_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(PIPELINE_CASES))
+def test_stage_reports_match_reference_sql(spark, data_root, scratch_dir, name):
+    job, sql = PIPELINE_CASES[name]
+    data_dir = f"{data_root}/sf0.001"
+    assert_same_rows(job(spark, data_dir, scratch_dir).collect(), sql, data_dir)
