@@ -91,3 +91,51 @@ def test_approximate_cut_and_medians_are_within_rank_bounds(spark, labelled):
         m = len(vals)
         hits = [i + 1 for i, v in enumerate(vals) if v == r["median_estimate"]]
         assert r["rows"] == m and any(abs(k - 0.5 * m) <= 0.01 * m + 1 for k in hits)
+
+
+def brute_auc(labels, scores):
+    pos = [s for l, s in zip(labels, scores) if l == 1]
+    neg = [s for l, s in zip(labels, scores) if l == 0]
+    wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+    return wins / (len(pos) * len(neg))
+
+
+def test_auc_and_report_match_brute_force(spark, labelled):
+    fitted = model.fit_late_model(labelled.where("split = 'train'"))
+    scored = model.score(fitted, labelled.where("split = 'test'")).select(
+        "label", "probability", "prediction").collect()
+    labels = [r["label"] for r in scored]
+    scores = [r["probability"] for r in scored]
+    preds = [r["prediction"] for r in scored]
+    df = spark.createDataFrame(scored)
+    auc = model.roc_auc(df).first()
+    assert auc["auc"] == pytest.approx(brute_auc(labels, scores), abs=1e-12)
+    assert (auc["test_rows"], auc["positives"]) == (len(labels), sum(labels))
+    rep = {r["entry"]: r for r in model.classification_report(df).collect()}
+    for c in (0, 1):
+        tp = sum(1 for y, p in zip(labels, preds) if y == c and p == c)
+        predicted = sum(1 for p in preds if p == c)
+        actual = sum(1 for y in labels if y == c)
+        prec = tp / predicted if predicted else 0.0
+        rec = tp / actual if actual else 0.0
+        assert rep[str(c)]["precision"] == pytest.approx(prec)
+        assert rep[str(c)]["recall"] == pytest.approx(rec)
+        assert rep[str(c)]["support"] == actual
+
+
+def test_latest_supplier_rows_match_pandas(spark, data_root):
+    feats = jobs.supplier_features(spark, f"{data_root}/sf0.001")
+    got = {r["supplier_id"]: r["date"] for r in model.latest_supplier_rows(feats).collect()}
+    pdf = feats.select("supplier_id", "date").toPandas().dropna()
+    want = pdf.groupby("supplier_id")["date"].max().to_dict()
+    assert got == want
+
+
+def test_training_metrics_agree_with_scores(spark, data_root, scratch_dir):
+    from procurelens.plans import pipeline
+    metrics = {r["metric"]: r["value"] for r in pipeline.train_late_risk_model(
+        spark, f"{data_root}/sf0.001", scratch_dir).collect()}
+    auc = jobs.model_auc(spark, f"{data_root}/sf0.001").first()["auc"]
+    assert metrics["auc"] == pytest.approx(auc, abs=1e-9)
+    assert metrics["support_0"] + metrics["support_1"] > 0
+    assert set(metrics) == set(pipeline.METRIC_ORDER)
