@@ -1,10 +1,9 @@
 """Streaming sources and sinks shared by the maintained KPIs.
 
 Raw tables arrive as Parquet files in a landing folder and are read as a
-stream with their declared schema, one file per micro-batch so rows are
-processed in arrival order.  Aggregating queries run in update mode
-without a watermark, so no row is dropped for lateness: a row arriving
-months late still updates its own month.  Each micro-batch's updated
+stream with their declared schema, oldest files first.  Aggregating queries
+run in update mode without a watermark, so no row is dropped for lateness:
+a row arriving months late still updates its own month.  Each micro-batch's updated
 groups are written to ``changelog/batch=<id>``; a replayed batch (after a
 failure) overwrites its own folder, which makes the sink exactly-once.
 Readers take, per key, the row of the newest batch.
@@ -22,8 +21,12 @@ BATCH_COLUMN = "batch"
 
 
 def read_stream(spark: SparkSession, landing_dir: str, schema: StructType,
-                files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``landing_dir`` (oldest first) with ``schema``."""
+                files_per_batch: int = 16) -> DataFrame:
+    """Stream the Parquet files of ``landing_dir`` (oldest first) with ``schema``.
+
+    Files are taken in arrival order, ``files_per_batch`` per micro-batch;
+    order within a micro-batch does not affect any maintained aggregate.
+    """
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing_dir))
