@@ -8,6 +8,7 @@ default to locations below the shared checkpoint folder of the session
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from procurelens.session import work_path
 from procurelens.sources import curated
 from procurelens.sources.raw import RawTables, load_raw
 
+LOG = logging.getLogger(__name__)
 DEFAULT_NAMESPACE = "analytics"
 STAGES = ["validate", "curate", "star", "kpis", "features", "model"]
 
@@ -285,6 +287,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         try:
             rows.append((name, "ok", int(step())))
         except Exception:
+            LOG.exception("stage %s failed; later stages are skipped", name)
             failed = True
             rows.append((name, "failed", 0))
     return _frame(spark, rows, [("stage", StringType()), ("status", StringType()),
