@@ -44,10 +44,17 @@ def read_curated(spark: SparkSession, out_dir: str, register_views: bool = True)
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace: str,
                    location: str) -> None:
-    """Create ``namespace`` if absent and replace each table in it."""
+    """Create ``namespace`` if absent and replace each table in it.
+
+    Tables are registered with explicit paths below ``location``, so a rerun
+    replaces their files even when the catalog no longer knows them (for
+    example a fresh session over an earlier run's output).
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
     for name, df in tables.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{namespace}.{name}")
+        (df.write.mode("overwrite").format("parquet")
+         .option("path", f"{location.rstrip('/')}/{name}")
+         .saveAsTable(f"{namespace}.{name}"))
 
 
 def export_csv(df: DataFrame, path: str, order_by: list) -> None:
