@@ -93,6 +93,31 @@ def supplier_monthly_defect_rate(shipments: DataFrame) -> DataFrame:
     return sums.withColumn("defect_rate", exprs.ratio("defect_units", "qty_delivered"))
 
 
+def supplier_lead_time_drift(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Monthly mean transit days of delivered lots against the agreed lead time.
+
+    Per supplier row and delivery month: delivered lots, mean transit days
+    (delivered minus shipped), the agreed lead time, the mean slack (lead time
+    minus mean transit) and the change of mean transit from the supplier's
+    previous delivery month (NULL for its first).  Lots are reduced to exact
+    per-month sums before the supplier join; the window sees one row per month.
+    """
+    sums = (shipments.where(F.col("delivered_date").isNotNull())
+            .groupBy("supplier_id", exprs.month_key("delivered_date").alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("delivered"),
+                 F.sum(exprs.transit_days("delivered_date", "shipped_date")).alias("transit")))
+    dim = kpis._supplier_dim(suppliers, "supplier_id", "supplier_name", "lead_time_days")
+    joined = sums.join(dim, "supplier_id").withColumn(
+        "mean_transit_days", F.col("transit").cast("double") / F.col("delivered"))
+    w = Window.partitionBy("supplier_id", "supplier_name", "lead_time_days").orderBy("year_month")
+    return joined.select(
+        "supplier_id", "supplier_name", "lead_time_days", "year_month",
+        F.col("delivered").cast("bigint").alias("delivered"), "mean_transit_days",
+        (F.col("lead_time_days") - F.col("mean_transit_days")).alias("mean_slack_days"),
+        (F.col("mean_transit_days") - F.lag("mean_transit_days").over(w))
+        .alias("transit_change"))
+
+
 # Reference SQL (DuckDB, over the raw tables).
 SUPPLIER_MONTH_SCORECARD_SQL = f"""
 SELECT coalesce(a.supplier_id, b.supplier_id) AS supplier_id,
@@ -155,3 +180,21 @@ SELECT supplier_id, strftime(delivered_date, '%Y-%m') AS year_month,
          AS defect_rate
 FROM shipments GROUP BY 1, 2
 """
+
+SUPPLIER_LEAD_TIME_DRIFT_SQL = """
+WITH m AS (
+  SELECT supplier_id, strftime(delivered_date, '%Y-%m') AS year_month, count(*) AS delivered,
+         sum(date_diff('day', shipped_date, delivered_date)) AS transit
+  FROM shipments WHERE delivered_date IS NOT NULL GROUP BY 1, 2),
+j AS (
+  SELECT m.supplier_id, s.supplier_name, s.lead_time_days, m.year_month, m.delivered,
+         CAST(m.transit AS DOUBLE) / m.delivered AS mean_transit_days
+  FROM m JOIN (SELECT DISTINCT * FROM suppliers) s USING (supplier_id))
+SELECT supplier_id, supplier_name, lead_time_days, year_month,
+       CAST(delivered AS BIGINT) AS delivered, mean_transit_days,
+       lead_time_days - mean_transit_days AS mean_slack_days,
+       mean_transit_days - lag(mean_transit_days) OVER (
+         PARTITION BY supplier_id, supplier_name, lead_time_days ORDER BY year_month)
+         AS transit_change
+FROM j
+"""

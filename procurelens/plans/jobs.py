@@ -330,6 +330,15 @@ def inventory_daily_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.inventory_daily_grid(load_raw(spark, data_dir).inventory)
 
 
+def inventory_stockout_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.inventory_stockout_days(load_raw(spark, data_dir).inventory)
+
+
+def supplier_lead_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_raw(spark, data_dir)
+    return analytics.supplier_lead_time_drift(t.shipments, t.suppliers)
+
+
 # -- incremental current-state tables -------------------------------------------
 
 def current_orders(spark: SparkSession, data_dir: str, target_path: str | None = None,

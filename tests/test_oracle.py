@@ -68,6 +68,8 @@ CASES = {
     "defect_rate": (jobs.supplier_monthly_defect_rate,
                     analytics.SUPPLIER_MONTHLY_DEFECT_RATE_SQL),
     "inventory_grid": (jobs.inventory_daily_grid, inventory.INVENTORY_DAILY_GRID_SQL),
+    "stockout_days": (jobs.inventory_stockout_days, inventory.INVENTORY_STOCKOUT_DAYS_SQL),
+    "lead_time_drift": (jobs.supplier_lead_time_drift, analytics.SUPPLIER_LEAD_TIME_DRIFT_SQL),
     "current_orders": (jobs.current_orders, upsert.LATEST_ORDERS_SQL),
     "current_shipments": (jobs.current_shipments, upsert.LATEST_SHIPMENTS_SQL),
 }
