@@ -24,6 +24,9 @@ from procurelens.sources.raw import RawTables, load_raw
 
 LOG = logging.getLogger(__name__)
 DEFAULT_NAMESPACE = "analytics"
+# Facts are bucketed by order id: the KPI views join shipments to orders on it
+# every time they are read.  Size the count to the data (about 128 MB each).
+FACT_BUCKETS = 16
 STAGES = ["validate", "curate", "star", "kpis", "features", "model"]
 
 
@@ -94,11 +97,17 @@ def curated_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
 # -- star schema and KPI views ----------------------------------------------------
 
 def publish_star(spark: SparkSession, tables: RawTables, warehouse: str,
-                 namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """Build the six star tables and replace them in ``namespace``."""
+                 namespace: str = DEFAULT_NAMESPACE, fact_buckets: int = FACT_BUCKETS
+                 ) -> DataFrame:
+    """Build the six star tables and replace them in ``namespace``.
+
+    ``fact_order`` and ``fact_shipment`` are bucketed alike by ``order_id``.
+    """
     built = star.build_star(tables.suppliers, tables.contracts, tables.orders,
                             tables.shipments, tables.inventory)
-    curated.publish_tables(spark, built, namespace, f"{warehouse}/{namespace}.db")
+    buckets = {"fact_order": ("order_id", fact_buckets),
+               "fact_shipment": ("order_id", fact_buckets)}
+    curated.publish_tables(spark, built, namespace, f"{warehouse}/{namespace}.db", buckets)
     rows = [(name, spark.table(f"{namespace}.{name}").count()) for name in star.STAR_TABLES]
     return _frame(spark, rows, [("table_name", StringType()), ("row_count", LongType())])
 

@@ -43,18 +43,28 @@ def read_curated(spark: SparkSession, out_dir: str, register_views: bool = True)
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace: str,
-                   location: str) -> None:
+                   location: str, buckets: dict[str, tuple[str, int]] | None = None) -> None:
     """Create ``namespace`` if absent and replace each table in it.
 
     Tables are registered with explicit paths below ``location``, so a rerun
     replaces their files even when the catalog no longer knows them (for
-    example a fresh session over an earlier run's output).
+    example a fresh session over an earlier run's output).  A table named in
+    ``buckets`` is bucketed and sorted by the given column into that many
+    buckets (one file each), so joins of tables bucketed alike on that column
+    read co-located data without a shuffle.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
     for name, df in tables.items():
-        (df.write.mode("overwrite").format("parquet")
-         .option("path", f"{location.rstrip('/')}/{name}")
-         .saveAsTable(f"{namespace}.{name}"))
+        writer = df
+        bucketing = (buckets or {}).get(name)
+        if bucketing:
+            column, n = bucketing
+            writer = df.repartition(n, column)
+        w = (writer.write.mode("overwrite").format("parquet")
+             .option("path", f"{location.rstrip('/')}/{name}"))
+        if bucketing:
+            w = w.bucketBy(n, column).sortBy(column)
+        w.saveAsTable(f"{namespace}.{name}")
 
 
 def export_csv(df: DataFrame, path: str, order_by: list) -> None:

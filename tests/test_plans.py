@@ -52,3 +52,29 @@ def test_null_contract_keys_are_salted_and_orders_scanned_once(spark, data_root,
     assert keys and all(joins._SALT in line for line in keys)
     scans = [line for line in text.splitlines() if line.startswith("Location")]
     assert sum("purchase_orders" in line for line in scans) == 1
+
+
+def subtree(text, marker):
+    """Lines of the plan tree below the first node containing ``marker``."""
+    lines = text.split("\n\n")[0].splitlines()
+    start = next(i for i, line in enumerate(lines) if marker in line)
+    depth = len(lines[start]) - len(lines[start].lstrip(" :|+-"))
+    out = []
+    for line in lines[start + 1:]:
+        if len(line) - len(line.lstrip(" :|+-")) <= depth:
+            break
+        out.append(line)
+    return out
+
+
+def test_bucketed_facts_join_without_a_shuffle(spark, data_root, scratch_dir):
+    from procurelens.plans import pipeline
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pipeline.register_kpi_views(spark, f"{data_root}/sf0.001", scratch_dir, namespace="bkt")
+        text = plan_text(spark.table("v_kpi_supplier_ontime"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    below = subtree(text, "LeftSemi")
+    assert any("fact_order" in line for line in below)
+    assert not any("Exchange" in line for line in below)
