@@ -118,7 +118,7 @@ def supplier_lead_time_drift(shipments: DataFrame, suppliers: DataFrame) -> Data
         .alias("transit_change"))
 
 
-# Reference SQL (DuckDB, over the raw tables).
+# Equivalent SQL (DuckDB, over the raw tables).
 SUPPLIER_MONTH_SCORECARD_SQL = f"""
 SELECT coalesce(a.supplier_id, b.supplier_id) AS supplier_id,
        coalesce(a.supplier_name, b.supplier_name) AS supplier_name,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def snapshot_span(inventory: DataFrame):
-    """First and last snapshot day (driver-side scalars)."""
+    """First and last snapshot day, two scalars collected to the Spark driver."""
     row = inventory.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
     return row["lo"], row["hi"]
 
@@ -78,7 +78,7 @@ def inventory_stockout_days(inventory: DataFrame) -> DataFrame:
         (F.col("days") - snap).cast("bigint").alias("missing_days"))
 
 
-# Reference SQL (DuckDB, over the raw table).
+# Equivalent SQL (DuckDB, over the raw table).
 INVENTORY_DAILY_GRID_SQL = """
 WITH b AS (SELECT min(date) AS lo, max(date) AS hi FROM inventory),
 d AS (SELECT CAST(t.d AS DATE) AS date FROM b,

@@ -7,7 +7,7 @@ is MLlib's logistic regression configured to minimise
 ``0.5 * ||w||^2 + sum(log-loss)`` on unscaled inputs (intercept not
 penalised), i.e. ``regParam = 1 / n_train`` on MLlib's mean-loss objective.
 Every aggregate runs on the executors; only scalars (the cut, class counts,
-a median, a metric) and the seven coefficients reach the driver.
+a median, a metric) and the seven coefficients reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -269,7 +269,7 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-# Reference SQL (DuckDB) built on the feature table's SQL.
+# Equivalent SQL (DuckDB) built on the feature table's SQL.
 def temporal_split_sql(features_sql: str, quantile: float = SPLIT_QUANTILE) -> str:
     return f"""
 WITH f AS ({features_sql}),

@@ -199,7 +199,7 @@ def violation_sample(tables: dict[str, DataFrame], n: int = SAMPLE_SIZE) -> Data
     return out
 
 
-# Reference SQL (DuckDB, over the raw tables).
+# Equivalent SQL (DuckDB, over the raw tables).
 NULL_COUNTS_SQL = """
 SELECT 'supplier_id' AS column_name, count(*) FILTER (WHERE supplier_id IS NULL) AS null_count,
        count(*) FILTER (WHERE supplier_id IS NULL) > 0 AS failed FROM suppliers

@@ -162,7 +162,7 @@ def supplier_options(suppliers: DataFrame) -> DataFrame:
                      F.col("supplier_name").asc_nulls_last()))
 
 
-# Reference SQL builders (DuckDB) over a KPI's SQL.
+# Equivalent SQL builders (DuckDB) over a KPI's SQL.
 def rollup_sql(kpi_sql: str, rate: str) -> str:
     return f"""
 SELECT 'All' AS supplier_id, year_month, avg({rate}) AS {rate}

@@ -89,7 +89,7 @@ def build_star(suppliers: DataFrame, contracts: DataFrame, orders: DataFrame,
     }
 
 
-# Reference SQL (DuckDB, over the raw tables) for the star tables.
+# Equivalent SQL (DuckDB, over the raw tables) for the star tables.
 DISTINCT_SUPPLIERS_SQL = """
 SELECT DISTINCT supplier_id, supplier_name, country, lead_time_days, quality_score
 FROM suppliers

@@ -109,7 +109,7 @@ def upsert_by_arrival(spark: SparkSession, source: DataFrame, target_path: str,
     return table.read()
 
 
-# Reference SQL (DuckDB): the latest arrived version of each key.
+# Equivalent SQL (DuckDB): the latest arrived version of each key.
 LATEST_ORDERS_SQL = """
 SELECT order_id, supplier_id, order_date, qty_ordered, unit_price,
        CAST(contract_id AS BIGINT) AS contract_id, loaded_at

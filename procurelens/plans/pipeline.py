@@ -303,7 +303,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                                 ("rows_out", LongType())])
 
 
-# Reference SQL (DuckDB, over the raw tables) for the stage reports.
+# Equivalent SQL (DuckDB, over the raw tables) for the stage reports.
 def _count_rows_sql(named: list[tuple[str, str]], label: str) -> str:
     return "\nUNION ALL\n".join(
         f"SELECT '{name}' AS {label}, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"

@@ -79,7 +79,7 @@ def load_raw(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> RawTab
     )
 
 
-# Reference SQL (DuckDB): the typed order read.
+# Equivalent SQL (DuckDB): the typed order read.
 TYPED_ORDERS_SQL = """
 SELECT order_id, supplier_id, order_date, qty_ordered, unit_price,
        CAST(contract_id AS BIGINT) AS contract_id, loaded_at

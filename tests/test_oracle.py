@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches it on the small and the odd tables."""
+"""Every query with equivalent SQL matches it on the small and the odd tables."""
 
 from functools import partial
 
@@ -77,7 +77,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, scale, name):
+def test_matches_equivalent_sql(spark, data_root, scale, name):
     job, sql = CASES[name]
     data_dir = f"{data_root}/{scale}"
     assert_same_rows(job(spark, data_dir).collect(), sql, data_dir)
@@ -94,7 +94,7 @@ PIPELINE_CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(PIPELINE_CASES))
-def test_stage_reports_match_reference_sql(spark, data_root, scratch_dir, name):
+def test_stage_reports_match_equivalent_sql(spark, data_root, scratch_dir, name):
     job, sql = PIPELINE_CASES[name]
     data_dir = f"{data_root}/sf0.001"
     assert_same_rows(job(spark, data_dir, scratch_dir).collect(), sql, data_dir)
