@@ -261,9 +261,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     state: dict[str, object] = {}
 
     def validate():
-        passed, rule = gate_decision(raw)
-        if not passed:
-            raise quality.QualityGateError(rule or "unknown", "", "", 0)
+        quality.enforce_quality_gate(raw.as_dict())
         return 0
 
     def curate_stage():
@@ -295,6 +293,10 @@ def end_to_end_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             continue
         try:
             rows.append((name, "ok", int(step())))
+        except quality.QualityGateError as err:
+            LOG.warning("stage %s failed: %s; later stages are skipped", name, err)
+            failed = True
+            rows.append((name, "failed", 0))
         except Exception:
             LOG.exception("stage %s failed; later stages are skipped", name)
             failed = True
