@@ -114,8 +114,9 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.temporal_split(stored_features(spark, data_dir))
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.label_fallback(_split(spark, data_dir))
+def _labelled(spark: SparkSession, data_dir: str, feats: DataFrame | None = None) -> DataFrame:
+    feats = stored_features(spark, data_dir) if feats is None else feats
+    return model.label_fallback(model.temporal_split(feats))
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +136,8 @@ def approx_fallback_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.approx_split_medians(_split(spark, data_dir))
 
 
-def _fitted(spark: SparkSession, data_dir: str):
-    labelled = _labelled(spark, data_dir)
+def _fitted(spark: SparkSession, data_dir: str, feats: DataFrame | None = None):
+    labelled = _labelled(spark, data_dir, feats)
     fitted = model.fit_late_model(labelled.where(F.col("split") == "train"))
     return labelled, fitted
 
@@ -192,8 +193,8 @@ def model_save_reload(spark: SparkSession, data_dir: str,
 
 
 def latest_supplier_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled, fitted = _fitted(spark, data_dir)
     feats = stored_features(spark, data_dir)
+    _, fitted = _fitted(spark, data_dir, feats)
     return (model.score(fitted, model.latest_supplier_rows(feats))
             .select("supplier_id", "date", "probability", "prediction"))
 

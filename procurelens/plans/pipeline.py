@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType,
@@ -188,16 +189,26 @@ class Dashboard:
     fill_rate_trend: DataFrame
     leakage_trend: DataFrame
     utilization: DataFrame
+    kpis: tuple[DataFrame, ...] = ()
 
 
 def dashboard(tables: RawTables, ids=None, n: int = reports.DEFAULT_WINDOW, clip: bool = True,
               on_time_target: float = reports.DEFAULT_TARGET,
-              fill_rate_target: float = reports.DEFAULT_TARGET) -> Dashboard:
-    """Cards, trend series and utilization table for one supplier selection."""
+              fill_rate_target: float = reports.DEFAULT_TARGET,
+              persist: bool = False) -> Dashboard:
+    """Cards, trend series and utilization table for one supplier selection.
+
+    With ``persist`` the four KPI results (one row per supplier and month or
+    per contract, small) are kept in memory so the five outputs do not each
+    recompute them from the facts; the caller unpersists them.
+    """
     on_time = kpis.on_time_rate(tables.shipments, tables.orders, tables.suppliers)
     fill = kpis.fill_rate(tables.orders, tables.shipments, tables.suppliers)
     util = kpis.contract_utilization(tables.contracts, tables.orders, tables.suppliers)
     leak = kpis.spend_leakage(tables.orders, tables.contracts)
+    if persist:
+        on_time, fill, util, leak = (df.persist(StorageLevel.MEMORY_AND_DISK)
+                                     for df in (on_time, fill, util, leak))
     sup = tables.suppliers
     cards = reports.kpi_cards(reports.select_suppliers(on_time, "on_time_rate", ids, sup),
                               reports.select_suppliers(fill, "fill_rate", ids, sup), util, leak)
@@ -208,19 +219,29 @@ def dashboard(tables: RawTables, ids=None, n: int = reports.DEFAULT_WINDOW, clip
         fill_rate_trend=reports.trend_for_selection(fill, "fill_rate", ids, sup, n, clip,
                                                     fill_rate_target),
         leakage_trend=reports.leakage_trend(leak, n, clip),
-        utilization=reports.utilization_table(util))
+        utilization=reports.utilization_table(util),
+        kpis=(on_time, fill, util, leak))
+
+
+DASHBOARD_OUTPUTS = ["cards", "on_time_trend", "fill_rate_trend", "leakage_trend",
+                     "utilization"]
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, ids=None, out_dir: str | None = None,
                       n: int = reports.DEFAULT_WINDOW, clip: bool = True,
                       on_time_target: float = reports.DEFAULT_TARGET,
                       fill_rate_target: float = reports.DEFAULT_TARGET) -> DataFrame:
-    """Write the dashboard's series and table; return its cards."""
-    board = dashboard(load_raw(spark, data_dir), ids, n, clip, on_time_target, fill_rate_target)
+    """Write the dashboard's cards, series and table; return the stored cards."""
+    board = dashboard(load_raw(spark, data_dir), ids, n, clip, on_time_target,
+                      fill_rate_target, persist=True)
     folder = _paths(spark, out_dir)["dashboard"]
-    for name in ("on_time_trend", "fill_rate_trend", "leakage_trend", "utilization"):
-        getattr(board, name).write.mode("overwrite").parquet(f"{folder}/{name}")
-    return board.cards
+    try:
+        for name in DASHBOARD_OUTPUTS:
+            getattr(board, name).write.mode("overwrite").parquet(f"{folder}/{name}")
+    finally:
+        for df in board.kpis:
+            df.unpersist()
+    return spark.read.parquet(f"{folder}/cards")
 
 
 EXPORTS = ["on_time", "fill_rate", "leakage"]
