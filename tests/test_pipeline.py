@@ -68,3 +68,22 @@ def test_csv_exports_are_sorted(spark, clean_dir, scratch_dir):
     text = spark.read.option("header", True).csv(f"{out}/exports/fill_rate").collect()
     keys = [(r["year_month"], int(r["supplier_id"])) for r in text]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_views_equal_the_operators(spark, data_root, scratch_dir, scale):
+    from procurelens.operators import kpis
+    from procurelens.sources.raw import load_raw
+    data_dir = f"{data_root}/{scale}"
+    pipeline.register_kpi_views(spark, data_dir, scratch_dir, namespace="eq_" + scale.replace(".", "_"))
+    t = load_raw(spark, data_dir)
+    expected = {
+        "v_kpi_supplier_ontime": kpis.on_time_rate(t.shipments, t.orders, t.suppliers),
+        "v_kpi_supplier_fillrate": kpis.fill_rate(t.orders, t.shipments, t.suppliers),
+        "v_kpi_contract_utilization": kpis.contract_utilization(t.contracts, t.orders,
+                                                                t.suppliers),
+        "v_kpi_spend_leakage": kpis.spend_leakage(t.orders, t.contracts),
+    }
+    for view, df in expected.items():
+        got = sorted(map(tuple, spark.table(view).collect()), key=repr)
+        assert got == sorted(map(tuple, df.collect()), key=repr), view
