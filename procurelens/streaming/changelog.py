@@ -42,14 +42,17 @@ class ChangelogWriter:
         batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id:012d}")
 
 
-def run_until_caught_up(df: DataFrame, state_dir: str, output_mode: str = "update") -> None:
+def run_until_caught_up(df: DataFrame, state_dir: str, output_mode: str = "update",
+                        on_batch=None) -> None:
     """Process everything available now, keeping progress and state in ``state_dir``.
 
     Offsets, aggregation state and commits live in ``state_dir/checkpoint``;
-    a later call (or a restart after a failure) resumes from there.
+    a later call (or a restart after a failure) resumes from there.  Each
+    micro-batch goes to ``on_batch(batch, batch_id)``, by default a
+    :class:`ChangelogWriter` on ``state_dir/changelog``.
     """
     query = (df.writeStream.outputMode(output_mode)
-             .foreachBatch(ChangelogWriter(f"{state_dir}/changelog"))
+             .foreachBatch(on_batch or ChangelogWriter(f"{state_dir}/changelog"))
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True)
              .start())
@@ -57,9 +60,9 @@ def run_until_caught_up(df: DataFrame, state_dir: str, output_mode: str = "updat
 
 
 def read_latest(spark: SparkSession, state_dir: str, keys: list[str],
-                schema: StructType) -> DataFrame:
+                schema: StructType, log: str = "changelog") -> DataFrame:
     """Current value of every key: its row from the newest batch that updated it."""
-    path = f"{state_dir}/changelog"
+    path = f"{state_dir}/{log}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     logged = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
@@ -70,6 +73,22 @@ def read_latest(spark: SparkSession, state_dir: str, keys: list[str],
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in values])
 
 
+def read_latest_groups(spark: SparkSession, path: str, group: str,
+                       schema: StructType) -> DataFrame:
+    """Rows logged for each ``group`` value by the newest batch that wrote it.
+
+    For logs where a batch rewrites whole groups (all rows of a supplier);
+    NULL is a group of its own.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    logged = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
+    log = spark.read.schema(logged).parquet(path)
+    newest = log.groupBy(group).agg(F.max(BATCH_COLUMN).alias("newest"))
+    cond = log[group].eqNullSafe(newest[group]) & (log[BATCH_COLUMN] == newest["newest"])
+    return log.join(newest, cond, "left_semi").select(*schema.fieldNames())
+
+
 def append_stream(stream: DataFrame, target_dir: str, checkpoint_dir: str) -> None:
     """Append a stream to a Parquet table exactly once (file sink with metadata log)."""
     query = (stream.writeStream.format("parquet").outputMode("append")

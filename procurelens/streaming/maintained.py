@@ -6,8 +6,9 @@ transit time; ordered and delivered totals; contract spend; daily order
 and delivery sums).  The current result applies the batch operator's
 remaining steps to that state, so after the whole input has arrived it
 equals the batch result.  Labels and rolling means of supplier features
-are re-derived from the maintained daily state, so a late row revises the
-neighbouring rows of its supplier too.
+are re-derived from the maintained daily state for every supplier a
+micro-batch touches, so a late row revises its supplier's neighbouring
+rows in that same micro-batch.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from procurelens.functions import exprs
 from procurelens.operators import features, kpis
 from procurelens.sources import schemas
 from procurelens.sources.raw import typed_orders
-from procurelens.streaming.changelog import (append_stream, read_latest, read_stream,
+from procurelens.streaming.changelog import (ChangelogWriter, append_stream, read_latest,
+                                             read_latest_groups, read_stream,
                                              run_until_caught_up)
 
 
@@ -145,13 +147,8 @@ def _daily_sides(orders: DataFrame, shipments: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("shipments")))
 
 
-def maintain_supplier_features(spark: SparkSession, orders_landing: str,
-                               shipments_landing: str, suppliers: DataFrame,
-                               state_dir: str) -> DataFrame:
-    """The supplier-day feature table while orders and shipments stream in."""
-    sides = _daily_sides(order_stream(spark, orders_landing),
-                         shipment_stream(spark, shipments_landing))
-    state = _maintain(spark, sides, ["side", "supplier_id", "date", "transit_days"], state_dir)
+def _features_from_state(state: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Supplier features from resolved daily partial sums (see :func:`_daily_sides`)."""
     ordered = state.where(F.col("side") == "ordered").select(
         "supplier_id", "date", "qty_ordered",
         exprs.cents_to_money("value_cents").alias("order_value"))
@@ -160,3 +157,40 @@ def maintain_supplier_features(spark: SparkSession, orders_landing: str,
     delivered = features.daily_deliveries_from_counts(counts, suppliers)
     return features.features_from_activity(
         features.supplier_daily_activity_from(ordered, delivered))
+
+
+class _FeatureRefresh:
+    """Per micro-batch: log the state changes, then recompute touched suppliers.
+
+    Every supplier touched by the batch (NULL included) gets all of its
+    feature rows recomputed from the current daily state and logged under
+    the batch id, so a late day revises its neighbours' labels and means.
+    """
+
+    STATE_KEYS = ["side", "supplier_id", "date", "transit_days"]
+
+    def __init__(self, spark: SparkSession, state_dir: str, schema, suppliers: DataFrame):
+        self.spark, self.state_dir, self.schema = spark, state_dir, schema
+        self.suppliers = suppliers
+        self.state_log = ChangelogWriter(f"{state_dir}/changelog")
+        self.feature_log = ChangelogWriter(f"{state_dir}/features")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.state_log(batch, batch_id)
+        touched = batch.select("supplier_id").distinct()
+        state = read_latest(self.spark, self.state_dir, self.STATE_KEYS, self.schema)
+        state = state.join(touched, state["supplier_id"].eqNullSafe(touched["supplier_id"]),
+                           "left_semi")
+        self.feature_log(_features_from_state(state, self.suppliers), batch_id)
+
+
+def maintain_supplier_features(spark: SparkSession, orders_landing: str,
+                               shipments_landing: str, suppliers: DataFrame,
+                               state_dir: str) -> DataFrame:
+    """The supplier-day feature table, kept current while orders and shipments stream in."""
+    sides = _daily_sides(order_stream(spark, orders_landing),
+                         shipment_stream(spark, shipments_landing))
+    refresh = _FeatureRefresh(spark, state_dir, sides.schema, suppliers)
+    run_until_caught_up(sides, state_dir, on_batch=refresh)
+    schema = _features_from_state(spark.createDataFrame([], sides.schema), suppliers).schema
+    return read_latest_groups(spark, f"{state_dir}/features", "supplier_id", schema)
