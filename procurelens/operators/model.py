@@ -7,7 +7,9 @@ is MLlib's logistic regression configured to minimise
 ``0.5 * ||w||^2 + sum(log-loss)`` on unscaled inputs (intercept not
 penalised), i.e. ``regParam = 1 / n_train`` on MLlib's mean-loss objective.
 Every aggregate runs on the executors; only scalars (the cut, class counts,
-a median, a metric) and the seven coefficients reach the Spark driver.
+a median, a metric) and the seven coefficients reach the Spark driver.  The
+date cut uses Spark's exact percentile, whose state is one count per distinct
+day; the fallback median of a double column uses distributed selection.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField,
 
 from procurelens.functions import exprs
 from procurelens.operators.features import LABEL_DECIMALS, MODEL_INPUTS, SUPPLIER_FEATURES_SQL
+from procurelens.operators.selection import exact_median
 
 SPLIT_QUANTILE = 0.8
 DECISION_THRESHOLD = 0.5
@@ -95,18 +98,17 @@ def label_fallback(split: DataFrame, label_col: str = "target_late") -> DataFram
     """Add ``label`` and ``fallback``: a one-class split is relabelled per row.
 
     In such a split, label = 1 when roll_on_time_7 is below the split's exact
-    median (both rounded), else 0.  The decision is taken per split.
+    median (both rounded), else 0.  The decision is taken per split; the
+    median is found by distributed selection, only for splits that need it.
     """
     stats = split.groupBy("split").agg(F.countDistinct(label_col).alias("classes")).collect()
     fallback_splits = sorted(r["split"] for r in stats if r["classes"] < 2)
     label = F.col(label_col).cast("int")
-    if fallback_splits:
-        medians = (split.where(F.col("split").isin(fallback_splits))
-                   .groupBy("split").agg(F.median("roll_on_time_7").alias("m")).collect())
-        for r in medians:
-            below = _rounded(F.col("roll_on_time_7")) < _rounded(F.lit(r["m"]))
-            label = F.when(F.col("split") == r["split"],
-                           F.when(below, F.lit(1)).otherwise(F.lit(0))).otherwise(label)
+    for name in fallback_splits:
+        m = exact_median(split.where(F.col("split") == name), "roll_on_time_7")
+        below = _rounded(F.col("roll_on_time_7")) < _rounded(F.lit(m))
+        label = F.when(F.col("split") == name,
+                       F.when(below, F.lit(1)).otherwise(F.lit(0))).otherwise(label)
     return split.withColumns({
         "label": label,
         "fallback": F.col("split").isin(fallback_splits) if fallback_splits else F.lit(False),
