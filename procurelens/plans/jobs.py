@@ -1,8 +1,9 @@
 """Ready-to-run queries: each takes a session and the folder of raw tables.
 
 These are the entry points a scheduler or notebook calls.  Each reads the
-raw tables it needs with their declared schemas and returns a lazy
-DataFrame; nothing is computed until the caller acts on it.
+raw tables it needs with their declared schemas.  KPI, feature, quality and
+report jobs return a lazy DataFrame; model jobs checkpoint the features and
+fit eagerly, and current-state jobs run their merges before returning.
 """
 
 from __future__ import annotations
