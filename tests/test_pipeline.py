@@ -40,6 +40,7 @@ def test_end_to_end_on_clean_input_is_idempotent(spark, clean_dir, scratch_dir):
 
 
 def test_failed_gate_writes_nothing(spark, scratch_dir):
+    # Deliberately corrupted for the test: one supplier loses its name.
     folder = write_csvs(f"{scratch_dir}/in", {"suppliers": SUPPLIERS.replace("Cobalt", "")})
     src = csv_to_parquet(spark, folder)
     out = f"{scratch_dir}/out"

@@ -31,6 +31,7 @@ def test_csv_read_keeps_contract_ids(tables):
 
 def test_fractional_contract_id_fails_the_read(spark, tmp_path):
     from tests.worked_example import PURCHASE_ORDERS
+    # Deliberately corrupted for the test: a contract id that is not whole.
     bad = PURCHASE_ORDERS.replace("10,10.0,10.0,", "10,10.0,10.5,", 1)
     t = load_raw(spark, write_csvs(str(tmp_path), {"purchase_orders": bad}), fmt="csv")
     with pytest.raises(Exception, match="not a whole number"):
@@ -151,6 +152,7 @@ def test_metrics_on_fixed_scores(spark):
 def test_quality_gate_passes_and_fails(spark, tables, tmp_path):
     assert quality.quality_gate(tables.as_dict()).first()["passed"]
     from tests.worked_example import SUPPLIERS
+    # Deliberately corrupted for the test: one supplier loses its name.
     folder = write_csvs(str(tmp_path), {"suppliers": SUPPLIERS.replace("Cobalt", "")})
     bad = load_raw(spark, folder, fmt="csv").as_dict()
     nulls = dict(rows(quality.null_counts(bad["suppliers"]), "column_name", "null_count"))
@@ -165,6 +167,7 @@ def test_quality_gate_passes_and_fails(spark, tables, tmp_path):
 def test_negative_prices_fail_with_a_key_ordered_sample(spark, tmp_path):
     from tests.worked_example import PURCHASE_ORDERS
     lines = PURCHASE_ORDERS.splitlines()
+    # Deliberately corrupted for the test: every price becomes negative.
     negated = [lines[0]] + [",".join(p if i != 4 else "-1.0" for i, p in enumerate(l.split(",")))
                             for l in lines[1:]]
     folder = write_csvs(str(tmp_path), {"purchase_orders": "\n".join(negated) + "\n"})
@@ -178,6 +181,7 @@ def test_negative_prices_fail_with_a_key_ordered_sample(spark, tmp_path):
 
 def test_orphans_include_null_supplier(spark, tmp_path):
     from tests.worked_example import PURCHASE_ORDERS
+    # Made up for the test: orders of an unknown and of a missing supplier.
     extra = PURCHASE_ORDERS + ("8,9,2024-03-01,5,1.0,,2024-03-01T08:00:00\n"
                                "9,,2024-03-02,5,1.0,,2024-03-02T08:00:00\n")
     t = load_raw(spark, write_csvs(str(tmp_path), {"purchase_orders": extra}), fmt="csv")
