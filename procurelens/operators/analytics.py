@@ -118,6 +118,36 @@ def supplier_lead_time_drift(shipments: DataFrame, suppliers: DataFrame) -> Data
         .alias("transit_change"))
 
 
+EXPIRY_HORIZON_DAYS = 60
+
+
+def contract_expiry_watch(contracts: DataFrame, orders: DataFrame,
+                          horizon_days: int = EXPIRY_HORIZON_DAYS) -> DataFrame:
+    """Contracts ending within ``horizon_days`` after the last order date.
+
+    The reference day is the latest non-NULL order date.  Per distinct
+    contract row whose end date falls on or after it and at most
+    ``horizon_days`` later: days left, committed value, spend of all orders
+    naming it (terms ignored, as for utilization) and the remaining
+    committed value (NULL without a commitment).
+    """
+    as_of = orders.agg(F.max("order_date").alias("d")).first()["d"]
+    if as_of is None:
+        return star.dim_contract(contracts).where(F.lit(False)).select(
+            "contract_id", "supplier_id", "end_date",
+            F.lit(None).cast("int").alias("days_left"), "committed_value",
+            F.lit(None).cast("double").alias("actual_spend"),
+            F.lit(None).cast("double").alias("remaining_value"))
+    days_left = F.datediff(F.col("end_date"), F.lit(as_of))
+    ending = star.dim_contract(contracts).where(days_left.between(0, horizon_days))
+    joined = ending.join(kpis.contract_spend(orders), "contract_id", "left")
+    spend = F.coalesce(exprs.cents_to_money("spend_cents"), F.lit(0.0))
+    return joined.select(
+        "contract_id", "supplier_id", "end_date", days_left.alias("days_left"),
+        "committed_value", spend.alias("actual_spend"),
+        (F.col("committed_value").cast("double") - spend).alias("remaining_value"))
+
+
 # Equivalent SQL (DuckDB, over the raw tables).
 SUPPLIER_MONTH_SCORECARD_SQL = f"""
 SELECT coalesce(a.supplier_id, b.supplier_id) AS supplier_id,
@@ -198,3 +228,19 @@ SELECT supplier_id, supplier_name, lead_time_days, year_month,
          AS transit_change
 FROM j
 """
+
+CONTRACT_EXPIRY_WATCH_SQL = f"""
+WITH a AS (SELECT max(order_date) AS as_of FROM purchase_orders),
+spend AS (
+  SELECT CAST(o.contract_id AS BIGINT) AS contract_id, sum({_CENTS}) AS cents
+  FROM purchase_orders o WHERE o.contract_id IS NOT NULL GROUP BY 1),
+c AS (SELECT DISTINCT * FROM contracts)
+SELECT c.contract_id, c.supplier_id, c.end_date,
+       CAST(date_diff('day', a.as_of, c.end_date) AS INTEGER) AS days_left,
+       c.committed_value,
+       coalesce(CAST(sp.cents AS DOUBLE) / 100.0, 0.0) AS actual_spend,
+       CAST(c.committed_value AS DOUBLE) - coalesce(CAST(sp.cents AS DOUBLE) / 100.0, 0.0)
+         AS remaining_value
+FROM c CROSS JOIN a LEFT JOIN spend sp ON sp.contract_id = c.contract_id
+WHERE date_diff('day', a.as_of, c.end_date) BETWEEN 0 AND {EXPIRY_HORIZON_DAYS}
+"""

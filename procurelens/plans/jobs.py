@@ -336,6 +336,11 @@ def inventory_stockout_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.inventory_stockout_days(load_raw(spark, data_dir).inventory)
 
 
+def contract_expiry_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_raw(spark, data_dir)
+    return analytics.contract_expiry_watch(t.contracts, t.orders)
+
+
 def supplier_lead_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_raw(spark, data_dir)
     return analytics.supplier_lead_time_drift(t.shipments, t.suppliers)

@@ -69,6 +69,7 @@ CASES = {
                     analytics.SUPPLIER_MONTHLY_DEFECT_RATE_SQL),
     "inventory_grid": (jobs.inventory_daily_grid, inventory.INVENTORY_DAILY_GRID_SQL),
     "stockout_days": (jobs.inventory_stockout_days, inventory.INVENTORY_STOCKOUT_DAYS_SQL),
+    "expiry_watch": (jobs.contract_expiry_watch, analytics.CONTRACT_EXPIRY_WATCH_SQL),
     "lead_time_drift": (jobs.supplier_lead_time_drift, analytics.SUPPLIER_LEAD_TIME_DRIFT_SQL),
     "current_orders": (jobs.current_orders, upsert.LATEST_ORDERS_SQL),
     "current_shipments": (jobs.current_shipments, upsert.LATEST_SHIPMENTS_SQL),
