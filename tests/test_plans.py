@@ -78,3 +78,30 @@ def test_bucketed_facts_join_without_a_shuffle(spark, data_root, scratch_dir):
     below = subtree(text, "LeftSemi")
     assert any("fact_order" in line for line in below)
     assert not any("Exchange" in line for line in below)
+
+
+def window_partition_sizes(df):
+    """Partition-key counts of every Window node of the physical plan."""
+    sizes, stack = [], [df._jdf.queryExecution().sparkPlan()]
+    while stack:
+        node = stack.pop()
+        if node.nodeName() == "Window":
+            sizes.append(node.partitionSpec().size())
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+    return sizes
+
+
+# Windows over an all-supplier monthly series (one row per month) need no partition key.
+MONTHLY_SERIES = {"leakage_trend", "on_time_trend", "fill_rate_trend"}
+
+
+def test_windows_over_facts_are_partitioned(spark, data_root):
+    from tests.test_oracle import CASES
+    seen = 0
+    for name, (job, _) in sorted(CASES.items()):
+        sizes = window_partition_sizes(job(spark, f"{data_root}/sf0.001"))
+        seen += len(sizes)
+        if name not in MONTHLY_SERIES:
+            assert all(s > 0 for s in sizes), name
+    assert seen > 0
