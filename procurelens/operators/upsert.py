@@ -1,12 +1,12 @@
 """Keep a current-state table in which each key holds its latest arrived version.
 
-The target is a Parquet table stored as numbered, complete versions
-(``v=000001``, ...).  A merge reads the newest complete version, combines it
-with the incoming rows, keeps the row with the greatest version column per
-key, and commits the result as the next version.  A merge stopped midway
-leaves a folder without Spark's ``_SUCCESS`` marker, which readers ignore
-and the rerun overwrites, so rerunning gives the same table.  Keeping the
-latest row per key is idempotent, so replaying a batch changes nothing.
+The target is a Parquet table kept in two alternating slots.  A merge reads
+the current slot, combines it with the incoming rows, keeps the row with
+the greatest version column per key, and writes the result into the other
+slot, marking it with its version once complete.  A merge stopped midway
+leaves the other slot unmarked, which readers ignore and the rerun
+overwrites, so rerunning gives the same table.  Keeping the latest row per
+key is idempotent, so replaying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSION_PREFIX = "v="
-VERSION_DIGITS = 6
-
 
 def latest_per_key(df: DataFrame, key: str, version: str = "loaded_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
@@ -30,41 +27,67 @@ def latest_per_key(df: DataFrame, key: str, version: str = "loaded_at") -> DataF
 
 
 class VersionedTable:
-    """A Parquet table kept as numbered versions; the newest complete one is current."""
+    """A Parquet table kept in two alternating slots; the newest complete one is current.
+
+    A commit overwrites the slot that does not hold the current version and
+    then writes a small ``_VERSION`` marker into it.  Readers take the slot
+    with the highest marked version, so a commit stopped before its marker
+    is ignored, and storage stays at two copies of the table however many
+    merges run.
+    """
+
+    SLOTS = ("slot=0", "slot=1")
+    MARKER = "_VERSION"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         jvm = spark.sparkContext._jvm
-        self._jpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._Path = jvm.org.apache.hadoop.fs.Path
+        self._jpath = self._Path(self.path)
+        self._fs = self._jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _version_path(self, n: int) -> str:
-        return f"{self.path}/{VERSION_PREFIX}{n:0{VERSION_DIGITS}d}"
-
-    def committed_versions(self) -> list[int]:
-        if not self._fs.exists(self._jpath):
-            return []
-        out = []
-        for status in self._fs.listStatus(self._jpath):
-            name = status.getPath().getName()
-            if name.startswith(VERSION_PREFIX) and self._fs.exists(
-                    self._Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(out)
+    def _slot_path(self, slot: str) -> str:
+        return f"{self.path}/{slot}"
+
+    def _marked_version(self, slot: str) -> int | None:
+        base = self._Path(self._slot_path(slot))
+        marker = self._Path(base, self.MARKER)
+        if not (self._fs.exists(marker) and self._fs.exists(self._Path(base, "_SUCCESS"))):
+            return None
+        stream = self._fs.open(marker)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream))
+            return int(reader.readLine().strip())
+        finally:
+            stream.close()
+
+    def committed(self) -> list[tuple[int, str]]:
+        """(version, slot) of every complete slot, oldest first."""
+        found = [(v, slot) for slot in self.SLOTS
+                 if (v := self._marked_version(slot)) is not None]
+        return sorted(found)
 
     def current_version(self) -> int:
-        versions = self.committed_versions()
-        return versions[-1] if versions else 0
+        done = self.committed()
+        return done[-1][0] if done else 0
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        n = self.current_version() if version is None else version
-        return None if n == 0 else self.spark.read.parquet(self._version_path(n))
+    def read(self) -> DataFrame | None:
+        done = self.committed()
+        return self.spark.read.parquet(self._slot_path(done[-1][1])) if done else None
 
     def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version``, replacing any incomplete earlier attempt."""
-        df.write.mode("overwrite").parquet(self._version_path(version))
+        """Write ``df`` as ``version`` into the slot not holding the current version."""
+        done = self.committed()
+        current_slot = done[-1][1] if done else self.SLOTS[1]
+        target = self.SLOTS[0] if current_slot == self.SLOTS[1] else self.SLOTS[1]
+        df.write.mode("overwrite").parquet(self._slot_path(target))
+        out = self._fs.create(self._Path(self._slot_path(target), self.MARKER), True)
+        try:
+            out.write(bytearray(f"{version}\n".encode("ascii")))
+        finally:
+            out.close()
 
 
 def merge_latest(table: VersionedTable, batch: DataFrame, key: str, version_col: str,

@@ -28,10 +28,18 @@ def test_stopped_merge_is_ignored_and_rerun(spark, scratch_dir):
     table = upsert.VersionedTable(spark, f"{scratch_dir}/t")
     upsert.merge_latest(table, df.where("loaded_at <= '2024-01-01 00:00:00'"), "order_id",
                         "loaded_at", 1)
-    # A version folder without a success marker stands for a merge that stopped midway.
-    df.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
-        .parquet(f"{scratch_dir}/t/v=000002")
+    # Rows in the spare slot without a version marker stand for a merge that stopped midway.
+    df.limit(1).write.parquet(f"{scratch_dir}/t/slot=1")
     assert table.current_version() == 1
+    assert table.read().count() == 1
     upsert.merge_latest(table, df, "order_id", "loaded_at", 2)
     upsert.merge_latest(table, df, "order_id", "loaded_at", 3)
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 12, ts(3)), (2, 4, ts(2))]
+
+
+def test_storage_stays_at_two_slots(spark, scratch_dir):
+    import os
+    df = spark.createDataFrame([(i % 3, i, ts(1 + i)) for i in range(6)], SCHEMA)
+    upsert.upsert_by_arrival(spark, df, f"{scratch_dir}/t", "order_id", "loaded_at", 5)
+    assert sorted(os.listdir(f"{scratch_dir}/t")) == ["slot=0", "slot=1"]
+    assert upsert.VersionedTable(spark, f"{scratch_dir}/t").current_version() >= 4
