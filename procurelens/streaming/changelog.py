@@ -73,22 +73,6 @@ def read_latest(spark: SparkSession, state_dir: str, keys: list[str],
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in values])
 
 
-def read_latest_groups(spark: SparkSession, path: str, group: str,
-                       schema: StructType) -> DataFrame:
-    """Rows logged for each ``group`` value by the newest batch that wrote it.
-
-    For logs where a batch rewrites whole groups (all rows of a supplier);
-    NULL is a group of its own.
-    """
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    logged = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
-    log = spark.read.schema(logged).parquet(path)
-    newest = log.groupBy(group).agg(F.max(BATCH_COLUMN).alias("newest"))
-    cond = log[group].eqNullSafe(newest[group]) & (log[BATCH_COLUMN] == newest["newest"])
-    return log.join(newest, cond, "left_semi").select(*schema.fieldNames())
-
-
 def append_stream(stream: DataFrame, target_dir: str, checkpoint_dir: str) -> None:
     """Append a stream to a Parquet table exactly once (file sink with metadata log)."""
     query = (stream.writeStream.format("parquet").outputMode("append")

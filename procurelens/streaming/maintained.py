@@ -20,9 +20,9 @@ from procurelens.functions import exprs
 from procurelens.operators import features, kpis
 from procurelens.sources import schemas
 from procurelens.sources.raw import typed_orders
+from procurelens.operators.upsert import VersionedTable
 from procurelens.streaming.changelog import (ChangelogWriter, append_stream, read_latest,
-                                             read_latest_groups, read_stream,
-                                             run_until_caught_up)
+                                             read_stream, run_until_caught_up)
 
 
 def _maintain(spark: SparkSession, aggregated: DataFrame, keys: list[str],
@@ -163,8 +163,10 @@ class _FeatureRefresh:
     """Per micro-batch: log the state changes, then recompute touched suppliers.
 
     Every supplier touched by the batch (NULL included) gets all of its
-    feature rows recomputed from the current daily state and logged under
-    the batch id, so a late day revises its neighbours' labels and means.
+    feature rows recomputed from the current daily state, so a late day
+    revises its neighbours' labels and means.  The feature table lives in a
+    two-slot :class:`VersionedTable`: rows of untouched suppliers are carried
+    over and the result is committed as the batch's version.
     """
 
     STATE_KEYS = ["side", "supplier_id", "date", "transit_days"]
@@ -173,7 +175,7 @@ class _FeatureRefresh:
         self.spark, self.state_dir, self.schema = spark, state_dir, schema
         self.suppliers = suppliers
         self.state_log = ChangelogWriter(f"{state_dir}/changelog")
-        self.feature_log = ChangelogWriter(f"{state_dir}/features")
+        self.table = VersionedTable(spark, f"{state_dir}/features")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.state_log(batch, batch_id)
@@ -181,7 +183,13 @@ class _FeatureRefresh:
         state = read_latest(self.spark, self.state_dir, self.STATE_KEYS, self.schema)
         state = state.join(touched, state["supplier_id"].eqNullSafe(touched["supplier_id"]),
                            "left_semi")
-        self.feature_log(_features_from_state(state, self.suppliers), batch_id)
+        fresh = _features_from_state(state, self.suppliers)
+        current = self.table.read()
+        if current is not None:
+            kept = current.join(touched, current["supplier_id"].eqNullSafe(
+                touched["supplier_id"]), "left_anti")
+            fresh = kept.unionByName(fresh)
+        self.table.commit(fresh, batch_id + 1)
 
 
 def maintain_supplier_features(spark: SparkSession, orders_landing: str,
@@ -192,5 +200,7 @@ def maintain_supplier_features(spark: SparkSession, orders_landing: str,
                          shipment_stream(spark, shipments_landing))
     refresh = _FeatureRefresh(spark, state_dir, sides.schema, suppliers)
     run_until_caught_up(sides, state_dir, on_batch=refresh)
-    schema = _features_from_state(spark.createDataFrame([], sides.schema), suppliers).schema
-    return read_latest_groups(spark, f"{state_dir}/features", "supplier_id", schema)
+    current = refresh.table.read()
+    if current is None:
+        return _features_from_state(spark.createDataFrame([], sides.schema), suppliers)
+    return current
