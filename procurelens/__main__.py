@@ -2,7 +2,7 @@
 
     python -m procurelens JOB DATA_DIR [--out PATH] [--rows N] [--master URL]
 
-JOB is a function of ``procurelens.plans.jobs`` or ``procurelens.plans.pipeline``
+JOB is a function of ``procurelens.plans.jobs`` or ``procurelens.plans.stages``
 taking (spark, data_dir).  Without ``--out`` the first rows are printed;
 with it, the full result is written as Parquet (replacing PATH).
 """
@@ -12,13 +12,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from procurelens.plans import jobs, pipeline
+from procurelens.plans import jobs, stages
 from procurelens.session import build_session
 
 
 def available_jobs() -> dict:
     found = {}
-    for module in (jobs, pipeline):
+    for module in (jobs, stages):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (not name.startswith("_") and fn.__module__ == module.__name__

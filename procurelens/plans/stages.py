@@ -32,7 +32,7 @@ STAGES = ["validate", "curate", "star", "kpis", "features", "model"]
 
 
 def _paths(spark: SparkSession, out_dir: str | None) -> dict[str, str]:
-    root = (out_dir or work_path(spark, "pipeline")).rstrip("/")
+    root = (out_dir or work_path(spark, "outputs")).rstrip("/")
     return {"root": root, "curated": f"{root}/curated", "warehouse": f"{root}/warehouse",
             "features": f"{root}/feature_store/supplier_daily_features",
             "model": f"{root}/models/late_shipment", "exports": f"{root}/exports",
@@ -269,7 +269,7 @@ def kpi_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _frame(spark, rows, [("export_name", StringType()), ("row_count", LongType())])
 
 
-# -- whole pipeline ---------------------------------------------------------------------
+# -- whole run ----------------------------------------------------------------------------
 
 def end_to_end_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    namespace: str = DEFAULT_NAMESPACE) -> DataFrame:

@@ -70,7 +70,7 @@ INVENTORY = _schema(
     ("backorder", LongType()),
 )
 
-# Raw table name -> declared schema, in pipeline order.
+# Raw table name -> declared schema, in processing order.
 RAW_TABLES = {
     "suppliers": SUPPLIERS,
     "contracts": CONTRACTS,

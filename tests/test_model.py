@@ -132,10 +132,10 @@ def test_latest_supplier_rows_match_pandas(spark, data_root):
 
 
 def test_training_metrics_agree_with_scores(spark, data_root, scratch_dir):
-    from procurelens.plans import pipeline
-    metrics = {r["metric"]: r["value"] for r in pipeline.train_late_risk_model(
+    from procurelens.plans import stages
+    metrics = {r["metric"]: r["value"] for r in stages.train_late_risk_model(
         spark, f"{data_root}/sf0.001", scratch_dir).collect()}
     auc = jobs.model_auc(spark, f"{data_root}/sf0.001").first()["auc"]
     assert metrics["auc"] == pytest.approx(auc, abs=1e-9)
     assert metrics["support_0"] + metrics["support_1"] > 0
-    assert set(metrics) == set(pipeline.METRIC_ORDER)
+    assert set(metrics) == set(stages.METRIC_ORDER)

@@ -6,7 +6,7 @@ import pytest
 
 from procurelens.operators import (analytics, features, inventory, kpis, model, quality,
                                    reports, star, upsert)
-from procurelens.plans import jobs, pipeline
+from procurelens.plans import jobs, stages
 from procurelens.sources import raw
 from tests.oracle import assert_same_rows
 
@@ -85,12 +85,12 @@ def test_matches_equivalent_sql(spark, data_root, scale, name):
 
 
 PIPELINE_CASES = {
-    "curation_report": (pipeline.curate_raw_tables, pipeline.CURATION_REPORT_SQL),
-    "staging_roundtrip": (pipeline.curated_roundtrip, pipeline.STAGING_ROUNDTRIP_SQL),
-    "star_counts": (pipeline.build_star_schema, pipeline.STAR_TABLE_COUNTS_SQL),
-    "view_counts": (pipeline.register_kpi_views, pipeline.KPI_VIEW_COUNTS_SQL),
-    "export_counts": (pipeline.kpi_csv_export, pipeline.CSV_EXPORT_COUNTS_SQL),
-    "end_to_end": (pipeline.end_to_end_run, pipeline.END_TO_END_SQL),
+    "curation_report": (stages.curate_raw_tables, stages.CURATION_REPORT_SQL),
+    "staging_roundtrip": (stages.curated_roundtrip, stages.STAGING_ROUNDTRIP_SQL),
+    "star_counts": (stages.build_star_schema, stages.STAR_TABLE_COUNTS_SQL),
+    "view_counts": (stages.register_kpi_views, stages.KPI_VIEW_COUNTS_SQL),
+    "export_counts": (stages.kpi_csv_export, stages.CSV_EXPORT_COUNTS_SQL),
+    "end_to_end": (stages.end_to_end_run, stages.END_TO_END_SQL),
 }
 
 

@@ -68,10 +68,10 @@ def subtree(text, marker):
 
 
 def test_bucketed_facts_join_without_a_shuffle(spark, data_root, scratch_dir):
-    from procurelens.plans import pipeline
+    from procurelens.plans import stages
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        pipeline.register_kpi_views(spark, f"{data_root}/sf0.001", scratch_dir, namespace="bkt")
+        stages.register_kpi_views(spark, f"{data_root}/sf0.001", scratch_dir, namespace="bkt")
         text = plan_text(spark.table("v_kpi_supplier_ontime"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from procurelens.plans import pipeline
+from procurelens.plans import stages
 from tests.worked_example import SUPPLIERS, write_csvs
 
 
@@ -30,11 +30,11 @@ def as_dict(df, key, value):
 
 def test_end_to_end_on_clean_input_is_idempotent(spark, clean_dir, scratch_dir):
     out = f"{scratch_dir}/out"
-    first = pipeline.end_to_end_run(spark, clean_dir, out)
-    assert as_dict(first, "stage", "status") == {s: "ok" for s in pipeline.STAGES}
+    first = stages.end_to_end_run(spark, clean_dir, out)
+    assert as_dict(first, "stage", "status") == {s: "ok" for s in stages.STAGES}
     rows = as_dict(first, "stage", "rows_out")
     assert rows["curate"] == 4 + 3 + 7 + 6 + 2 and rows["features"] == 11
-    second = pipeline.end_to_end_run(spark, clean_dir, out)
+    second = stages.end_to_end_run(spark, clean_dir, out)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
     assert os.path.exists(f"{out}/models/late_shipment/metadata")
 
@@ -44,17 +44,17 @@ def test_failed_gate_writes_nothing(spark, scratch_dir):
     folder = write_csvs(f"{scratch_dir}/in", {"suppliers": SUPPLIERS.replace("Cobalt", "")})
     src = csv_to_parquet(spark, folder)
     out = f"{scratch_dir}/out"
-    report = pipeline.curate_raw_tables(spark, src, out)
+    report = stages.curate_raw_tables(spark, src, out)
     assert {r["failed_rule"] for r in report.collect()} == {"null_check"}
     assert {r["rows_written"] for r in report.collect()} == {0}
     assert not os.path.exists(f"{out}/curated")
-    run = as_dict(pipeline.end_to_end_run(spark, src, out), "stage", "status")
+    run = as_dict(stages.end_to_end_run(spark, src, out), "stage", "status")
     assert run["validate"] == "failed" and run["model"] == "skipped"
 
 
 def test_views_reflect_tables_at_read_time(spark, clean_dir, scratch_dir):
     out = f"{scratch_dir}/out"
-    counts = as_dict(pipeline.register_kpi_views(spark, clean_dir, out, namespace="vt"),
+    counts = as_dict(stages.register_kpi_views(spark, clean_dir, out, namespace="vt"),
                      "view_name", "row_count")
     assert counts == {"v_kpi_supplier_ontime": 4, "v_kpi_supplier_fillrate": 5,
                       "v_kpi_contract_utilization": 3, "v_kpi_spend_leakage": 3}
@@ -64,7 +64,7 @@ def test_views_reflect_tables_at_read_time(spark, clean_dir, scratch_dir):
 
 def test_csv_exports_are_sorted(spark, clean_dir, scratch_dir):
     out = f"{scratch_dir}/out"
-    counts = as_dict(pipeline.kpi_csv_export(spark, clean_dir, out), "export_name", "row_count")
+    counts = as_dict(stages.kpi_csv_export(spark, clean_dir, out), "export_name", "row_count")
     assert counts == {"on_time": 4, "fill_rate": 5, "leakage": 3}
     text = spark.read.option("header", True).csv(f"{out}/exports/fill_rate").collect()
     keys = [(r["year_month"], int(r["supplier_id"])) for r in text]
@@ -76,7 +76,7 @@ def test_views_equal_the_operators(spark, data_root, scratch_dir, scale):
     from procurelens.operators import kpis
     from procurelens.sources.raw import load_raw
     data_dir = f"{data_root}/{scale}"
-    pipeline.register_kpi_views(spark, data_dir, scratch_dir, namespace="eq_" + scale.replace(".", "_"))
+    stages.register_kpi_views(spark, data_dir, scratch_dir, namespace="eq_" + scale.replace(".", "_"))
     t = load_raw(spark, data_dir)
     expected = {
         "v_kpi_supplier_ontime": kpis.on_time_rate(t.shipments, t.orders, t.suppliers),
