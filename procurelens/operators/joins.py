@@ -1,4 +1,4 @@
-"""Join helpers: size-proven broadcasts and NULL-key routing.
+"""Join helpers: size-proven broadcasts and NULL-key salting.
 
 Dimension tables (suppliers, contracts) grow with the data, so a broadcast
 is only requested after proving the table holds at most ``max_rows`` rows.
