@@ -188,3 +188,35 @@ def test_orphans_include_null_supplier(spark, tmp_path):
     got = rows(quality.orphan_suppliers(t.orders, t.suppliers).fillna(-1), "supplier_id",
                "order_rows")
     assert got == [(-1, 1), (9, 1)]
+
+
+def test_undelivered_shipment(spark, tmp_path):
+    from tests.worked_example import SHIPMENTS
+    # Made up for the test: a lot of order 2 still in transit.
+    extra = SHIPMENTS + "2-2,2,1,2024-02-02,,5,0,2024-02-04T09:00:00\n"
+    t = load_raw(spark, write_csvs(str(tmp_path), {"shipments": extra}), fmt="csv")
+    on_time = rows(kpis.on_time_rate(t.shipments, t.orders, t.suppliers).fillna("none"),
+                   "supplier_id", "year_month", "on_time_rate")
+    assert (1, "none", 0.0) in on_time
+    fill = dict(((r[0], r[1]), r[2]) for r in rows(
+        kpis.fill_rate(t.orders, t.shipments, t.suppliers), "supplier_id", "year_month",
+        "fill_rate"))
+    assert fill[(1, "2024-02")] == 3.0
+    feats = features.supplier_features(t.orders, t.shipments, t.suppliers)
+    split = model.temporal_split(feats)
+    assert feats.where("date IS NULL").count() == 1
+    assert split.where("date IS NULL").count() == 0
+
+
+def test_no_orders_and_no_shipments(spark, tmp_path):
+    from tests.worked_example import PURCHASE_ORDERS, SHIPMENTS
+    empty = {"purchase_orders": PURCHASE_ORDERS.splitlines()[0] + "\n",
+             "shipments": SHIPMENTS.splitlines()[0] + "\n"}
+    t = load_raw(spark, write_csvs(str(tmp_path), empty), fmt="csv")
+    assert star.dim_date(t.orders).count() == 0
+    assert kpis.on_time_rate(t.shipments, t.orders, t.suppliers).count() == 0
+    assert kpis.fill_rate(t.orders, t.shipments, t.suppliers).count() == 0
+    assert kpis.spend_leakage(t.orders, t.contracts).count() == 0
+    util = rows(kpis.contract_utilization(t.contracts, t.orders, t.suppliers),
+                "contract_id", "actual_spend")
+    assert util == [(10, 0.0), (11, 0.0), (12, 0.0)]
