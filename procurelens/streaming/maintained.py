@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.functions import exprs
-from procurelens.operators import features, kpis
+from procurelens.operators import features, kpis, reports
 from procurelens.sources import schemas
 from procurelens.sources.raw import typed_orders
 from procurelens.operators.upsert import VersionedTable
@@ -204,3 +204,23 @@ def maintain_supplier_features(spark: SparkSession, orders_landing: str,
     if current is None:
         return _features_from_state(spark.createDataFrame([], sides.schema), suppliers)
     return current
+
+
+def maintain_kpi_cards(spark: SparkSession, orders_landing: str, shipments_landing: str,
+                       orders: DataFrame, contracts: DataFrame, suppliers: DataFrame,
+                       state_dir: str, ids=None) -> DataFrame:
+    """The four headline cards from the maintained streaming KPIs.
+
+    Each KPI keeps its own state below ``state_dir``; ``orders`` is the
+    order table used to recognise dated orders for the on-time rate.
+    """
+    on_time = maintain_on_time_rate(spark, shipments_landing, orders, suppliers,
+                                    f"{state_dir}/on_time")
+    fill = maintain_fill_rate(spark, orders_landing, shipments_landing, suppliers,
+                              f"{state_dir}/fill_rate")
+    util = maintain_contract_utilization(spark, orders_landing, contracts, suppliers,
+                                         f"{state_dir}/utilization")
+    leak = maintain_spend_leakage(spark, orders_landing, contracts, f"{state_dir}/leakage")
+    return reports.kpi_cards(reports.select_suppliers(on_time, "on_time_rate", ids, suppliers),
+                             reports.select_suppliers(fill, "fill_rate", ids, suppliers),
+                             util, leak)
