@@ -201,6 +201,17 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     return found.unionByName(wordless)
 
 
+def keep_one_of_each_class(documents: DataFrame) -> DataFrame:
+    """The documents whose id is their class, with all columns.
+
+    Rows that share an id stay or go together.  Documents without words and
+    those without an id stay.
+    """
+    copies = (near_duplicate_classes(documents.where("doc_id is not null"))
+              .where("doc_id <> class_id").select("doc_id").distinct())
+    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+
+
 def _has_words(text):
     return F.coalesce(text.rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), F.lit(False))
 

@@ -126,6 +126,14 @@ class Tokens:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of spans of a byte buffer."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table("up", len(data))[:len(data)],
+              out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power_table("down", len(data) + 1)[starts])
+
+
 def windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``width`` tokens inside one text, and their first tokens."""
     count = len(hashes) - width + 1

@@ -208,6 +208,20 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         score, f"doc_id {kind}, score double, spans array<struct<start: int, end: int>>")
 
 
+def keep_clean(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The documents that score below ``threshold``, with all columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = shared.value
+        for batch in slices(batches, "text"):
+            words = Tokens(Texts.of(batch.column("text")), LOWER_ALPHANUMERIC)
+            marginals = fitted.marginals(fitted.observed(words), words.bounds)
+            yield batch.filter(pa.array(fitted.scores(marginals, words.bounds) < threshold))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def _spans(texts: Texts, words: Tokens, toxic: np.ndarray) -> pa.Array:
     """Runs of toxic words of one text, as character offsets within it."""
     rows = words.rows
