@@ -4,13 +4,15 @@
 
 JOB is a function of ``procurelens.plans.jobs`` or ``procurelens.plans.stages``
 taking (spark, data_dir).  Without ``--out`` the first rows are printed;
-with it, the full result is written as Parquet (replacing PATH).
+with it, the full result is written as Parquet (replacing PATH).  A run with a
+failed stage exits with status 1.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from procurelens.plans import jobs, stages
 from procurelens.session import build_session
@@ -27,7 +29,7 @@ def available_jobs() -> dict:
     return found
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None) -> int:
     known = available_jobs()
     parser = argparse.ArgumentParser(prog="procurelens", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(known))
@@ -42,7 +44,8 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
+    return int("status" in result.columns and not result.where("status = 'failed'").isEmpty())
 
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())

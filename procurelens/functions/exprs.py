@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Prices carry two decimals; money is summed exactly in whole cents.
-PRICE_DECIMALS = 2
-_CENTS = 10 ** PRICE_DECIMALS
-# Wide enough for a quantity times a price in cents, and for their sums.
-_CENTS_TYPE = "decimal(38,0)"
+# Money is summed exactly, as decimals: quantities below 10^14, prices with up to eight decimals.
+_QUANTITY_TYPE = "decimal(14,0)"
+_PRICE_TYPE = "decimal(20,8)"
+AMOUNT_TYPE = "decimal(35,8)"
 
 # Text shown for a missing percentage.
 MISSING_TEXT = "—"
@@ -67,21 +66,15 @@ def order_value(qty: str | Column = "qty_ordered", price: str | Column = "unit_p
     return col(qty).cast("double") * col(price)
 
 
-def order_value_cents(qty: str | Column = "qty_ordered",
+def exact_order_value(qty: str | Column = "qty_ordered",
                       price: str | Column = "unit_price") -> Column:
-    """``qty * price`` in whole cents, exact, for order-independent sums."""
-    cents = F.round(col(price) * F.lit(float(_CENTS))).cast(_CENTS_TYPE)
-    return col(qty).cast(_CENTS_TYPE) * cents
+    """``qty * price`` as a decimal, for sums that do not depend on the order of rows."""
+    return col(qty).cast(_QUANTITY_TYPE) * col(price).cast(_PRICE_TYPE)
 
 
-def cents_to_money(cents: str | Column) -> Column:
-    """A cent amount (e.g. an exact sum) as a double currency value."""
-    return col(cents).cast("double") / F.lit(float(_CENTS))
-
-
-def sum_money(cents: str | Column) -> Column:
-    """Exact sum of cent amounts, as double; NULL when every term is NULL."""
-    return cents_to_money(F.sum(col(cents)))
+def as_money(amount: str | Column) -> Column:
+    """A decimal amount (e.g. an exact sum) as a double currency value."""
+    return col(amount).cast("double")
 
 
 def ratio(num: str | Column, den: str | Column) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from procurelens.functions import exprs
 from procurelens.operators import kpis, star
-from procurelens.operators.joins import broadcast_if_bounded
 
 
 def supplier_month_scorecard(on_time: DataFrame, fill: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def _contract_day_spend(orders: DataFrame) -> DataFrame:
     return (orders.where(F.col("contract_id").isNotNull())
             .groupBy("contract_id", "order_date")
             .agg(F.count(F.lit(1)).alias("orders"),
-                 F.sum(exprs.order_value_cents()).alias("cents")))
+                 F.sum(exprs.exact_order_value()).alias("amount")))
 
 
 def contract_term_breaches(contracts: DataFrame, orders: DataFrame) -> DataFrame:
@@ -55,12 +54,12 @@ def contract_term_breaches(contracts: DataFrame, orders: DataFrame) -> DataFrame
             .agg(F.coalesce(F.sum("orders"), F.lit(0)).alias("orders_named"),
                  F.coalesce(F.sum(F.when(outside, F.col("orders"))), F.lit(0))
                  .alias("out_of_term_orders"),
-                 F.coalesce(F.sum(F.when(outside, F.col("cents"))), F.lit(0))
-                 .alias("out_cents")))
+                 F.coalesce(F.sum(F.when(outside, F.col("amount"))), F.lit(0))
+                 .alias("out_amount")))
     return sums.select("contract_id", "supplier_id",
                        F.col("orders_named").cast("bigint").alias("orders_named"),
                        F.col("out_of_term_orders").cast("bigint").alias("out_of_term_orders"),
-                       exprs.cents_to_money("out_cents").alias("out_of_term_spend"))
+                       exprs.as_money("out_amount").alias("out_of_term_spend"))
 
 
 def contract_monthly_burn(contracts: DataFrame, orders: DataFrame) -> DataFrame:
@@ -71,15 +70,15 @@ def contract_monthly_burn(contracts: DataFrame, orders: DataFrame) -> DataFrame:
     """
     monthly = (orders.where(F.col("contract_id").isNotNull() & F.col("order_date").isNotNull())
                .groupBy("contract_id", exprs.month_key("order_date").alias("year_month"))
-               .agg(F.coalesce(F.sum(exprs.order_value_cents()), F.lit(0)).alias("cents")))
+               .agg(F.coalesce(F.sum(exprs.exact_order_value()), F.lit(0)).alias("amount")))
     dim = star.dim_contract(contracts).select("contract_id", "committed_value")
-    joined = monthly.join(broadcast_if_bounded(dim, bound_source=contracts), "contract_id")
+    joined = monthly.join(dim, "contract_id")
     w = (Window.partitionBy("contract_id", "committed_value").orderBy("year_month")
          .rowsBetween(Window.unboundedPreceding, 0))
-    cumulative = exprs.cents_to_money(F.sum("cents").over(w))
+    cumulative = exprs.as_money(F.sum("amount").over(w))
     return joined.select(
         "contract_id", "year_month",
-        exprs.cents_to_money("cents").alias("month_spend"),
+        exprs.as_money("amount").alias("month_spend"),
         cumulative.alias("cumulative_spend"),
         exprs.ratio(cumulative, "committed_value").alias("cumulative_ratio"))
 
@@ -107,15 +106,17 @@ def supplier_lead_time_drift(shipments: DataFrame, suppliers: DataFrame) -> Data
             .agg(F.count(F.lit(1)).alias("delivered"),
                  F.sum(exprs.transit_days("delivered_date", "shipped_date")).alias("transit")))
     dim = kpis._supplier_dim(suppliers, "supplier_id", "supplier_name", "lead_time_days")
-    joined = sums.join(dim, "supplier_id").withColumn(
-        "mean_transit_days", F.col("transit").cast("double") / F.col("delivered"))
-    w = Window.partitionBy("supplier_id", "supplier_name", "lead_time_days").orderBy("year_month")
+    # The change is taken per supplier, before one id can meet several supplier rows.
+    w = Window.partitionBy("supplier_id").orderBy("year_month")
+    mean = F.col("transit").cast("double") / F.col("delivered")
+    joined = (sums.withColumn("mean_transit_days", mean)
+              .withColumn("transit_change", mean - F.lag(mean).over(w))
+              .join(dim, "supplier_id"))
     return joined.select(
         "supplier_id", "supplier_name", "lead_time_days", "year_month",
         F.col("delivered").cast("bigint").alias("delivered"), "mean_transit_days",
         (F.col("lead_time_days") - F.col("mean_transit_days")).alias("mean_slack_days"),
-        (F.col("mean_transit_days") - F.lag("mean_transit_days").over(w))
-        .alias("transit_change"))
+        "transit_change")
 
 
 EXPIRY_HORIZON_DAYS = 60
@@ -141,7 +142,7 @@ def contract_expiry_watch(contracts: DataFrame, orders: DataFrame,
     days_left = F.datediff(F.col("end_date"), F.lit(as_of))
     ending = star.dim_contract(contracts).where(days_left.between(0, horizon_days))
     joined = ending.join(kpis.contract_spend(orders), "contract_id", "left")
-    spend = F.coalesce(exprs.cents_to_money("spend_cents"), F.lit(0.0))
+    spend = F.coalesce(exprs.as_money("spend_amount"), F.lit(0.0))
     return joined.select(
         "contract_id", "supplier_id", "end_date", days_left.alias("days_left"),
         "committed_value", spend.alias("actual_spend"),
@@ -216,17 +217,17 @@ WITH m AS (
   SELECT supplier_id, strftime(delivered_date, '%Y-%m') AS year_month, count(*) AS delivered,
          sum(date_diff('day', shipped_date, delivered_date)) AS transit
   FROM shipments WHERE delivered_date IS NOT NULL GROUP BY 1, 2),
-j AS (
-  SELECT m.supplier_id, s.supplier_name, s.lead_time_days, m.year_month, m.delivered,
-         CAST(m.transit AS DOUBLE) / m.delivered AS mean_transit_days
-  FROM m JOIN (SELECT DISTINCT * FROM suppliers) s USING (supplier_id))
+means AS (
+  SELECT supplier_id, year_month, delivered, transit / delivered AS mean_transit_days,
+         mean_transit_days - lag(mean_transit_days) OVER (
+           PARTITION BY supplier_id ORDER BY year_month) AS transit_change
+  FROM m)
 SELECT supplier_id, supplier_name, lead_time_days, year_month,
        CAST(delivered AS BIGINT) AS delivered, mean_transit_days,
        lead_time_days - mean_transit_days AS mean_slack_days,
-       mean_transit_days - lag(mean_transit_days) OVER (
-         PARTITION BY supplier_id, supplier_name, lead_time_days ORDER BY year_month)
-         AS transit_change
-FROM j
+       transit_change
+FROM means JOIN (SELECT DISTINCT supplier_id, supplier_name, lead_time_days FROM suppliers)
+  USING (supplier_id)
 """
 
 CONTRACT_EXPIRY_WATCH_SQL = f"""

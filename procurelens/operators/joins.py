@@ -1,50 +1,10 @@
-"""Join helpers: size-proven broadcasts and NULL-key salting.
-
-Dimension tables (suppliers, contracts) grow with the data, so a broadcast
-is only requested after proving the table holds at most ``max_rows`` rows.
-Beyond that bound the join stays a shuffle join, where adaptive execution
-still measures the real sizes at run time and splits skewed partitions.
-"""
+"""Left joins on keys that are often NULL."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every executor.  A
-# supplier or contract row is under ~300 bytes, so this stays below ~60 MB.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-# Proven bounds, keyed by session, canonical plan, input files and bound.  New
-# or rewritten input files change the key, so a grown table is checked again.
-_PROVEN: dict[tuple, bool] = {}
-
-
-def holds_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Prove ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    spark = df.sparkSession
-    key = (spark.sparkContext.applicationId, df.semanticHash(),
-           tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _PROVEN:
-        _PROVEN[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _PROVEN[key]
-
-
-def broadcast_if_bounded(dim: DataFrame, bound_source: DataFrame | None = None,
-                         max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``dim`` for broadcast when it provably has at most ``max_rows`` rows.
-
-    ``bound_source`` is a cheaper relation known to be at least as large as
-    ``dim`` (for a DISTINCT dimension, its raw table), so the proof does not
-    have to evaluate the dimension itself.
-    """
-    source = bound_source if bound_source is not None else dim
-    return F.broadcast(dim) if holds_at_most(source, max_rows) else dim
-
-
-# NULL join keys are spread over this many hash partitions.
-NULL_KEY_SALTS = 1024
 _SALT = "__null_key_salt"
 
 
@@ -55,12 +15,11 @@ def left_join_nullable_key(left: DataFrame, right: DataFrame, key: str) -> DataF
     of them to one task.  Each left row gets a salt: 0 when its key is set,
     a hash of the row otherwise; right rows all have salt 0.  Joining on
     (key, salt) leaves every match unchanged, spreads the NULL-key rows over
-    many partitions and reads the left side once.  The result equals
+    as many groups as there are such rows and reads the left side once.  The result equals
     ``left.join(right, key, 'left')``.
     """
     salt = (F.when(F.col(key).isNull(),
-                   F.lit(1) + F.pmod(F.xxhash64(*left.columns), F.lit(NULL_KEY_SALTS)))
-            .otherwise(F.lit(0)))
+                   F.xxhash64(*left.columns)).otherwise(F.lit(0)))
     salted = left.withColumn(_SALT, salt)
     # A zero the optimizer cannot fold: a literal would be propagated into the
     # join condition and the salt would stop being a partitioning key.

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.operators.joins import broadcast_if_bounded
 
 NULL_CHECKED = [("suppliers", "supplier_id"), ("suppliers", "supplier_name")]
 NEGATIVE_CHECKED = [
@@ -91,8 +90,7 @@ def orphan_suppliers(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     orders costs nothing extra.
     """
     used = orders.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("order_rows"))
-    known = broadcast_if_bounded(suppliers.select("supplier_id").distinct(),
-                                 bound_source=suppliers)
+    known = suppliers.select("supplier_id").distinct()
     return used.join(known, "supplier_id", "left_anti")
 
 
@@ -122,9 +120,7 @@ def dq_report(tables: dict[str, DataFrame]) -> DataFrame:
                         *[_count_if(F.col(c) < 0).alias(f"neg_{c}") for c in sup_cols])
     by_supplier = orders.groupBy("supplier_id").agg(
         *[_count_if(F.col(c) < 0).alias(f"neg_{c}") for c in ord_cols])
-    known = broadcast_if_bounded(
-        suppliers.select("supplier_id").distinct().withColumn("known", F.lit(True)),
-        bound_source=suppliers)
+    known = suppliers.select("supplier_id").distinct().withColumn("known", F.lit(True))
     ords = by_supplier.join(known, "supplier_id", "left").agg(
         *[F.coalesce(F.sum(f"neg_{c}"), F.lit(0)).alias(f"neg_{c}") for c in ord_cols],
         _count_if(F.col("known").isNull()).alias("orphans"))

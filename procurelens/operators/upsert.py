@@ -1,12 +1,11 @@
 """Keep a current-state table in which each key holds its latest arrived version.
 
-The target is a Parquet table kept in two alternating slots.  A merge reads
-the current slot, combines it with the incoming rows, keeps the row with
-the greatest version column per key, and writes the result into the other
-slot, marking it with its version once complete.  A merge stopped midway
-leaves the other slot unmarked, which readers ignore and the rerun
-overwrites, so rerunning gives the same table.  Keeping the latest row per
-key is idempotent, so replaying a batch changes nothing.
+Each merge appends the batch's latest rows as a new Parquet part; readers take
+the latest version per key over all complete parts, so a merge costs what its
+batch costs.  Every sixteenth part is a snapshot of the whole table, after which
+older parts are no longer read.  A merge stopped midway leaves a part without
+its ``_SUCCESS`` file, which readers ignore and the rerun overwrites.  Keeping the
+latest row per key is idempotent, so replaying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -90,12 +89,51 @@ class VersionedTable:
             out.close()
 
 
-def merge_latest(table: VersionedTable, batch: DataFrame, key: str, version_col: str,
-                 version: int) -> None:
-    """Merge ``batch`` into ``table`` by ``key``, committing it as ``version``."""
-    current = table.read()
-    combined = batch if current is None else current.unionByName(batch)
-    table.commit(latest_per_key(combined, key, version_col), version)
+class LatestTable:
+    """Latest version per key, stored as numbered Parquet parts."""
+
+    SNAPSHOT_EVERY = 16
+
+    def __init__(self, spark: SparkSession, path: str, key: str, version_col: str = "loaded_at"):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.key, self.version_col = key, version_col
+
+    def parts(self) -> list[tuple[int, str]]:
+        """Number and path of the complete parts that make up the table."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        names = sorted((entry.getPath().getName() for entry in fs.listStatus(root)),
+                       key=lambda name: int(name.rpartition("-")[2]))
+        done = [name for name in names
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}/_SUCCESS"))]
+        snapshots = [i for i, name in enumerate(done) if name.startswith("snapshot")]
+        return [(int(name.rpartition("-")[2]), f"{self.path}/{name}")
+                for name in done[snapshots[-1] if snapshots else 0:]]
+
+    def read(self) -> DataFrame | None:
+        parts = self.parts()
+        if not parts:
+            return None
+        return latest_per_key(self.spark.read.parquet(*[path for _, path in parts]),
+                              self.key, self.version_col)
+
+    def merged_until(self):
+        """The latest version merged so far; None for an empty table."""
+        parts = self.parts()
+        return (self.spark.read.parquet(*[path for _, path in parts])
+                .agg(F.max(self.version_col)).first()[0]) if parts else None
+
+    def merge(self, batch: DataFrame) -> None:
+        parts = self.parts()
+        number = parts[-1][0] + 1 if parts else 1
+        kind = "delta"
+        if number % self.SNAPSHOT_EVERY == 0:
+            kind, batch = "snapshot", self.read().unionByName(batch)
+        (latest_per_key(batch, self.key, self.version_col)
+         .write.mode("overwrite").parquet(f"{self.path}/{kind}-{number}"))
 
 
 def arrival_cuts(source: DataFrame, version_col: str, batches: int) -> list:
@@ -109,26 +147,23 @@ def arrival_cuts(source: DataFrame, version_col: str, batches: int) -> list:
 
 def upsert_by_arrival(spark: SparkSession, source: DataFrame, target_path: str, key: str,
                       version_col: str = "loaded_at", batches: int = 4) -> DataFrame:
-    """Replay ``source`` into ``target_path`` in arrival windows, merging each by ``key``.
+    """Merge what arrived since the last call into ``target_path``, by ``key``.
 
-    Window ``i`` holds the rows with ``cut[i-1] < version_col <= cut[i]``.
-    Version ``i`` of the target is the state after window ``i``, so a run
-    that stopped resumes after the last committed window.
+    New are all rows of ``source`` from the last merged arrival on.  They are
+    merged in up to ``batches`` arrival windows, so a run that stopped goes on
+    where it ended, also when the source has grown meanwhile.
     """
-    table = VersionedTable(spark, target_path)
-    cuts = arrival_cuts(source, version_col, batches)
-    bounds = [None, *cuts, None]
-    done = table.current_version()
-    for i in range(1, len(bounds)):
-        if i <= done:
-            continue
-        lo, hi = bounds[i - 1], bounds[i]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col(version_col) > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col(version_col) <= F.lit(hi))
-        merge_latest(table, source.where(cond), key, version_col, i)
+    table = LatestTable(spark, target_path, key, version_col)
+    done = table.merged_until()
+    fresh = source if done is None else source.where(F.col(version_col) >= F.lit(done))
+    bounds = [None, *arrival_cuts(fresh, version_col, batches), None]
+    for low, high in zip(bounds[:-1], bounds[1:]):
+        window = fresh
+        if low is not None:
+            window = window.where(F.col(version_col) > F.lit(low))
+        if high is not None:
+            window = window.where(F.col(version_col) <= F.lit(high))
+        table.merge(window)
     return table.read()
 
 

@@ -26,8 +26,8 @@ from procurelens.sources.raw import RawTables, load_raw
 LOG = logging.getLogger(__name__)
 DEFAULT_NAMESPACE = "analytics"
 # Facts are bucketed by order id: the KPI views join shipments to orders on it
-# every time they are read.  Size the count to the data (about 128 MB each).
-FACT_BUCKETS = 16
+# every time they are read.  A bucket holds about this much of the larger fact.
+BUCKET_BYTES = 128 << 20
 STAGES = ["validate", "curate", "star", "kpis", "features", "model"]
 
 
@@ -59,6 +59,8 @@ def curate(spark: SparkSession, tables: RawTables, curated_dir: str,
     read = {name: df.count() for name, df in frames.items()}
     written = {name: 0 for name in frames}
     if passed:
+        # A contract id that is no whole number fails here, before anything is replaced.
+        tables.orders.agg(F.max("contract_id")).first()
         curated.write_curated(frames, curated_dir)
         back = curated.read_curated(spark, curated_dir, register_views=False).as_dict()
         written = {name: df.count() for name, df in back.items()}
@@ -73,23 +75,27 @@ def curate_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     return curate(spark, load_raw(spark, data_dir), _paths(spark, out_dir)["curated"])
 
 
+def _fingerprint(df: DataFrame) -> tuple:
+    """Number of rows and sum of their hashes, whatever their order."""
+    return tuple(df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+
+
 def curated_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the raw tables to curated storage, read them back as ``stg_*`` views.
 
-    ``same_rows`` compares the read-back rows with the input as multisets:
-    equal counts and an empty multiset difference.
+    ``same_rows`` compares the read-back rows with the input as multisets, by
+    their number and the sum of their hashes.
     """
     tables = load_raw(spark, data_dir)
-    curated_dir = _paths(spark, out_dir)["curated"]
+    curated_dir = f"{_paths(spark, out_dir)['root']}/roundtrip"
     curated.write_curated(tables.as_dict(), curated_dir)
     curated.read_curated(spark, curated_dir, register_views=True)
     rows = []
     for name, df in tables.as_dict().items():
         view = curated.STAGING_VIEWS[name]
         back = spark.table(view)
-        n_in, n_back = df.count(), back.count()
-        same = (n_in == n_back and back.dtypes == df.dtypes
-                and df.exceptAll(back).limit(1).count() == 0)
+        (n_in, sum_in), (n_back, sum_back) = _fingerprint(df), _fingerprint(back)
+        same = (n_in, sum_in, df.dtypes) == (n_back, sum_back, back.dtypes)
         rows.append((view, n_back, same))
     return _frame(spark, rows, [("view_name", StringType()), ("row_count", LongType()),
                                 ("same_rows", BooleanType())])
@@ -98,12 +104,17 @@ def curated_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
 # -- star schema and KPI views ----------------------------------------------------
 
 def publish_star(spark: SparkSession, tables: RawTables, warehouse: str,
-                 namespace: str = DEFAULT_NAMESPACE, fact_buckets: int = FACT_BUCKETS
+                 namespace: str = DEFAULT_NAMESPACE, fact_buckets: int | None = None
                  ) -> DataFrame:
     """Build the six star tables and replace them in ``namespace``.
 
-    ``fact_order`` and ``fact_shipment`` are bucketed alike by ``order_id``.
+    ``fact_order`` and ``fact_shipment`` are bucketed alike by ``order_id``, by
+    default into as many buckets as their input size calls for.
     """
+    if fact_buckets is None:
+        size = max(int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+                   for df in (tables.orders, tables.shipments))
+        fact_buckets = 1 + size // BUCKET_BYTES
     built = star.build_star(tables.suppliers, tables.contracts, tables.orders,
                             tables.shipments, tables.inventory)
     buckets = {"fact_order": ("order_id", fact_buckets),

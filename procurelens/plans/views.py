@@ -3,15 +3,14 @@
 The views are stored as SQL text, so every read resolves the star tables
 afresh and reflects their current contents.  Each view computes exactly
 what the corresponding DataFrame operator in :mod:`procurelens.operators.kpis`
-computes; money is summed in whole cents as there.
+computes; money is summed in exact decimals as there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-_CENTS = ("CAST(o.qty_ordered AS DECIMAL(38,0)) * "
-          "CAST(round(o.unit_price * 100.0D) AS DECIMAL(38,0))")
+_AMOUNT = "CAST(qty_ordered AS DECIMAL(14,0)) * CAST(unit_price AS DECIMAL(20,8))"
 
 ON_TIME_VIEW = """
 WITH s AS (
@@ -28,60 +27,53 @@ FROM s JOIN {ns}.dim_supplier ds ON s.supplier_id = ds.supplier_id
 GROUP BY s.supplier_id, ds.supplier_name, s.year_month
 """
 
+# Orders and deliveries are stacked, so one exchange sums both sides of a month.
 FILL_RATE_VIEW = """
-WITH ord AS (
-  SELECT supplier_id, date_format(order_date, 'yyyy-MM') AS year_month,
-         sum(qty_ordered) AS qty_ordered
-  FROM {ns}.fact_order GROUP BY 1, 2),
-del AS (
-  SELECT supplier_id, date_format(delivered_date, 'yyyy-MM') AS year_month,
-         sum(qty_delivered) AS qty_delivered
-  FROM {ns}.fact_shipment GROUP BY 1, 2)
-SELECT o.supplier_id, ds.supplier_name, o.year_month,
-       CASE WHEN o.qty_ordered <> 0
-            THEN CAST(coalesce(d.qty_delivered, 0) AS DOUBLE) / CAST(o.qty_ordered AS DOUBLE)
-       END AS fill_rate
-FROM ord o
-LEFT JOIN del d ON d.supplier_id = o.supplier_id AND d.year_month = o.year_month
-JOIN {ns}.dim_supplier ds ON ds.supplier_id = o.supplier_id
+SELECT supplier_id, supplier_name, year_month,
+       CAST(sent AS DOUBLE) / CAST(nullif(wanted, 0) AS DOUBLE) AS fill_rate
+FROM (SELECT supplier_id, year_month, sum(wanted) AS wanted,
+             coalesce(sum(sent) FILTER (WHERE year_month IS NOT NULL), 0) AS sent
+      FROM (SELECT supplier_id, date_format(order_date, 'yyyy-MM') AS year_month,
+                   qty_ordered AS wanted, NULL AS sent, true AS is_order
+            FROM {ns}.fact_order
+            UNION ALL
+            SELECT supplier_id, date_format(delivered_date, 'yyyy-MM'), NULL, qty_delivered, false
+            FROM {ns}.fact_shipment)
+      GROUP BY supplier_id, year_month HAVING bool_or(is_order))
+JOIN {ns}.dim_supplier USING (supplier_id)
 """
 
 UTILIZATION_VIEW = f"""
-WITH spend AS (
-  SELECT o.contract_id, sum({_CENTS}) AS cents
-  FROM {{ns}}.fact_order o WHERE o.contract_id IS NOT NULL GROUP BY o.contract_id)
-SELECT c.contract_id, c.supplier_id, ds.supplier_name, c.committed_value,
-       coalesce(CAST(sp.cents AS DOUBLE) / 100.0D, 0.0D) AS actual_spend,
-       CASE WHEN c.committed_value <> 0
-            THEN coalesce(CAST(sp.cents AS DOUBLE) / 100.0D, 0.0D)
-                 / CAST(c.committed_value AS DOUBLE) END AS utilization_ratio
-FROM {{ns}}.dim_contract c
-LEFT JOIN spend sp ON sp.contract_id = c.contract_id
-JOIN {{ns}}.dim_supplier ds ON ds.supplier_id = c.supplier_id
+SELECT contract_id, supplier_id, supplier_name, committed_value, spent AS actual_spend,
+       spent / nullif(committed_value, 0) AS utilization_ratio
+FROM (SELECT c.*, CAST(coalesce((SELECT sum({_AMOUNT}) FROM {{ns}}.fact_order o
+                                 WHERE o.contract_id = c.contract_id), 0) AS DOUBLE) AS spent
+      FROM {{ns}}.dim_contract c)
+JOIN {{ns}}.dim_supplier USING (supplier_id)
 """
 
 LEAKAGE_VIEW = f"""
 WITH t AS (
   SELECT date_format(o.order_date, 'yyyy-MM') AS year_month,
          CASE WHEN o.order_date BETWEEN c.start_date AND c.end_date THEN 1 ELSE 0 END AS active,
-         {_CENTS} AS cents
+         {_AMOUNT} AS amount
   FROM {{ns}}.fact_order o LEFT JOIN {{ns}}.dim_contract c ON c.contract_id = o.contract_id
   WHERE o.contract_id IS NOT NULL
   UNION ALL
-  SELECT date_format(o.order_date, 'yyyy-MM'), 0, {_CENTS}
+  SELECT date_format(o.order_date, 'yyyy-MM'), 0, {_AMOUNT}
   FROM {{ns}}.fact_order o WHERE o.contract_id IS NULL),
 g AS (
   SELECT year_month,
-         sum(CASE WHEN active = 1 THEN cents ELSE 0 END) AS i,
-         sum(CASE WHEN active = 0 THEN cents ELSE 0 END) AS o,
-         sum(cents) AS t
+         sum(CASE WHEN active = 1 THEN amount ELSE 0 END) AS i,
+         sum(CASE WHEN active = 0 THEN amount ELSE 0 END) AS o,
+         sum(amount) AS t
   FROM t GROUP BY year_month)
 SELECT year_month,
-       CAST(i AS DOUBLE) / 100.0D AS spend_in_contract,
-       CAST(o AS DOUBLE) / 100.0D AS spend_outside_contract,
-       CAST(t AS DOUBLE) / 100.0D AS total_spend,
-       CASE WHEN CAST(t AS DOUBLE) / 100.0D <> 0
-            THEN (CAST(o AS DOUBLE) / 100.0D) / (CAST(t AS DOUBLE) / 100.0D) END AS leakage_rate
+       CAST(i AS DOUBLE) AS spend_in_contract,
+       CAST(o AS DOUBLE) AS spend_outside_contract,
+       CAST(t AS DOUBLE) AS total_spend,
+       CASE WHEN CAST(t AS DOUBLE) <> 0
+            THEN (CAST(o AS DOUBLE)) / (CAST(t AS DOUBLE)) END AS leakage_rate
 FROM g
 """
 

@@ -2,8 +2,8 @@
 
 Parquet files are read with their declared schema, so a file whose column
 types disagree fails the read instead of silently converting.  CSV files
-are parsed in FAILFAST mode: a malformed value fails, only an empty field
-becomes NULL.  The float-stored ``contract_id`` of purchase orders becomes a
+are parsed in FAILFAST mode: a malformed value or a header that names other
+columns, or the same ones in another order, fails; only an empty field becomes NULL.  The float-stored ``contract_id`` of purchase orders becomes a
 whole-number ``bigint``; a value that is not a whole number fails the job.
 """
 
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procurelens.session import path_exists
 from procurelens.sources import schemas
 
 
@@ -31,6 +32,7 @@ def read_raw(spark: SparkSession, data_dir: str, name: str,
     if fmt == "csv":
         return (spark.read.schema(schema)
                 .option("header", True).option("mode", "FAILFAST")
+                .option("enforceSchema", False)
                 .option("dateFormat", "yyyy-MM-dd")
                 .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
                 .csv(path))
@@ -68,15 +70,24 @@ class RawTables:
                 "inventory": self.inventory}
 
 
-def load_raw(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> RawTables:
-    """Lazily read all five raw tables from ``data_dir``."""
-    return RawTables(
-        suppliers=read_raw(spark, data_dir, "suppliers", fmt),
-        contracts=read_raw(spark, data_dir, "contracts", fmt),
-        orders=typed_orders(read_raw(spark, data_dir, "purchase_orders", fmt)),
-        shipments=read_raw(spark, data_dir, "shipments", fmt),
-        inventory=read_raw(spark, data_dir, "inventory", fmt),
-    )
+def load_raw(spark: SparkSession, data_dir: str, fmt: str | None = None) -> RawTables:
+    """Lazily read all five tables from ``data_dir``, raw or curated.
+
+    Without ``fmt``, a table without a Parquet copy is read from its CSV file.
+    Curated orders already hold whole-number contract ids.
+    """
+    def read(name: str) -> DataFrame:
+        kind = fmt or ("parquet" if path_exists(spark, table_path(data_dir, name)) else "csv")
+        if name != "purchase_orders":
+            return read_raw(spark, data_dir, name, kind)
+        path = table_path(data_dir, name, kind)
+        if kind == "parquet" and "contract_id: bigint" in str(spark.read.parquet(path)):
+            return spark.read.schema(schemas.ORDERS).parquet(path)
+        return typed_orders(read_raw(spark, data_dir, name, kind))
+
+    return RawTables(suppliers=read("suppliers"), contracts=read("contracts"),
+                     orders=read("purchase_orders"), shipments=read("shipments"),
+                     inventory=read("inventory"))
 
 
 # Equivalent SQL (DuckDB): the typed order read.

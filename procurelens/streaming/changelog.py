@@ -59,14 +59,20 @@ def run_until_caught_up(df: DataFrame, state_dir: str, output_mode: str = "updat
     query.awaitTermination()
 
 
-def read_latest(spark: SparkSession, state_dir: str, keys: list[str],
-                schema: StructType, log: str = "changelog") -> DataFrame:
-    """Current value of every key: its row from the newest batch that updated it."""
+def read_log(spark: SparkSession, state_dir: str, schema: StructType,
+             log: str = "changelog") -> DataFrame:
+    """All rows logged so far."""
     path = f"{state_dir}/{log}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_latest(spark: SparkSession, state_dir: str, keys: list[str],
+                schema: StructType, log: str = "changelog") -> DataFrame:
+    """Current value of every key: its row from the newest batch that updated it."""
     logged = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
-    log = spark.read.schema(logged).parquet(path)
+    log = read_log(spark, state_dir, logged, log)
     values = [f.name for f in schema.fields if f.name not in keys and f.name != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("r"))

@@ -1,8 +1,7 @@
 """KPIs and features maintained while orders and shipments arrive as streams.
 
 Each stream keeps, as its aggregation state, exactly the partial aggregates
-the batch operators start from (on-time counts by supplier, month and
-transit time; ordered and delivered totals; contract spend; daily order
+the batch operators start from (ordered and delivered totals; contract spend; daily order
 and delivery sums).  The current result applies the batch operator's
 remaining steps to that state, so after the whole input has arrived it
 equals the batch result.  Labels and rolling means of supplier features
@@ -22,7 +21,7 @@ from procurelens.sources import schemas
 from procurelens.sources.raw import typed_orders
 from procurelens.operators.upsert import VersionedTable
 from procurelens.streaming.changelog import (ChangelogWriter, append_stream, read_latest,
-                                             read_stream, run_until_caught_up)
+                                             read_log, read_stream, run_until_caught_up)
 
 
 def _maintain(spark: SparkSession, aggregated: DataFrame, keys: list[str],
@@ -55,10 +54,16 @@ def ingest_shipments(spark: SparkSession, landing_dir: str, target_dir: str,
 
 def maintain_on_time_rate(spark: SparkSession, shipments_landing: str, orders: DataFrame,
                           suppliers: DataFrame, state_dir: str) -> DataFrame:
-    """Monthly on-time rate per supplier while shipments stream in."""
-    counts = kpis.on_time_counts(shipment_stream(spark, shipments_landing), orders)
-    state = _maintain(spark, counts, ["supplier_id", "year_month", "transit_days"], state_dir)
-    return kpis.on_time_rate_from_counts(state, suppliers)
+    """Monthly on-time rate per supplier while shipments stream in.
+
+    Each micro-batch logs the few columns that the rate needs.  Lots meet the
+    orders when the rate is read, so one that arrived before its order counts as
+    soon as the order is there.
+    """
+    lots = shipment_stream(spark, shipments_landing).select(
+        "order_id", "supplier_id", "shipped_date", "delivered_date")
+    run_until_caught_up(lots, state_dir, output_mode="append")
+    return kpis.on_time_rate(read_log(spark, state_dir, lots.schema), orders, suppliers)
 
 
 def _monthly_sides(orders: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -94,17 +99,17 @@ def maintain_spend_leakage(spark: SparkSession, orders_landing: str, contracts:
                            state_dir: str) -> DataFrame:
     """Monthly spend in and outside active contracts while orders stream in."""
     terms = kpis.order_spend_terms(order_stream(spark, orders_landing), contracts)
-    inside = F.sum(F.when(F.col("active") == 1, F.col("cents")).otherwise(F.lit(0)))
-    outside = F.sum(F.when(F.col("active") == 0, F.col("cents")).otherwise(F.lit(0)))
+    inside = F.sum(F.when(F.col("active") == 1, F.col("amount")).otherwise(F.lit(0)))
+    outside = F.sum(F.when(F.col("active") == 0, F.col("amount")).otherwise(F.lit(0)))
     sums = terms.groupBy("year_month").agg(inside.alias("i"), outside.alias("o"),
-                                           F.sum("cents").alias("t"))
+                                           F.sum("amount").alias("t"))
     state = _maintain(spark, sums, ["year_month"], state_dir)
     return state.select(
         "year_month",
-        exprs.cents_to_money("i").alias("spend_in_contract"),
-        exprs.cents_to_money("o").alias("spend_outside_contract"),
-        exprs.cents_to_money("t").alias("total_spend"),
-        exprs.ratio(exprs.cents_to_money("o"), exprs.cents_to_money("t")).alias("leakage_rate"))
+        exprs.as_money("i").alias("spend_in_contract"),
+        exprs.as_money("o").alias("spend_outside_contract"),
+        exprs.as_money("t").alias("total_spend"),
+        exprs.ratio(exprs.as_money("o"), exprs.as_money("t")).alias("leakage_rate"))
 
 
 def maintain_contract_utilization(spark: SparkSession, orders_landing: str,
@@ -129,19 +134,19 @@ def _daily_sides(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     ordered = orders.select(
         F.lit("ordered").alias("side"), "supplier_id", F.col("order_date").alias("date"),
         F.lit(None).cast("int").alias("transit_days"), "qty_ordered",
-        exprs.order_value_cents().alias("value_cents"),
+        exprs.exact_order_value().alias("value_amount"),
         F.lit(None).cast("bigint").alias("qty_delivered"),
         F.lit(None).cast("bigint").alias("defect_units"))
     delivered = shipments.select(
         F.lit("delivered").alias("side"), "supplier_id", F.col("delivered_date").alias("date"),
         exprs.transit_days("delivered_date", "shipped_date").alias("transit_days"),
         F.lit(None).cast("bigint").alias("qty_ordered"),
-        F.lit(None).cast("decimal(38,0)").alias("value_cents"),
+        F.lit(None).cast(exprs.AMOUNT_TYPE).alias("value_amount"),
         "qty_delivered", "defect_units")
     return (ordered.unionByName(delivered)
             .groupBy("side", "supplier_id", "date", "transit_days")
             .agg(F.sum("qty_ordered").alias("qty_ordered"),
-                 F.sum("value_cents").alias("value_cents"),
+                 F.sum("value_amount").alias("value_amount"),
                  F.sum("qty_delivered").alias("qty_delivered"),
                  F.sum("defect_units").alias("defect_units"),
                  F.count(F.lit(1)).alias("shipments")))
@@ -151,7 +156,7 @@ def _features_from_state(state: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Supplier features from resolved daily partial sums (see :func:`_daily_sides`)."""
     ordered = state.where(F.col("side") == "ordered").select(
         "supplier_id", "date", "qty_ordered",
-        exprs.cents_to_money("value_cents").alias("order_value"))
+        exprs.as_money("value_amount").alias("order_value"))
     counts = state.where(F.col("side") == "delivered").select(
         "supplier_id", "date", "transit_days", "qty_delivered", "defect_units", "shipments")
     delivered = features.daily_deliveries_from_counts(counts, suppliers)

@@ -40,9 +40,8 @@ def test_kpi_aggregates_before_the_supplier_join(spark, data_root):
     assert "Aggregate [supplier_id" in text[join_at:]
 
 
-def test_null_contract_keys_are_salted_and_orders_scanned_once(spark, data_root, monkeypatch):
+def test_null_contract_keys_are_salted_and_orders_scanned_once(spark, data_root):
     from procurelens.operators import joins
-    monkeypatch.setattr(joins, "holds_at_most", lambda df, n: False)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         text = plan_text(jobs.monthly_spend_leakage(spark, f"{data_root}/sf0.001"))

@@ -19,17 +19,3 @@ def test_materialize_cuts_lineage_and_keeps_rows(spark):
     assert "Range" not in kept._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_broadcast_only_below_the_bound(spark):
-    small = spark.range(10)
-    assert joins.holds_at_most(small, 10) and not joins.holds_at_most(small, 9)
-    hinted = joins.broadcast_if_bounded(small, max_rows=10)
-    plain = joins.broadcast_if_bounded(small, max_rows=5)
-    big = spark.range(1000)
-    assert "BroadcastHashJoin" in big.join(hinted, "id")._jdf.queryExecution().executedPlan(
-    ).toString()
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        text = big.join(plain, "id")._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" not in text

@@ -25,21 +25,29 @@ def test_latest_version_wins_whatever_the_batching(spark, scratch_dir):
 
 def test_stopped_merge_is_ignored_and_rerun(spark, scratch_dir):
     df = spark.createDataFrame([(1, 10, ts(1)), (1, 12, ts(3)), (2, 4, ts(2))], SCHEMA)
-    table = upsert.VersionedTable(spark, f"{scratch_dir}/t")
-    upsert.merge_latest(table, df.where("loaded_at <= '2024-01-01 00:00:00'"), "order_id",
-                        "loaded_at", 1)
-    # Rows in the spare slot without a version marker stand for a merge that stopped midway.
-    df.limit(1).write.parquet(f"{scratch_dir}/t/slot=1")
-    assert table.current_version() == 1
-    assert table.read().count() == 1
-    upsert.merge_latest(table, df, "order_id", "loaded_at", 2)
-    upsert.merge_latest(table, df, "order_id", "loaded_at", 3)
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 12, ts(3)), (2, 4, ts(2))]
-
-
-def test_storage_stays_at_two_slots(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    upsert.upsert_by_arrival(spark, df.where("loaded_at < '2024-01-02'"), path, "order_id", batches=1)
+    # A part without its success file stands for a merge that stopped midway.
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/delta-2")
+    assert upsert.LatestTable(spark, path, "order_id").read().count() == 1
+    out = upsert.upsert_by_arrival(spark, df, path, "order_id")
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 12, ts(3)), (2, 4, ts(2))]
+
+
+def test_later_runs_merge_what_has_arrived_since(spark, scratch_dir):
+    # Made-up orders: every call sees a longer history, with re-sent orders, over two snapshots.
+    rows = [(i % 7, i, ts(1 + i // 2, i % 2)) for i in range(40)]
+    for seen in (3, 4, 11, 26, 40, 40):
+        df = spark.createDataFrame(rows[:seen], SCHEMA)
+        out = upsert.upsert_by_arrival(spark, df, f"{scratch_dir}/t", "order_id", batches=5)
+        latest = {key: (key, qty, at) for key, qty, at in rows[:seen]}
+        assert sorted(tuple(r) for r in out.collect()) == sorted(latest.values())
+
+
+def test_versioned_table_keeps_two_slots(spark, scratch_dir):
     import os
-    df = spark.createDataFrame([(i % 3, i, ts(1 + i)) for i in range(6)], SCHEMA)
-    upsert.upsert_by_arrival(spark, df, f"{scratch_dir}/t", "order_id", "loaded_at", 5)
+    table = upsert.VersionedTable(spark, f"{scratch_dir}/t")
+    for version in range(1, 5):
+        table.commit(spark.range(version), version)
     assert sorted(os.listdir(f"{scratch_dir}/t")) == ["slot=0", "slot=1"]
-    assert upsert.VersionedTable(spark, f"{scratch_dir}/t").current_version() >= 4
+    assert table.current_version() == 4 and table.read().count() == 4
