@@ -110,30 +110,43 @@ def forward_backward(emission: np.ndarray, transition: np.ndarray,
     return forward * backward, (joint / joint.sum(axis=(0, 1))).sum(axis=2)
 
 
-def _find_cues(words: Tokens, toxic: np.ndarray, least: int = 3,
+def _words(texts: list[str]) -> Iterator[Tokens]:
+    """The words of many texts, a few megabytes at a time."""
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+    for part in slices(iter([batch]), "text"):
+        yield Tokens(Texts.of(part.column("text")), LOWER_ALPHANUMERIC)
+
+
+def _document_features(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every feature once per text, with the number of the text."""
+    before = 0
+    for words in _words(texts):
+        found, rows = np.concatenate(_features(words)), np.tile(words.rows, 1 + len(PREFIXES))
+        _, once = np.unique(found ^ mix(rows.astype(np.uint64) + np.uint64(1)), return_index=True)
+        yield found[once], rows[once] + before
+        before += len(words.bounds) - 1
+
+
+def _find_cues(toxic: list[str], clean: list[str], least: int = 3,
                precision: float = 0.95) -> np.ndarray:
-    """Greedy cover of the toxic documents by features that clean ones lack."""
-    found = np.concatenate(_features(words))
-    rows = np.tile(words.rows, 1 + len(PREFIXES))
-    _, once = np.unique(found ^ mix(rows.astype(np.uint64) + np.uint64(1)), return_index=True)
-    features, inverse = np.unique(found[once], return_inverse=True)
-    rows = rows[once]
-    bad = toxic[rows]
-    hits, total = np.bincount(inverse, bad), np.bincount(inverse)
-    useful = (hits >= least) & (hits >= precision * total)
-    keep = useful[inverse] & bad
-    inverse, row = inverse[keep], rows[keep]
-    chosen, open_rows = [], np.ones(len(toxic), bool)
+    """Greedy cover of the toxic texts by features that clean ones lack."""
+    found, rows = (np.concatenate(parts) for parts in zip(*_document_features(toxic)))
+    features, inverse, hits = np.unique(found, return_inverse=True, return_counts=True)
+    misses = np.zeros(len(features), np.int64)
+    for other, _ in _document_features(clean):
+        place = np.minimum(np.searchsorted(features, other), len(features) - 1)
+        misses += np.bincount(place[features[place] == other], minlength=len(features))
+    useful = ((hits >= least) & (hits >= precision * (hits + misses)))[inverse]
+    inverse, rows = inverse[useful], rows[useful]
+    chosen: list[int] = []
     while len(chosen) < MAX_CUES and len(inverse):
         gain = np.bincount(inverse)
         best = int(gain.argmax())
         if gain[best] < least:
             break
         chosen.append(best)
-        open_rows[row[inverse == best]] = False
-        # A document explained by one cue counts no more, but stays for the next words.
-        left = open_rows[row]
-        inverse, row = inverse[left], row[left]
+        left = ~np.isin(rows, rows[inverse == best])
+        inverse, rows = inverse[left], rows[left]
     return np.sort(features[chosen])
 
 
@@ -161,19 +174,22 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     toxic = np.array(list(kept.values()), bool)
     if not toxic.any() or toxic.all():
         return ToxicityModel(document=np.array([4.0 if len(toxic) and toxic.all() else -4.0, 0, 0]))
-    words = Tokens(Texts.of(pa.array(list(kept), pa.string())), LOWER_ALPHANUMERIC)
-    model = ToxicityModel(cues=_find_cues(words, toxic))
-    observed = model.observed(words)
-    tags = observed * toxic[words.rows]
+    model = ToxicityModel(cues=_find_cues([text for text in kept if kept[text]],
+                                          [text for text in kept if not kept[text]]))
+    parts = [(model.observed(words), words.bounds) for words in _words(list(kept))]
+    observed = np.concatenate([seen for seen, _ in parts])
+    sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    tags = observed * np.repeat(toxic, sizes)
     # Stretches with a cue, and every 20th of the rest, hold all there is to learn.
-    stretches = np.union1d(words.bounds, np.arange(0, len(words), STRETCH_WORDS))
+    stretches = np.union1d(bounds, np.arange(0, len(observed), STRETCH_WORDS))
     sizes = np.diff(stretches)
     seen = np.concatenate([[0], np.cumsum(observed)])
     chosen = (seen[stretches[1:]] > seen[stretches[:-1]]) | (np.arange(len(sizes)) % 20 == 0)
     inside = np.repeat(chosen, sizes)
     model.emission, model.transition = _train_field(
         observed[inside], tags[inside], np.concatenate([[0], np.cumsum(sizes[chosen])]))
-    summary = _summary(model.marginals(observed, words.bounds), words.bounds)
+    summary = np.concatenate([_summary(model.marginals(seen, own), own) for seen, own in parts])
     weights = np.zeros(3)
     for _ in range(30):
         chance = 1 / (1 + np.exp(-np.clip(summary @ weights, -30, 30)))
