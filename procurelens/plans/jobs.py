@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.operators import (analytics, features, inventory, kpis, model, quality,
+from procurelens.operators import (analytics, features, fulfilment, inventory, kpis, model, quality,
                                   reports, star, upsert)
 from procurelens.session import fresh_work_path, materialize, work_path
 from procurelens.sources.raw import load_raw
@@ -362,3 +362,21 @@ def current_shipments(spark: SparkSession, data_dir: str, target_path: str | Non
     path = target_path or fresh_work_path(spark, "current_shipments")
     return upsert.upsert_by_arrival(spark, load_raw(spark, data_dir).shipments, path,
                                     "shipment_id", "loaded_at", batches)
+
+
+def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was delivered, is on its way and is still open, per current order."""
+    t = load_raw(spark, data_dir)
+    return fulfilment.order_fulfilment(t.orders, t.shipments)
+
+
+def fill_rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier months that changed after closing, with the fill rate before and after."""
+    t = load_raw(spark, data_dir)
+    return fulfilment.fill_rate_restatement(t.orders, t.shipments)
+
+
+def avoidable_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend outside contracts that a contract could have covered, per supplier."""
+    t = load_raw(spark, data_dir)
+    return analytics.avoidable_leakage(t.orders, t.contracts)

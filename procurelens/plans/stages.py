@@ -9,6 +9,7 @@ default to locations below the shared checkpoint folder of the session
 from __future__ import annotations
 
 import logging
+from functools import reduce
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -70,9 +71,18 @@ def curate(spark: SparkSession, tables: RawTables, curated_dir: str,
                                 ("failed_rule", StringType())])
 
 
-def curate_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Declared-schema read, quality gate, and curated copies when the gate passes."""
-    return curate(spark, load_raw(spark, data_dir), _paths(spark, out_dir)["curated"])
+def curate_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      deliveries: tuple[str, ...] = ("",)) -> DataFrame:
+    """Declared-schema read, quality gate, and curated copies when the gate passes.
+
+    ``deliveries`` are the file name prefixes of the deliveries in ``data_dir``;
+    they are curated in turn into the same place.  A refused one changes nothing.
+    """
+    curated_dir = _paths(spark, out_dir)["curated"]
+    reports = [curate(spark, load_raw(spark, data_dir, prefix=prefix), curated_dir)
+               .withColumn("table_name", F.concat(F.lit(prefix), "table_name"))
+               for prefix in deliveries]
+    return reduce(DataFrame.unionByName, reports)
 
 
 def _fingerprint(df: DataFrame) -> tuple:
@@ -283,13 +293,13 @@ def kpi_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 # -- whole run ----------------------------------------------------------------------------
 
 def end_to_end_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+                   namespace: str = DEFAULT_NAMESPACE, prefix: str = "") -> DataFrame:
     """Validate, curate, build the star, register views, refresh features, train.
 
     A failing stage stops the run and later stages are reported as skipped.
     """
     paths = _paths(spark, out_dir)
-    raw = load_raw(spark, data_dir)
+    raw = load_raw(spark, data_dir, prefix=prefix)
     state: dict[str, object] = {}
 
     def validate():

@@ -23,10 +23,10 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str,
-             fmt: str = "parquet") -> DataFrame:
+             fmt: str = "parquet", prefix: str = "") -> DataFrame:
     """Read one raw table (``parquet`` or headered ``csv``) with its schema."""
     schema = schemas.RAW_TABLES[name]
-    path = table_path(data_dir, name, fmt)
+    path = table_path(data_dir, prefix + name, fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
@@ -70,20 +70,24 @@ class RawTables:
                 "inventory": self.inventory}
 
 
-def load_raw(spark: SparkSession, data_dir: str, fmt: str | None = None) -> RawTables:
+def load_raw(spark: SparkSession, data_dir: str, fmt: str | None = None,
+             prefix: str = "") -> RawTables:
     """Lazily read all five tables from ``data_dir``, raw or curated.
 
+    ``prefix`` is put before the tables' file names, for folders with several deliveries.
+
     Without ``fmt``, a table without a Parquet copy is read from its CSV file.
     Curated orders already hold whole-number contract ids.
     """
     def read(name: str) -> DataFrame:
-        kind = fmt or ("parquet" if path_exists(spark, table_path(data_dir, name)) else "csv")
+        kind = fmt or ("parquet" if path_exists(
+            spark, table_path(data_dir, prefix + name)) else "csv")
         if name != "purchase_orders":
-            return read_raw(spark, data_dir, name, kind)
-        path = table_path(data_dir, name, kind)
+            return read_raw(spark, data_dir, name, kind, prefix)
+        path = table_path(data_dir, prefix + name, kind)
         if kind == "parquet" and "contract_id: bigint" in str(spark.read.parquet(path)):
             return spark.read.schema(schemas.ORDERS).parquet(path)
-        return typed_orders(read_raw(spark, data_dir, name, kind))
+        return typed_orders(read_raw(spark, data_dir, name, kind, prefix))
 
     return RawTables(suppliers=read("suppliers"), contracts=read("contracts"),
                      orders=read("purchase_orders"), shipments=read("shipments"),
