@@ -14,6 +14,8 @@ day; the fallback median of a double column uses distributed selection.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -26,7 +28,8 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField,
                                StructType)
 
 from procurelens.functions import exprs
-from procurelens.operators.features import LABEL_DECIMALS, MODEL_INPUTS, SUPPLIER_FEATURES_SQL
+from procurelens.operators.features import (HORIZON, LABEL_DECIMALS, MODEL_INPUTS,
+                                            SUPPLIER_FEATURES_SQL, supplier_order)
 from procurelens.operators.selection import exact_median
 
 SPLIT_QUANTILE = 0.8
@@ -205,6 +208,41 @@ def roc_auc(scored: DataFrame, label_col: str = "label", score_col: str = "proba
     return spark.createDataFrame([(auc, n, pos)], schema)
 
 
+def with_label_date(features: DataFrame) -> DataFrame:
+    """Dated model rows with ``known_on``, the day of the last row their label looks at."""
+    return (features.withColumn("known_on", F.lead("date", HORIZON).over(supplier_order()))
+            .where("date is not null").select("date", "known_on", "target_late", *MODEL_INPUTS))
+
+
+def monthly_backtest(rows: DataFrame, parallelism: int = 4) -> DataFrame:
+    """Ranking quality of each month's rows under a model fitted on what was known before.
+
+    ``rows`` come from :func:`with_label_date` and are read once per month, so
+    they should be stored.  ``parallelism`` months are fitted at a time.
+    """
+    def by_month(day: str) -> list:
+        return (rows.where(F.col(day).isNotNull()).groupBy(F.trunc(day, "month").alias("month"))
+                .agg(F.count("*").alias("n"), F.sum("target_late").alias("late"))
+                .orderBy("month").collect())
+
+    known = by_month("known_on")
+
+    def backtest(test) -> tuple:
+        before = [k for k in known if k["month"] < test["month"]]
+        n, late = sum(k["n"] for k in before), sum(k["late"] for k in before)
+        auc = None
+        if 0 < late < n and 0 < test["late"] < test["n"]:
+            fitted = fit_late_model(rows.where(F.col("known_on") < test["month"]), "target_late")
+            scored = score(fitted, rows.where(F.trunc("date", "month") == test["month"]))
+            auc = roc_auc(scored, "target_late").first()["auc"]
+        return test["month"], n, test["n"], test["late"] / test["n"], auc
+
+    with ThreadPool(parallelism) as pool:
+        results = pool.map(backtest, by_month("date"), chunksize=1)
+    return rows.sparkSession.createDataFrame(
+        results, "month_start date, train_rows long, test_rows long, late_share double, auc double")
+
+
 def classification_report(scored: DataFrame, label_col: str = "label",
                           pred_col: str = "prediction") -> DataFrame:
     """Per-class precision, recall, F1 and support, with accuracy and averages.

@@ -195,7 +195,72 @@ def violation_sample(tables: dict[str, DataFrame], n: int = SAMPLE_SIZE) -> Data
     return out
 
 
+def mark_faults(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The checked tables with ``faults``, the rules each row breaks and the columns at fault.
+
+    A supplier row at fault does not count as known, so orders that name only
+    such rows break the orphan rule.
+    """
+    def listed(checks: list[tuple[str, str, F.Column]]) -> F.Column:
+        return F.array_compact(F.array(*[
+            F.when(broken, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
+            for rule, column, broken in checks]))
+
+    checks = {table: [] for table in SAMPLE_KEYS}
+    for table, column in NULL_CHECKED:
+        checks[table].append(("null_check", column, F.col(column).isNull()))
+    for table, column in NEGATIVE_CHECKED:
+        checks[table].append(("negative_check", column, F.col(column) < 0))
+    marked = {table: tables[table].withColumn("faults", listed(checks[table]))
+              for table in ("suppliers", "shipments")}
+
+    known = (marked["suppliers"].where(F.size("faults") == 0).select("supplier_id").distinct()
+             .withColumn("_known", F.lit(True)))
+    orders = tables["purchase_orders"]
+    orphan = ("orphan_check", "supplier_id", F.col("_known").isNull())
+    marked["purchase_orders"] = (
+        orders.join(known, "supplier_id", "left")
+        .select(*orders.columns, listed([*checks["purchase_orders"], orphan]).alias("faults")))
+    return marked
+
+
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """Rows, filled values and different values of every column of a table."""
+    counts = table.agg(F.count("*").alias("row_count"),
+                       *[F.count(c).alias(f"filled_{c}") for c in table.columns],
+                       *[F.count_distinct(c).alias(f"distinct_{c}") for c in table.columns])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "row_count",
+                 F.col(f"filled_{c}").alias("filled_count"),
+                 F.col(f"distinct_{c}").alias("distinct_count")) for c in table.columns])))
+
+
 # Equivalent SQL (DuckDB, over the raw tables).
+QUARANTINED_ROWS_SQL = """
+WITH checked AS (
+  SELECT *, [
+      CASE WHEN supplier_id IS NULL THEN 'null_check/supplier_id' END,
+      CASE WHEN supplier_name IS NULL THEN 'null_check/supplier_name' END,
+      CASE WHEN lead_time_days < 0 THEN 'negative_check/lead_time_days' END,
+      CASE WHEN quality_score < 0 THEN 'negative_check/quality_score' END] AS faults
+  FROM suppliers),
+found AS (
+  SELECT 'suppliers' AS t, CAST(supplier_id AS VARCHAR) AS id, unnest(faults) AS fault FROM checked
+  UNION ALL
+  SELECT 'purchase_orders', CAST(order_id AS VARCHAR), unnest([
+      CASE WHEN qty_ordered < 0 THEN 'negative_check/qty_ordered' END,
+      CASE WHEN unit_price < 0 THEN 'negative_check/unit_price' END,
+      CASE WHEN NOT EXISTS (FROM checked c WHERE c.supplier_id = o.supplier_id AND list_count(faults) = 0)
+           THEN 'orphan_check/supplier_id' END])
+  FROM purchase_orders o
+  UNION ALL
+  SELECT 'shipments', shipment_id, 'negative_check/qty_delivered' FROM shipments
+  WHERE qty_delivered < 0)
+SELECT t AS table_name, id AS record_id, split_part(fault, '/', 1) AS rule,
+       split_part(fault, '/', 2) AS column_name
+FROM found WHERE fault IS NOT NULL
+"""
+
 NULL_COUNTS_SQL = """
 SELECT 'supplier_id' AS column_name, count(*) FILTER (WHERE supplier_id IS NULL) AS null_count,
        count(*) FILTER (WHERE supplier_id IS NULL) > 0 AS failed FROM suppliers

@@ -120,6 +120,36 @@ def leakage_trend(leakage: DataFrame, n: int = DEFAULT_WINDOW, clip: bool = True
     return series.select("month_start", "rate", F.avg("rate").over(w).alias("smooth"))
 
 
+def labelled_suppliers(labels: Iterable[str] | str | None,
+                       suppliers: DataFrame) -> list[int] | None:
+    """Ids behind picker labels, or None when they select all suppliers or nobody."""
+    labels = [labels] if isinstance(labels, str) else list(labels or [])
+    if not labels or ALL in labels:
+        return None
+    named = suppliers.where(exprs.supplier_label("supplier_id", "supplier_name").isin(labels))
+    return [r["supplier_id"] for r in named.select("supplier_id").distinct().collect()] or None
+
+
+def trend_report(on_time: DataFrame, fill_rate: DataFrame, leakage: DataFrame,
+                 suppliers: DataFrame, labels=None, n: int = DEFAULT_WINDOW, clip: bool = True,
+                 on_time_target: float = DEFAULT_TARGET,
+                 fill_rate_target: float = DEFAULT_TARGET) -> DataFrame:
+    """On-time, fill-rate and leakage trends in one table, told apart by ``metric``."""
+    ids = labelled_suppliers(labels, suppliers)
+    parts = {
+        "on_time": trend_for_selection(on_time, "on_time_rate", ids, suppliers, n, clip,
+                                       on_time_target),
+        "fill_rate": trend_for_selection(fill_rate, "fill_rate", ids, suppliers, n, clip,
+                                         fill_rate_target),
+        "leakage": leakage_trend(leakage, n, clip).withColumns({
+            "supplier_id": F.lit(ALL), "target": F.lit(None).cast("double")}),
+    }
+    on_time, fill_rate, leakage = (
+        part.select(F.lit(metric).alias("metric"), "supplier_id", "month_start", "rate", "smooth",
+                    "target") for metric, part in parts.items())
+    return on_time.unionByName(fill_rate).unionByName(leakage)
+
+
 def _latest(selection: DataFrame, rate: str) -> F.Column:
     """Rate of the latest month's row, ties to the greatest supplier id, NULL kept."""
     sid = F.col("supplier_id")

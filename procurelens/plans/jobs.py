@@ -200,6 +200,13 @@ def latest_supplier_risk(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("supplier_id", "date", "probability", "prediction"))
 
 
+def late_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the model, refitted every month, ranks the month that follows."""
+    path = fresh_work_path(spark, "backtest")
+    model.with_label_date(supplier_features(spark, data_dir)).write.parquet(path)
+    return model.monthly_backtest(spark.read.parquet(path))
+
+
 # -- data quality -------------------------------------------------------------
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

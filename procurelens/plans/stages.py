@@ -22,7 +22,7 @@ from procurelens.operators import features, kpis, model, quality, reports, star
 from procurelens.plans import views
 from procurelens.session import work_path
 from procurelens.sources import curated
-from procurelens.sources.raw import RawTables, load_raw
+from procurelens.sources.raw import RawTables, load_raw, table_path
 
 LOG = logging.getLogger(__name__)
 DEFAULT_NAMESPACE = "analytics"
@@ -85,6 +85,45 @@ def curate_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     return reduce(DataFrame.unionByName, reports)
 
 
+def quarantine_raw_tables(spark: SparkSession, data_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Curate the rows that break no rule; store the others whole, with their faults.
+
+    Returns one row per quarantined row and column at fault.
+    """
+    paths = _paths(spark, out_dir)
+    tables = load_raw(spark, data_dir).as_dict()
+    marked = quality.mark_faults(tables)
+    sound = tables | {name: df.where(F.size("faults") == 0).drop("faults")
+                      for name, df in marked.items()}
+    quality.enforce_quality_gate(sound)
+    curate(spark, RawTables(*sound.values()), paths["curated"], gate=(True, None))
+    found = []
+    for name, df in marked.items():
+        path = table_path(f"{paths['root']}/quarantine", name)
+        df.where(F.size("faults") > 0).write.mode("overwrite").parquet(path)
+        found.append(spark.read.schema(df.schema).parquet(path).select(
+            F.lit(name).alias("table_name"),
+            F.col(quality.SAMPLE_KEYS[name][0]).cast("string").alias("record_id"),
+            F.inline("faults")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def import_csv_delivery(spark: SparkSession, data_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
+    """Store a delivery of CSV files as typed tables and profile every column.
+
+    The profile reads every value, so a malformed one fails the import before
+    anything is replaced.
+    """
+    tables = load_raw(spark, data_dir, fmt="csv").as_dict()
+    profile = reduce(DataFrame.unionByName,
+                     [quality.column_profile(df, name) for name, df in tables.items()])
+    rows = profile.collect()
+    curated.write_curated(tables, f"{_paths(spark, out_dir)['root']}/imported")
+    return spark.createDataFrame(rows, profile.schema)
+
+
 def _fingerprint(df: DataFrame) -> tuple:
     """Number of rows and sum of their hashes, whatever their order."""
     return tuple(df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
@@ -155,6 +194,14 @@ def register_kpi_views(spark: SparkSession, data_dir: str, out_dir: str | None =
     return kpi_view_counts(spark, namespace)
 
 
+def monthly_kpi_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Store the star and its KPI views, then answer the overview from a new session."""
+    build_star_schema(spark, data_dir, out_dir, namespace)
+    views.register_kpi_views(spark, namespace)
+    return views.monthly_overview(spark.newSession(), namespace)
+
+
 # -- features and model -------------------------------------------------------------
 
 def refresh_features(spark: SparkSession, tables: RawTables, path: str) -> DataFrame:
@@ -265,6 +312,21 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, ids=None, out_dir: str
     return spark.read.parquet(f"{folder}/cards")
 
 
+def supplier_report_run(spark: SparkSession, data_dir: str, labels=None,
+                        out_dir: str | None = None, n: int = reports.DEFAULT_WINDOW,
+                        clip: bool = True, on_time_target: float = reports.DEFAULT_TARGET,
+                        fill_rate_target: float = reports.DEFAULT_TARGET) -> DataFrame:
+    """Write the trend report for the suppliers behind the given picker labels."""
+    t = load_raw(spark, data_dir)
+    report = reports.trend_report(
+        kpis.on_time_rate(t.shipments, t.orders, t.suppliers),
+        kpis.fill_rate(t.orders, t.shipments, t.suppliers), kpis.spend_leakage(t.orders, t.contracts),
+        t.suppliers, labels, n, clip, on_time_target, fill_rate_target)
+    path = f"{_paths(spark, out_dir)['root']}/supplier_report"
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
 EXPORTS = ["on_time", "fill_rate", "leakage"]
 
 
@@ -348,6 +410,15 @@ def end_to_end_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 # Equivalent SQL (DuckDB, over the raw tables) for the stage reports.
+MONTHLY_OVERVIEW_SQL = f"""
+SELECT year_month, on_time_rate, fill_rate, total_spend, leakage_rate
+FROM ({reports.ON_TIME_ROLLUP_SQL})
+FULL JOIN ({reports.FILL_RATE_ROLLUP_SQL}) USING (year_month)
+FULL JOIN (SELECT * FROM ({kpis.MONTHLY_SPEND_LEAKAGE_SQL}) WHERE year_month IS NOT NULL)
+  USING (year_month)
+"""
+
+
 def _count_rows_sql(named: list[tuple[str, str]], label: str) -> str:
     return "\nUNION ALL\n".join(
         f"SELECT '{name}' AS {label}, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"

@@ -8,7 +8,8 @@ computes; money is summed in exact decimals as there.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _AMOUNT = "CAST(qty_ordered AS DECIMAL(14,0)) * CAST(unit_price AS DECIMAL(20,8))"
 
@@ -87,7 +88,26 @@ KPI_VIEWS = {
 
 
 def register_kpi_views(spark: SparkSession, namespace: str) -> list[str]:
-    """Create or replace the four KPI views over ``namespace``'s star tables."""
+    """Store the four KPI views in ``namespace``, beside the star tables they read.
+
+    Other sessions over the same catalog query them by qualified name; this one
+    also by their plain names.
+    """
     for name, sql in KPI_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql.format(ns=namespace)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {sql.format(ns=namespace)}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {namespace}.{name}")
     return list(KPI_VIEWS)
+
+
+def monthly_overview(spark: SparkSession, namespace: str) -> DataFrame:
+    """Delivery and spend of every month, from the views stored in ``namespace``."""
+    on_time = spark.table(f"{namespace}.v_kpi_supplier_ontime").select("year_month", "on_time_rate")
+    fill = spark.table(f"{namespace}.v_kpi_supplier_fillrate").select("year_month", "fill_rate")
+    spend = (spark.table(f"{namespace}.v_kpi_spend_leakage")
+             .select("year_month", "total_spend", "leakage_rate"))
+    return (on_time.unionByName(fill, allowMissingColumns=True)
+            .unionByName(spend, allowMissingColumns=True)
+            .where("year_month is not null").groupBy("year_month")
+            .agg(F.avg("on_time_rate").alias("on_time_rate"), F.avg("fill_rate").alias("fill_rate"),
+                 F.max("total_spend").alias("total_spend"),
+                 F.max("leakage_rate").alias("leakage_rate")))

@@ -2,8 +2,9 @@
 
 Parquet files are read with their declared schema, so a file whose column
 types disagree fails the read instead of silently converting.  CSV files
-are parsed in FAILFAST mode: a malformed value or a header that names other
-columns, or the same ones in another order, fails; only an empty field becomes NULL.  The float-stored ``contract_id`` of purchase orders becomes a
+are matched by header name, in any order, and parsed in FAILFAST mode: a
+malformed value, a missing or an unknown column fails; an empty field becomes
+NULL.  The float-stored ``contract_id`` of purchase orders becomes a
 whole-number ``bigint``; a value that is not a whole number fails the job.
 """
 
@@ -13,11 +14,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from procurelens.session import path_exists
 from procurelens.sources import schemas
 
 
+# Tables whose texts may hold line breaks.  Such a CSV file is read by one task;
+# in the other, larger tables a line break fails the read and files are split.
+FREE_TEXT_TABLES = {"suppliers", "contracts"}
+
+
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
@@ -30,15 +37,23 @@ def read_raw(spark: SparkSession, data_dir: str, name: str,
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return (spark.read.schema(schema)
-                .option("header", True).option("mode", "FAILFAST")
-                .option("enforceSchema", False)
-                .option("dateFormat", "yyyy-MM-dd")
-                .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-                .csv(path))
+        return _read_csv(spark, path, schema, name in FREE_TEXT_TABLES)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def _read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool) -> DataFrame:
+    options = {"header": True, "mode": "FAILFAST", "enforceSchema": False, "escape": '"',
+               "multiLine": line_breaks, "dateFormat": "yyyy-MM-dd",
+               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+    header = spark.read.options(**options).csv(path).columns
+    if sorted(header) != sorted(schema.names):
+        raise ValueError(f"{path} has the columns {header} instead of {schema.names}")
+    found = spark.read.options(**options).schema(StructType([schema[c] for c in header])).csv(path)
+    return found.select(*[
+        F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else f.name for f in schema])
+
+
 def whole_number_id(col: Column, what: str) -> Column:
     """Cast a float-stored id to bigint, failing on a fractional value."""
     bad = F.isnan(col) | (col != F.floor(col))

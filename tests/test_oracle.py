@@ -87,6 +87,8 @@ def test_matches_equivalent_sql(spark, data_root, scale, name):
 PIPELINE_CASES = {
     "curation_report": (stages.curate_raw_tables, stages.CURATION_REPORT_SQL),
     "staging_roundtrip": (stages.curated_roundtrip, stages.STAGING_ROUNDTRIP_SQL),
+    "quarantine": (stages.quarantine_raw_tables, quality.QUARANTINED_ROWS_SQL),
+    "monthly_overview": (stages.monthly_kpi_overview, stages.MONTHLY_OVERVIEW_SQL),
     "star_counts": (stages.build_star_schema, stages.STAR_TABLE_COUNTS_SQL),
     "view_counts": (stages.register_kpi_views, stages.KPI_VIEW_COUNTS_SQL),
     "export_counts": (stages.kpi_csv_export, stages.CSV_EXPORT_COUNTS_SQL),
