@@ -6,7 +6,9 @@ run in update mode without a watermark, so no row is dropped for lateness:
 a row arriving months late still updates its own month.  Each micro-batch's updated
 groups are written to ``changelog/batch=<id>``; a replayed batch (after a
 failure) overwrites its own folder, which makes the sink exactly-once.
-Readers take, per key, the row of the newest batch.
+Readers take, per key, the row of the newest batch.  Every sixteenth batch also
+stores that state as a snapshot, so later reads start there and their cost does
+not grow with the stream's age.
 """
 
 from __future__ import annotations
@@ -15,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from procurelens.operators.upsert import VersionedTable
 from procurelens.session import path_exists
 
 BATCH_COLUMN = "batch"
+SNAPSHOT_EVERY = 16
 
 
 def read_stream(spark: SparkSession, landing_dir: str, schema: StructType,
@@ -33,46 +37,64 @@ def read_stream(spark: SparkSession, landing_dir: str, schema: StructType,
 
 
 class ChangelogWriter:
-    """``foreachBatch`` sink writing each micro-batch's rows under its batch id."""
+    """``foreachBatch`` sink writing each micro-batch's rows under its batch id.
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+    With ``keys``, rows replace earlier ones of the same key and snapshots are kept.
+    """
+
+    def __init__(self, state_dir: str, keys: list[str] | None = None):
+        self.state_dir, self.keys = state_dir.rstrip("/"), keys
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id:012d}")
+        batch.write.mode("overwrite").parquet(
+            f"{self.state_dir}/changelog/{BATCH_COLUMN}={batch_id:012d}")
+        if self.keys and (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            spark = batch.sparkSession
+            snapshot = _snapshot(spark, self.state_dir)
+            if snapshot.current_version() <= batch_id:
+                snapshot.commit(read_latest(spark, self.state_dir, self.keys, batch.schema),
+                                batch_id + 1)
+
+
+def _snapshot(spark: SparkSession, state_dir: str) -> VersionedTable:
+    """State after as many batches as its version says."""
+    return VersionedTable(spark, f"{state_dir}/snapshot")
 
 
-def run_until_caught_up(df: DataFrame, state_dir: str, output_mode: str = "update",
-                        on_batch=None) -> None:
+def run_until_caught_up(df: DataFrame, state_dir: str, on_batch,
+                        output_mode: str = "update") -> None:
     """Process everything available now, keeping progress and state in ``state_dir``.
 
     Offsets, aggregation state and commits live in ``state_dir/checkpoint``;
     a later call (or a restart after a failure) resumes from there.  Each
-    micro-batch goes to ``on_batch(batch, batch_id)``, by default a
-    :class:`ChangelogWriter` on ``state_dir/changelog``.
+    micro-batch goes to ``on_batch(batch, batch_id)``, such as a :class:`ChangelogWriter`.
     """
     query = (df.writeStream.outputMode(output_mode)
-             .foreachBatch(on_batch or ChangelogWriter(f"{state_dir}/changelog"))
+             .foreachBatch(on_batch)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
-def read_log(spark: SparkSession, state_dir: str, schema: StructType,
-             log: str = "changelog") -> DataFrame:
+def read_log(spark: SparkSession, state_dir: str, schema: StructType) -> DataFrame:
     """All rows logged so far."""
-    path = f"{state_dir}/{log}"
+    path = f"{state_dir}/changelog"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
 def read_latest(spark: SparkSession, state_dir: str, keys: list[str],
-                schema: StructType, log: str = "changelog") -> DataFrame:
+                schema: StructType) -> DataFrame:
     """Current value of every key: its row from the newest batch that updated it."""
     logged = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
-    log = read_log(spark, state_dir, logged, log)
+    log = read_log(spark, state_dir, logged)
+    snapshot = _snapshot(spark, state_dir)
+    stored = snapshot.read()
+    if stored is not None:
+        log = (log.where(F.col(BATCH_COLUMN) >= snapshot.current_version())
+               .unionByName(stored.withColumn(BATCH_COLUMN, F.lit(-1).cast("bigint"))))
     values = [f.name for f in schema.fields if f.name not in keys and f.name != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("r"))

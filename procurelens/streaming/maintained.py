@@ -26,7 +26,7 @@ from procurelens.streaming.changelog import (ChangelogWriter, append_stream, rea
 
 def _maintain(spark: SparkSession, aggregated: DataFrame, keys: list[str],
               state_dir: str) -> DataFrame:
-    run_until_caught_up(aggregated, state_dir)
+    run_until_caught_up(aggregated, state_dir, ChangelogWriter(state_dir, keys))
     return read_latest(spark, state_dir, keys, aggregated.schema)
 
 
@@ -62,7 +62,7 @@ def maintain_on_time_rate(spark: SparkSession, shipments_landing: str, orders: D
     """
     lots = shipment_stream(spark, shipments_landing).select(
         "order_id", "supplier_id", "shipped_date", "delivered_date")
-    run_until_caught_up(lots, state_dir, output_mode="append")
+    run_until_caught_up(lots, state_dir, ChangelogWriter(state_dir), output_mode="append")
     return kpis.on_time_rate(read_log(spark, state_dir, lots.schema), orders, suppliers)
 
 
@@ -179,7 +179,7 @@ class _FeatureRefresh:
     def __init__(self, spark: SparkSession, state_dir: str, schema, suppliers: DataFrame):
         self.spark, self.state_dir, self.schema = spark, state_dir, schema
         self.suppliers = suppliers
-        self.state_log = ChangelogWriter(f"{state_dir}/changelog")
+        self.state_log = ChangelogWriter(state_dir, self.STATE_KEYS)
         self.table = VersionedTable(spark, f"{state_dir}/features")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -204,7 +204,7 @@ def maintain_supplier_features(spark: SparkSession, orders_landing: str,
     sides = _daily_sides(order_stream(spark, orders_landing),
                          shipment_stream(spark, shipments_landing))
     refresh = _FeatureRefresh(spark, state_dir, sides.schema, suppliers)
-    run_until_caught_up(sides, state_dir, on_batch=refresh)
+    run_until_caught_up(sides, state_dir, refresh)
     current = refresh.table.read()
     if current is None:
         return _features_from_state(spark.createDataFrame([], sides.schema), suppliers)
