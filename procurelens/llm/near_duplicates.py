@@ -10,6 +10,11 @@ Within a group of equal sketches, texts are compared with four drawn texts of th
 group instead of with each other, so the number of comparisons grows with the
 number of texts; every sketch draws anew.  A comparison aligns two shingle sequences inside a band.
 Links join into classes.
+
+Sketches and draws can miss a pair, above all among texts that share a long
+passage.  A second search therefore finds every remaining near pair whose texts
+are not in one class yet: two such texts must share one of the rarest fifth of
+their shingles, so all texts that do are compared.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procurelens.llm.components import connected_components
@@ -29,17 +34,26 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 SAMPLED = 3
+# Shingles are counted in so many buckets to tell rare from common ones.
+BUCKET_BITS = 22
+_PART_BITS = 16
 _SEEDS = mix(np.arange(1, SKETCHES + 1).astype(np.uint64)) | np.uint64(1)
 
 
-def order_sketches(shingles: np.ndarray) -> np.ndarray:
-    """SKETCHES hashes of one document, each of SAMPLED shingles in text order."""
+def label_occurrences(shingles: np.ndarray) -> np.ndarray:
+    """Shingles plus their occurrence number, so that repeated ones differ."""
     order = np.argsort(shingles, kind="stable")
     ranked = shingles[order]
     fresh = np.concatenate([[True], ranked[1:] != ranked[:-1]])
     place = np.arange(len(ranked))
     labelled = shingles.copy()
     labelled[order] += (place - np.maximum.accumulate(np.where(fresh, place, 0))).astype(np.uint64)
+    return labelled
+
+
+def order_sketches(shingles: np.ndarray) -> np.ndarray:
+    """SKETCHES hashes of one document, each of SAMPLED shingles in text order."""
+    labelled = label_occurrences(shingles)
     sampled = min(SAMPLED, len(shingles))
     least = np.empty((SKETCHES, sampled), np.int64)
     for number, seed in enumerate(_SEEDS):
@@ -105,7 +119,7 @@ def aligned_similarity(left: np.ndarray, right: np.ndarray, least: float = SIMIL
     band that ``least`` allows; a row is one big integer with a bit per column.
     """
     total = len(left) + len(right)
-    needed = least / (1 + least) * total
+    needed = least / (1 + least) * total - 1e-6
     if min(len(left), len(right)) < needed or np.isin(left, right).sum() < needed:
         return 0.0
     size = min(len(left), len(right))
@@ -145,6 +159,123 @@ def _verified(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "a_words", "b_words").mapInArrow(align, "a binary, b binary")
 
 
+def _links(pairs: DataFrame, sketched: DataFrame, texts: DataFrame) -> DataFrame:
+    """The near pairs among ``pairs``, whose words are looked up."""
+    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("print")).distinct()
+              .join(texts.select("print", "least_id"), "print"))
+    sequences = stored(
+        sketched.select("print", "doc_id", "words").join(wanted, "print")
+        .where(F.col("doc_id").eqNullSafe(F.col("least_id")))
+        .select("print", "words").dropDuplicates(["print"]), "sequences")
+    return stored(_verified(
+        pairs.join(sequences.select(F.col("print").alias("a"), F.col("words").alias("a_words")), "a")
+        .join(sequences.select(F.col("print").alias("b"), F.col("words").alias("b_words")), "b")),
+        "verified")
+
+
+def _shingle_levels(sketched: DataFrame) -> np.ndarray:
+    """Per bucket of shingles, how common they are; 0 if the bucket holds one occurrence at most."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, size = np.zeros(1 << BUCKET_BITS, np.uint32), 1 << _PART_BITS
+        for batch in batches:
+            for words in batch.column("words"):
+                buckets = _tokens(words.as_py()) >> np.uint64(64 - BUCKET_BITS)
+                np.add.at(counts, buckets.astype(np.int64), np.uint32(1))
+        for part in range(len(counts) // size):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part]), pa.array([counts[part * size:(part + 1) * size].tobytes()])],
+                names=["part", "counts"])
+
+    def level(table: pa.Table) -> pa.Table:
+        counts = sum(np.frombuffer(part.as_py(), np.uint32).astype(np.int64)
+                     for part in table.column("counts"))
+        levels = (4 * np.log2(np.maximum(counts, 1))).astype(np.uint8)
+        return pa.table({"part": table.column("part")[:1], "levels": pa.array([levels.tobytes()])})
+
+    # A task's counts have a fixed size, so there are no more tasks than can run at once.
+    tasks = sketched.sparkSession.sparkContext.defaultParallelism
+    parts = (sketched.select("words").coalesce(tasks).mapInArrow(count, "part bigint, counts binary")
+             .groupBy("part").applyInArrow(level, "part bigint, levels binary").collect())
+    levels = np.zeros((1 << BUCKET_BITS - _PART_BITS, 1 << _PART_BITS), np.uint8)
+    for part, found in parts:
+        levels[part] = np.frombuffer(found, np.uint8)
+    return levels.ravel()
+
+
+def _tokens(words: bytes) -> np.ndarray:
+    """Evenly spread hashes of a stored document's shingles, all different."""
+    return mix(label_occurrences(shingle_sequence(words)))
+
+
+def rarest_shingles(tokens: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a text, rarest first, of which every near copy shares one.
+
+    A near copy has at least SIMILARITY of the text's shingles, so it can lack all
+    but one of those returned.  The order is the same for all texts.
+    """
+    level = levels[(tokens >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)].astype(np.uint64)
+    ranked = level << np.uint64(56) | tokens >> np.uint64(8)
+    size = len(ranked) - int(np.ceil(SIMILARITY * len(ranked) - 1e-6)) + 1
+    return np.sort(np.partition(ranked, size - 1)[:size])
+
+
+def _rare_entries(sketched: DataFrame) -> DataFrame:
+    """A row per document and rare shingle that may occur elsewhere.
+
+    ``size`` counts the document's shingles, ``rest`` those not rarer than this one.
+    """
+    shared = sketched.sparkSession.sparkContext.broadcast(_shingle_levels(sketched))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = shared.value
+        for batch in batches:
+            for part in slices(iter([batch]), "words"):
+                shingles, rests, sizes, counts = [], [], [], []
+                for words in part.column("words"):
+                    tokens = _tokens(words.as_py())
+                    rarest = rarest_shingles(tokens, levels)
+                    alone = int(np.searchsorted(rarest, np.uint64(1 << 56)))
+                    shingles.append(rarest[alone:])
+                    rests.append(len(tokens) - np.arange(alone, len(rarest)))
+                    sizes.append(len(tokens))
+                    counts.append(len(rarest) - alone)
+                prints = np.frombuffer(b"".join(part.column("print").to_pylist()), ">i8")[::2]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(shingles).view(np.int64)),
+                     pa.array(np.repeat(prints.astype(np.int64), counts)),
+                     pa.array(np.repeat(sizes, counts), pa.int32()),
+                     pa.array(np.concatenate(rests), pa.int32())],
+                    names=["shingle", "text", "size", "rest"])
+
+    return sketched.select("print", "words").mapInArrow(
+        pick, "shingle bigint, text bigint, size int, rest int")
+
+
+def _unlinked_pairs(sketched: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs of texts that may be near copies and have different roots."""
+    same = Window.partitionBy("shingle")
+    shared = stored(
+        _rare_entries(sketched)
+        .withColumn("others", F.min("text").over(same) != F.max("text").over(same))
+        .where("others").drop("others").dropDuplicates(["shingle", "text"]), "shared")
+    # ``text`` is the first half of a print; should two be equal, both texts are compared.
+    known = texts.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
+        F.conv(F.hex(F.substring("print", 1, 8)), 16, -10).cast("bigint").alias("text"),
+        "print", F.coalesce("root", "print").alias("root"))
+    members = stored(
+        shared.join(known, "text")
+        .withColumn("others", F.min("root").over(same) != F.max("root").over(same))
+        .where("others").select("shingle", "print", "root", "size", "rest"), "members")
+    left, right = members.alias("l"), members.alias("r")
+    # From their first common shingle on, both must hold enough others to align.
+    enough = (F.least("l.rest", "r.rest") + 1e-6
+              >= SIMILARITY / (1 + SIMILARITY) * (F.col("l.size") + F.col("r.size")))
+    return stored(
+        left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & enough
+                  & (F.col("l.print") < F.col("r.print")) & (F.col("l.root") != F.col("r.root")))
+        .select(F.col("l.print").alias("a"), F.col("r.print").alias("b")).distinct(), "pairs")
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``class_id`` and ``n_links`` of every document.
 
@@ -172,17 +303,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         .select(F.least("drawn", "print").alias("a"), F.greatest("drawn", "print").alias("b"))
         .distinct(), "pairs")
 
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("print")).distinct()
-              .join(texts.select("print", F.col("least_id").alias("doc_id")), "print"))
-    sequences = stored(
-        sketched.select("print", "doc_id", "words")
-        .join(wanted.withColumnRenamed("doc_id", "least_id"), "print")
-        .where(F.col("doc_id").eqNullSafe(F.col("least_id")))
-        .select("print", "words").dropDuplicates(["print"]), "sequences")
-    links = stored(_verified(
-        pairs.join(sequences.select(F.col("print").alias("a"), F.col("words").alias("a_words")), "a")
-        .join(sequences.select(F.col("print").alias("b"), F.col("words").alias("b_words")), "b")),
-        "verified")
+    links = _links(pairs, sketched, texts)
+    missed = _links(_unlinked_pairs(sketched, texts, connected_components(links)), sketched, texts)
+    links = links.unionByName(missed)
 
     roots = connected_components(links)
     degrees = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")

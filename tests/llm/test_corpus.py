@@ -111,6 +111,24 @@ def test_near_duplicate_classes_equal_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(root.values())
 
 
+def test_near_copies_are_found_among_texts_that_share_a_long_passage(spark):
+    rng = random.Random(8)
+    passage, rows = sentence(rng, 84), []
+    for number in range(0, 800, 2):
+        own = sentence(rng, 36).split()
+        changed = list(own)
+        changed[8], changed[20] = sentence(rng, 2).split()
+        rows += [(number, f"{passage} {' '.join(own)}", "en"),
+                 (number + 1, f"{passage} {' '.join(changed)}", "en")]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, DOCUMENT)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _, _ in rows}
+
+
+def test_texts_at_the_least_similarity_are_near():
+    left = np.arange(35)
+    assert near_duplicates.aligned_similarity(left, left[:28]) == 0.8
+
+
 def test_alignment_equals_a_longest_common_subsequence():
     rng = random.Random(4)
     for _ in range(60):
