@@ -325,14 +325,17 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_class(documents: DataFrame) -> DataFrame:
-    """The documents whose id is their class, with all columns.
+    """One row of every class of near copies, that of the least id, with all columns.
 
-    Rows that share an id stay or go together.  Documents without words and
-    those without an id stay.
+    Rows that share an id but not their text are judged one by one; of rows with
+    equal id and text one stays.  Documents without an id all stay.
     """
-    copies = (near_duplicate_classes(documents.where("doc_id is not null"))
-              .where("doc_id <> class_id").select("doc_id").distinct())
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    named = documents.where("doc_id is not null").withColumn("_version", F.xxhash64("text"))
+    key = F.struct("doc_id", "_version")
+    copies = (near_duplicate_classes(named.select(key.alias("doc_id"), "text"))
+              .where("doc_id <> class_id").select("doc_id.*").distinct())
+    kept = named.join(copies, ["doc_id", "_version"], "left_anti").dropDuplicates(["doc_id", "_version"])
+    return kept.select(documents.columns).unionByName(documents.where("doc_id is null"))
 
 
 def _has_words(text):

@@ -124,6 +124,14 @@ def test_near_copies_are_found_among_texts_that_share_a_long_passage(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _, _ in rows}
 
 
+def test_rows_that_share_an_id_are_judged_by_their_text(spark):
+    rng = random.Random(9)
+    copied, other = sentence(rng, 40), sentence(rng, 40)
+    rows = [(1, copied, "en"), (2, copied, "en"), (2, other, "en"), (2, other, "en"), (None, other, "en")]
+    kept = near_duplicates.keep_one_of_each_class(spark.createDataFrame(rows, DOCUMENT)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, other), (1, copied), (2, other)]
+
+
 def test_texts_at_the_least_similarity_are_near():
     left = np.arange(35)
     assert near_duplicates.aligned_similarity(left, left[:28]) == 0.8
@@ -219,5 +227,7 @@ def test_pipeline_on_odd_documents(spark, data_root):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         documents = stage(spark, documents, f"{data_root}/sf0.001")
         assert documents.columns == ["doc_id", "text", "lang"], name
-        assert documents.count() == len(ODD), name
-    assert corpus_pipeline.encode_pieces(spark, documents, "").where("exact").count() == len(ODD)
+        # One of the two equal rows goes with the near copies.
+        left = len(ODD) - (name in ("near_dedup", "decontamination"))
+        assert documents.count() == left, name
+    assert corpus_pipeline.encode_pieces(spark, documents, "").where("exact").count() == left
