@@ -16,9 +16,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
     """``key``, ``text`` and ``label`` of at most ``limit`` labelled documents.
 
     Rows are chosen by the hash of their key, so a rerun takes the same ones.
-    The chosen keys are broadcast: there are never more than ``limit``.
+    The chosen keys are broadcast: there are never more than ``limit``.  Of documents
+    that share a key, the one with the least text stands for all.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
               .select(key, F.col(label).alias("label"))
               .orderBy(F.xxhash64(key), key, "label").limit(limit))
-    return documents.select(key, "text").join(F.broadcast(chosen), key)
+    return (documents.select(key, "text").join(F.broadcast(chosen), key)
+            .groupBy(key, "label").agg(F.min("text").alias("text")).select(key, "text", "label"))

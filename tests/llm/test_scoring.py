@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from procurelens.llm import language, quality_rules, rule_ensemble, toxic_spans
+from procurelens.llm.samples import labelled_sample
 from procurelens.llm.text_stats import text_stats, with_text_stats
 from procurelens.llm.tokens import BLANK_SEPARATED, LOWER_ALPHANUMERIC, Texts, Tokens, slices
 
@@ -24,6 +25,13 @@ def odd_rows(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def test_a_sample_holds_one_document_per_key(spark):
+    documents = spark.createDataFrame([(1, f"text {i}") for i in range(50)] + [(2, "other")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    found = labelled_sample(documents, labels, "toxic", 2).collect()
+    assert sorted(map(tuple, found)) == [(1, "text 0", 1), (2, "other", 0)]
+
+
 def slow_stats(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
