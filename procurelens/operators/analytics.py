@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from procurelens.functions import exprs
 from procurelens.operators import kpis, star
+from procurelens.operators.cover import covered_runs, latest_run
 from procurelens.operators.joins import left_join_nullable_key
 
 
@@ -123,8 +124,8 @@ def supplier_lead_time_drift(shipments: DataFrame, suppliers: DataFrame) -> Data
 def avoidable_leakage(orders: DataFrame, contracts: DataFrame) -> DataFrame:
     """Spend outside contracts that a contract of the same supplier could have covered.
 
-    Orders are summed per supplier and day before they meet the supplier's
-    contract terms, so a busy supplier adds one row a day to that join.
+    Orders are summed per supplier and day, and the supplier's terms merged into
+    disjoint runs, before both are walked in date order.
     """
     matched = left_join_nullable_key(
         orders.select("supplier_id", "contract_id", "order_date",
@@ -133,12 +134,9 @@ def avoidable_leakage(orders: DataFrame, contracts: DataFrame) -> DataFrame:
     active = exprs.in_active_contract("contract_id", "order_date", "start_date", "end_date")
     days = (matched.where(active == 0).groupBy("supplier_id", "order_date")
             .agg(F.count("*").alias("orders"), F.sum("amount").alias("amount")))
-    terms = contracts.select(F.col("supplier_id").alias("owner"), "start_date", "end_date").distinct()
-    covered = (days.join(terms, (F.col("supplier_id") == F.col("owner"))
-                         & F.col("order_date").between(F.col("start_date"), F.col("end_date")))
-               .select("supplier_id", "order_date", F.lit(True).alias("covered")).distinct())
-    sums = (days.join(covered, ["supplier_id", "order_date"], "left")
-            .groupBy("supplier_id", exprs.month_key("order_date").alias("year_month"))
+    tested = (latest_run(days, covered_runs(contracts), "order_date")
+              .withColumn("covered", F.coalesce(F.col("order_date") <= F.col("run.to_date"), F.lit(False))))
+    sums = (tested.groupBy("supplier_id", exprs.month_key("order_date").alias("year_month"))
             .agg(F.sum("orders").alias("outside_orders"),
                  F.coalesce(F.sum(F.when(F.col("covered"), F.col("orders"))), F.lit(0))
                  .alias("avoidable_orders"),

@@ -40,12 +40,13 @@ SAMPLE_SIZE = 5
 
 
 class QualityGateError(ValueError):
-    """Raised when a quality rule fails; carries the failing rule's counts."""
+    """Raised when a quality rule fails; carries its counts and the first rows at fault."""
 
-    def __init__(self, rule: str, table: str, column: str, bad_count: int):
+    def __init__(self, rule: str, table: str, column: str, bad_count: int, sample: list[dict]):
         super().__init__(f"quality gate failed: {rule} on {table}.{column}: "
-                         f"{bad_count} bad value(s)")
+                         f"{bad_count} bad value(s), first rows: {sample}")
         self.rule, self.table, self.column, self.bad_count = rule, table, column, bad_count
+        self.sample = sample
 
 
 def _count_if(cond) -> F.Column:
@@ -167,7 +168,19 @@ def enforce_quality_gate(tables: dict[str, DataFrame]) -> None:
     report = dq_report(tables).where(~F.col("passed")).orderBy("rank").limit(1).collect()
     if report:
         r = report[0]
-        raise QualityGateError(r["rule"], r["table_name"], r["column_name"], r["bad_count"])
+        raise QualityGateError(r["rule"], r["table_name"], r["column_name"], r["bad_count"],
+                               _first_faults(tables, r["rule"], r["table_name"], r["column_name"]))
+
+
+def _first_faults(tables: dict[str, DataFrame], rule: str, table: str, column: str) -> list[dict]:
+    """Keys and value of the first few rows that break a rule, in key order."""
+    rows, keys = tables[table], SAMPLE_KEYS[table]
+    if rule == "orphan_check":
+        bad = rows.join(tables["suppliers"].select("supplier_id").distinct(), "supplier_id", "left_anti")
+    else:
+        bad = rows.where(F.col(column).isNull() if rule == "null_check" else F.col(column) < 0)
+    shown = list(dict.fromkeys([*keys, column]))
+    return [row.asDict() for row in bad.select(*shown).orderBy(*shown).limit(SAMPLE_SIZE).collect()]
 
 
 def violation_sample(tables: dict[str, DataFrame], n: int = SAMPLE_SIZE) -> DataFrame:

@@ -8,9 +8,10 @@ selected supplier), so their size is set by the calendar, not the facts.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions import exprs
@@ -24,14 +25,20 @@ TARGET_RANGE = (0.5, 1.0)
 CARDS = ["on_time_latest", "fill_rate_latest", "utilization_mean", "leakage_latest"]
 
 
-def parse_selection(ids: Iterable[object] | str | None) -> list[int] | None:
-    """Supplier ids of a selection, or None when it means "all suppliers"."""
-    if ids is None or isinstance(ids, str):
-        ids = [] if ids is None else [ids]
-    ids = list(ids)
-    if not ids or any(str(i).strip() == ALL for i in ids):
+def parse_selection(picked: Iterable[object] | object | None) -> list[int | str] | None:
+    """Supplier ids and picker labels of a selection, or None when it means "all suppliers"."""
+    if picked is None or isinstance(picked, (str, int)):
+        picked = [] if picked is None else [picked]
+    texts = {str(entry) for entry in picked}
+    if not texts or any(text.strip() == ALL for text in texts):
         return None
-    return sorted({int(i) for i in ids})
+    return sorted((int(text) if re.fullmatch(r"\s*-?\d+\s*", text) else text for text in texts), key=str)
+
+
+def is_picked(chosen: list[int | str]) -> Column:
+    """Whether a row's supplier is among the ids or, by id and name, among the labels."""
+    return (F.col("supplier_id").isin([c for c in chosen if isinstance(c, int)])
+            | exprs.supplier_label("supplier_id", "supplier_name").isin([c for c in chosen if isinstance(c, str)]))
 
 
 def _check_params(n: int, target: float | None) -> None:
@@ -49,13 +56,13 @@ def rollup_suppliers(kpi: DataFrame, rate: str) -> DataFrame:
             .select(F.lit(ALL).alias("supplier_id"), "year_month", rate))
 
 
-def resolve_selection(ids, suppliers: DataFrame) -> list[int] | None:
-    """Selected ids that name a known supplier's selection, else None (roll up)."""
-    chosen = parse_selection(ids)
+def resolve_selection(picked, suppliers: DataFrame) -> list[int] | None:
+    """Ids of the known suppliers among the picked ids and labels, else None (roll up)."""
+    chosen = parse_selection(picked)
     if chosen is None:
         return None
-    known = suppliers.where(F.col("supplier_id").isin(chosen)).limit(1).count()
-    return chosen if known else None
+    ids = suppliers.where(is_picked(chosen)).select("supplier_id").distinct().collect()
+    return sorted(row["supplier_id"] for row in ids) or None
 
 
 def select_suppliers(kpi: DataFrame, rate: str, ids, suppliers: DataFrame) -> DataFrame:
@@ -88,10 +95,10 @@ def rollup_trend(kpi: DataFrame, rate: str, n: int = DEFAULT_WINDOW, clip: bool
 
 def supplier_trend(kpi: DataFrame, rate: str, ids, n: int = DEFAULT_WINDOW,
                    clip: bool = True, target: float = DEFAULT_TARGET) -> DataFrame:
-    """Per-supplier trend for the chosen ids (month order, then name, NULL last)."""
+    """Per-supplier trend for the chosen ids or labels (month order, then name, NULL last)."""
     _check_params(n, target)
     chosen = parse_selection(ids) or []
-    rows = kpi.where(F.col("supplier_id").isin(chosen)) if chosen else kpi.where(F.lit(False))
+    rows = kpi.where(is_picked(chosen)) if chosen else kpi.where(F.lit(False))
     series = _trend(rows, rate, n, clip,
                     [F.col("year_month"), F.col("supplier_name").asc_nulls_last()])
     return series.select(F.col("supplier_id").cast("string").alias("supplier_id"),
@@ -120,22 +127,12 @@ def leakage_trend(leakage: DataFrame, n: int = DEFAULT_WINDOW, clip: bool = True
     return series.select("month_start", "rate", F.avg("rate").over(w).alias("smooth"))
 
 
-def labelled_suppliers(labels: Iterable[str] | str | None,
-                       suppliers: DataFrame) -> list[int] | None:
-    """Ids behind picker labels, or None when they select all suppliers or nobody."""
-    labels = [labels] if isinstance(labels, str) else list(labels or [])
-    if not labels or ALL in labels:
-        return None
-    named = suppliers.where(exprs.supplier_label("supplier_id", "supplier_name").isin(labels))
-    return [r["supplier_id"] for r in named.select("supplier_id").distinct().collect()] or None
-
-
 def trend_report(on_time: DataFrame, fill_rate: DataFrame, leakage: DataFrame,
                  suppliers: DataFrame, labels=None, n: int = DEFAULT_WINDOW, clip: bool = True,
                  on_time_target: float = DEFAULT_TARGET,
                  fill_rate_target: float = DEFAULT_TARGET) -> DataFrame:
     """On-time, fill-rate and leakage trends in one table, told apart by ``metric``."""
-    ids = labelled_suppliers(labels, suppliers)
+    ids = resolve_selection(labels, suppliers)
     parts = {
         "on_time": trend_for_selection(on_time, "on_time_rate", ids, suppliers, n, clip,
                                        on_time_target),

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.operators import (analytics, features, fulfilment, inventory, kpis, model, quality,
-                                  reports, star, upsert)
+from procurelens.operators import (allocation, analytics, cover, cube, duplicates, features, fulfilment,
+                                  inventory, kpis, model, prices, quality, reports, shifts, star, transit,
+                                  upsert)
 from procurelens.session import fresh_work_path, materialize, work_path
 from procurelens.sources.raw import load_raw
 
@@ -387,3 +388,51 @@ def avoidable_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly spend outside contracts that a contract could have covered, per supplier."""
     t = load_raw(spark, data_dir)
     return analytics.avoidable_leakage(t.orders, t.contracts)
+
+
+# -- deliveries, contracts and prices over time -----------------------------------
+
+def order_delivery_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which delivered units filled which order, first in, first out."""
+    t = load_raw(spark, data_dir)
+    return allocation.allocate_deliveries(t.orders, t.shipments)
+
+
+def contract_cover_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each supplier was and was not under contract, and what was spent then."""
+    t = load_raw(spark, data_dir)
+    return cover.contract_cover(t.suppliers, t.contracts, t.orders)
+
+
+def price_change_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's price against the last one the supplier charged before."""
+    return prices.price_changes(load_raw(spark, data_dir).orders)
+
+
+def delivery_time_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each supplier's lots still on their way after so many days."""
+    return transit.delivery_time_survival(load_raw(spark, data_dir).shipments)
+
+
+def transit_quantiles(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> DataFrame:
+    """Store monthly transit summaries, then answer every calendar quarter from them."""
+    path = summary_path or fresh_work_path(spark, "transit-summaries")
+    transit.write_transit_summaries(load_raw(spark, data_dir).shipments, path)
+    return transit.quarterly_transit(spark, path)
+
+
+def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All KPIs with all subtotals by country, supplier and month."""
+    t = load_raw(spark, data_dir)
+    return cube.kpi_cube(t.suppliers, t.contracts, t.orders, t.shipments)
+
+
+def on_time_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of months in which a supplier's on-time rate kept one level."""
+    t = load_raw(spark, data_dir)
+    return shifts.on_time_shifts(t.shipments, t.orders, t.suppliers)
+
+
+def supplier_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of suppliers whose names are at most two edits apart."""
+    return duplicates.supplier_duplicates(load_raw(spark, data_dir).suppliers)

@@ -53,29 +53,18 @@ FROM (SELECT c.*, CAST(coalesce((SELECT sum({_AMOUNT}) FROM {{ns}}.fact_order o
 JOIN {{ns}}.dim_supplier USING (supplier_id)
 """
 
+# Spend is summed per contract and day before terms join, so orders without a
+# contract come to one row a day.
 LEAKAGE_VIEW = f"""
-WITH t AS (
-  SELECT date_format(o.order_date, 'yyyy-MM') AS year_month,
-         CASE WHEN o.order_date BETWEEN c.start_date AND c.end_date THEN 1 ELSE 0 END AS active,
-         {_AMOUNT} AS amount
-  FROM {{ns}}.fact_order o LEFT JOIN {{ns}}.dim_contract c ON c.contract_id = o.contract_id
-  WHERE o.contract_id IS NOT NULL
-  UNION ALL
-  SELECT date_format(o.order_date, 'yyyy-MM'), 0, {_AMOUNT}
-  FROM {{ns}}.fact_order o WHERE o.contract_id IS NULL),
-g AS (
-  SELECT year_month,
-         sum(CASE WHEN active = 1 THEN amount ELSE 0 END) AS i,
-         sum(CASE WHEN active = 0 THEN amount ELSE 0 END) AS o,
-         sum(amount) AS t
-  FROM t GROUP BY year_month)
-SELECT year_month,
-       CAST(i AS DOUBLE) AS spend_in_contract,
-       CAST(o AS DOUBLE) AS spend_outside_contract,
-       CAST(t AS DOUBLE) AS total_spend,
-       CASE WHEN CAST(t AS DOUBLE) <> 0
-            THEN (CAST(o AS DOUBLE)) / (CAST(t AS DOUBLE)) END AS leakage_rate
-FROM g
+SELECT year_month, double(sum(kept)) AS spend_in_contract, double(sum(leaked)) AS spend_outside_contract,
+       double(sum(spent)) AS total_spend, double(sum(leaked)) / nullif(double(sum(spent)), 0) AS leakage_rate
+FROM (SELECT date_format(order_date, 'yyyy-MM') AS year_month, spent,
+             if(order_date >= start_date AND order_date <= end_date, spent, 0) AS kept,
+             if(order_date >= start_date AND order_date <= end_date, 0, spent) AS leaked
+      FROM (SELECT contract_id, order_date, sum({_AMOUNT}) AS spent
+            FROM {{ns}}.fact_order GROUP BY contract_id, order_date)
+      LEFT JOIN {{ns}}.dim_contract USING (contract_id))
+GROUP BY year_month
 """
 
 # View name -> SQL text over the star namespace ``{ns}``.

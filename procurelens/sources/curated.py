@@ -1,8 +1,8 @@
 """Curated storage, star-schema publishing and CSV exports.
 
 Curated tables are Parquet folders named like the raw tables, so the same
-declared-schema reader serves both; every write replaces the earlier
-version, which makes each stage safe to rerun after a failure.
+declared-schema reader serves both.  All tables of a write become visible at once
+(see :mod:`procurelens.sources.versions`), which makes each stage safe to rerun.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from procurelens.sources import schemas
 from procurelens.sources.raw import RawTables, table_path
+from procurelens.sources.versions import current_folder, new_version
 
 # Raw table -> staging view name of its curated copy.
 STAGING_VIEWS = {
@@ -25,14 +26,20 @@ CURATED_SCHEMAS = {**schemas.RAW_TABLES, "purchase_orders": schemas.ORDERS}
 
 
 def write_curated(tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Write each table unchanged (repeats kept), replacing any earlier copy."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(table_path(out_dir, name))
+    """Write the tables unchanged (repeats kept) and replace the earlier ones together.
+
+    If any table fails, readers keep the earlier version of all of them.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    with new_version(spark, out_dir) as folder:
+        for name, df in tables.items():
+            df.write.parquet(table_path(folder, name))
 
 
 def read_curated(spark: SparkSession, out_dir: str, register_views: bool = True) -> RawTables:
     """Read the curated copies with their declared schemas; register ``stg_*`` views."""
-    frames = {name: spark.read.schema(CURATED_SCHEMAS[name]).parquet(table_path(out_dir, name))
+    folder = current_folder(spark, out_dir)
+    frames = {name: spark.read.schema(CURATED_SCHEMAS[name]).parquet(table_path(folder, name))
               for name in STAGING_VIEWS}
     if register_views:
         for name, df in frames.items():

@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructType
 
 from procurelens.session import path_exists
 from procurelens.sources import schemas
+from procurelens.sources.versions import current_folder
 
 
 # Tables whose texts may hold line breaks.  Such a CSV file is read by one task;
@@ -92,8 +93,11 @@ def load_raw(spark: SparkSession, data_dir: str, fmt: str | None = None,
     ``prefix`` is put before the tables' file names, for folders with several deliveries.
 
     Without ``fmt``, a table without a Parquet copy is read from its CSV file.
-    Curated orders already hold whole-number contract ids.
+    Curated orders already hold whole-number contract ids.  Of a folder with several
+    versions, the newest complete one is read.
     """
+    data_dir = current_folder(spark, data_dir)
+
     def read(name: str) -> DataFrame:
         kind = fmt or ("parquet" if path_exists(
             spark, table_path(data_dir, prefix + name)) else "csv")

@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from procurelens.plans import jobs, stages
+from procurelens.sources.raw import load_raw
 from tests.oracle import assert_same_rows
 
 # Lots as stored by their last arrival, joined to orders likewise.
@@ -84,7 +85,7 @@ def test_a_refused_delivery_leaves_the_curated_tables(spark, data_root, scratch_
     assert len(report) == 10 and report["clean_suppliers"].gate_passed
     assert not report["suppliers"].gate_passed and report["suppliers"].rows_written == 0
     clean = duckdb.sql(f"SELECT count(*) FROM '{data_dir}/clean_purchase_orders.parquet'").fetchall()[0][0]
-    assert spark.read.parquet(f"{scratch_dir}/curated/purchase_orders.parquet").count() == clean
+    assert load_raw(spark, f"{scratch_dir}/curated").orders.count() == clean
 
 
 def test_whole_run_on_a_clean_delivery(spark, data_root, scratch_dir):

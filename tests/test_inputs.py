@@ -48,7 +48,7 @@ def test_csv_import_profiles_typed_columns(spark, scratch_dir):
     assert {r.column_name: tuple(r)[2:] for r in profile.collect()} == {
         "supplier_id": (2, 2, 2), "supplier_name": (2, 1, 1), "country": (2, 2, 1),
         "lead_time_days": (2, 2, 2), "quality_score": (2, 2, 1)}
-    stored = spark.read.parquet(f"{scratch_dir}/imported/suppliers.parquet")
+    stored = load_raw(spark, f"{scratch_dir}/imported").suppliers
     assert {r.supplier_name for r in stored.collect()} == {' Ac"me, \nLtd ', None}
 
 
