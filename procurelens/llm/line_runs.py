@@ -7,8 +7,11 @@ parts then name any number of lines, so each suffix gets one for the fewest
 lines that hold MIN_WORDS words.  Names are hashes, not ranks, which lets every
 document double on its own; suffixes of one name are those between which the
 suffix array's longest common prefix holds MIN_WORDS words.  They are brought
-together by one shuffle, the first occurrence stays and later copies are
-deleted.  Runs longer than that are covered by their overlapping parts.
+together by one shuffle.  Runs longer than that are covered by their overlapping parts.
+
+The first occurrence of a run stays and later copies are deleted, unless the first
+one itself loses lines to a copy from another document: then the later ones stay
+too, so that no passage disappears from all documents.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,7 +63,7 @@ def run_names(lines: np.ndarray, bounds: np.ndarray, words: np.ndarray,
 
 def _runs(documents: DataFrame, min_words: int) -> DataFrame:
     """One row per shortest run: its name, document, first line and number of lines."""
-    rows = documents.select("doc_id", F.col("text").cast("binary").alias("_text"))
+    rows = documents.select("doc_id", _print().alias("print"), F.col("text").cast("binary").alias("_text"))
 
     def name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
@@ -73,10 +76,9 @@ def _runs(documents: DataFrame, min_words: int) -> DataFrame:
             starts, counts, names = run_names(lines.hashes[filled], bounds, per_line[filled],
                                               min_words)
             row = np.searchsorted(bounds, starts, "right") - 1
-            prints = _text_prints(lines)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names.view(np.int64)), batch.column("doc_id").take(pa.array(row)),
-                 pa.array(prints[row].view(np.int64)), pa.array(starts - bounds[row], pa.int32()),
+                 batch.column("print").take(pa.array(row)), pa.array(starts - bounds[row], pa.int32()),
                  pa.array(counts, pa.int32())], names=["name", "doc_id", "print", "line", "n_lines"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -84,55 +86,73 @@ def _runs(documents: DataFrame, min_words: int) -> DataFrame:
         name_runs, f"name bigint, doc_id {kind}, print bigint, line int, n_lines int")
 
 
-def _text_prints(lines: Tokens) -> np.ndarray:
-    """A hash of each text's lines, to tell apart documents that share an id."""
-    place = (np.arange(len(lines)) - np.repeat(lines.bounds[:-1], lines.counts)).astype(np.uint64)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(lines.hashes ^ mix(place)))])
-    return total[lines.bounds[1:]] - total[lines.bounds[:-1]]
+def _print() -> Column:
+    """Tells apart documents that share an id, or have none."""
+    return F.xxhash64("text")
+
+
+def _intact(firsts: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Names of the runs in ``firsts`` that no cut made for another document's sake touches.
+
+    Both are walked in line order within their document: a run is touched if a cut
+    reaches into it from before, or begins inside it.
+    """
+    marks = (firsts.select("name", "kept.*", "n_lines").unionByName(
+        cuts.where(~F.col("kept.doc_id").eqNullSafe(F.col("doc_id")) | (F.col("kept.print") != F.col("print")))
+        .select("doc_id", "print", "line", "n_lines").distinct(), allowMissingColumns=True))
+    by_line = Window.partitionBy("doc_id", "print").orderBy("line")
+    is_cut, end = F.col("name").isNull(), F.col("line") + F.col("n_lines")
+    reach = F.max(F.when(is_cut, end)).over(by_line.rangeBetween(Window.unboundedPreceding, 0))
+    following = F.min(F.when(is_cut, F.col("line"))).over(by_line.rangeBetween(1, Window.unboundedFollowing))
+    return (marks.withColumn("reach", reach).withColumn("following", following).where(
+        ~is_cut & (F.coalesce("reach", F.lit(0)) <= F.col("line"))
+        & (F.col("following").isNull() | (F.col("following") >= end))).select("name"))
 
 
 def remove_repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All documents, without later copies of runs of lines that hold ``min_words`` words.
 
-    The first copy, by document id and line, stays.  Lines must be equal byte
-    for byte; lines without a word neither count nor interrupt a run, and go
-    with the line before them.  Adds ``n_removed``, the number of deleted lines
-    that hold words.  Columns are kept, null and empty texts too.  A row that is
-    repeated whole counts as one document, so both copies keep their text.
+    The first copy, by document id and line, stays; if it loses lines itself, its
+    later copies stay too.  Text that repeats itself without a break keeps its first
+    round.  Lines must be equal byte for byte; lines without a word neither count nor
+    interrupt a run, and go with the line before them.  Adds ``n_removed``, the number
+    of deleted lines that hold words, in place of a column of that name.  All other
+    columns are kept, null and empty texts too.  A row that is repeated whole counts
+    as one document, so both copies keep their text.
     """
-    documents = documents.drop("n_removed")
     runs = stored(_runs(documents, min_words), "runs")
     place = F.struct("doc_id", "print", "line")
-    repeated = (runs.groupBy("name").agg(F.min(place).alias("kept"), F.max(place).alias("other"))
-                .where("kept <> other").select("name", "kept"))
-    cuts = (runs.join(repeated, "name").where(place != F.col("kept"))
-            .groupBy("doc_id", "print").agg(F.collect_set(F.struct("line", "n_lines")).alias("_cuts"))
-            .groupBy("doc_id").agg(F.collect_list(F.struct("print", "_cuts")).alias("_cuts"))
-            .withColumnRenamed("doc_id", "_doc"))
-    marked = documents.join(cuts, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").drop("_doc")
-    columns = documents.columns
-    schema = T.StructType([*documents.schema.fields, T.StructField("n_removed", T.IntegerType())])
+    repeated = (runs.groupBy("name").agg(F.min(place).alias("kept"), F.max(place).alias("other"),
+                                         F.first("n_lines").alias("n_lines"))
+                .where("kept <> other").select("name", "kept", "n_lines"))
+    repeated = stored(repeated, "repeated")
+    cuts = stored(runs.join(repeated.select("name", "kept"), "name").where(place != F.col("kept")), "cuts")
+    final = (cuts.join(_intact(repeated, cuts), "name").groupBy("doc_id", "print")
+             .agg(F.collect_set(F.struct("line", "n_lines")).alias("cuts"))
+             .select(F.col("doc_id").alias("id"), F.col("print").alias("of"), "cuts"))
+    rows = documents.select(F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("row"),
+                            "doc_id", _print().alias("print"), "text")
+    marked = (rows.join(final, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("print") == F.col("of")), "left")
+              .select("row", "text", "cuts"))
+    schema = T.StructType([marked.schema["row"], marked.schema["text"],
+                           T.StructField("n_removed", T.IntegerType())])
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            cuts = batch.column("_cuts")
+            column, cuts = batch.column("text"), batch.column("cuts")
             removed = np.zeros(batch.num_rows, np.int64)
-            touched = np.flatnonzero(cuts.is_valid().to_numpy(zero_copy_only=False))
-            column = batch.column("text")
-            if len(touched):
-                some = Texts.of(column.take(pa.array(touched)))
-                prints = _text_prints(Tokens(some, LINES)).view(np.int64)
+            touched = np.flatnonzero(cuts.is_valid().to_numpy(zero_copy_only=False)).tolist()
+            if touched:
                 values = column.to_pylist()
-                for row, own in zip(touched.tolist(), prints.tolist()):
-                    for found in cuts[row].as_py():
-                        if found["print"] == own and values[row] is not None:
-                            values[row], removed[row] = _without(values[row], found["_cuts"])
+                for row in touched:
+                    values[row], removed[row] = _without(values[row], cuts[row].as_py())
                 column = pa.array(values, column.type)
-            yield pa.RecordBatch.from_arrays(
-                [column if name == "text" else batch.column(name) for name in columns]
-                + [pa.array(removed, pa.int32())], names=[*columns, "n_removed"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), column, pa.array(removed, pa.int32())],
+                                             names=["row", "text", "n_removed"])
 
-    return marked.mapInArrow(delete, schema)
+    kept = [F.col("text") if name == "text" else F.col(f"row.`{name}`")
+            for name in documents.columns if name != "n_removed"]
+    return marked.mapInArrow(delete, schema).select(*kept, "n_removed")
 
 
 def _without(text: str, cuts: list[dict]) -> tuple[str, int]:

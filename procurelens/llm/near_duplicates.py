@@ -6,15 +6,18 @@ apart by their occurrence number, and keeps them in text order.  Documents with
 an equal sketch are candidates; insertions and deletions rarely change a
 sketch, while reordered text does.
 
-Within a group of equal sketches, texts are compared with four drawn texts of the
-group instead of with each other, so the number of comparisons grows with the
-number of texts; every sketch draws anew.  A comparison aligns two shingle sequences inside a band.
-Links join into classes.
-
-Sketches and draws can miss a pair, above all among texts that share a long
-passage.  A second search therefore finds every remaining near pair whose texts
-are not in one class yet: two such texts must share one of the rarest fifth of
-their shingles, so all texts that do are compared.
+Texts join classes step by step, and only texts of different classes are compared,
+so a large group of copies costs about one comparison a text.  Of the texts in a
+sketch group, the most central one meets the others: it has the sketches that most
+texts share, as an original has among its edited copies.  Each text first meets
+the most central text of all its groups, then, while they are in different classes,
+those of its other groups.  A comparison aligns two shingle sequences inside a band.
+
+Sketches can miss a pair, above all among texts that share a long passage.  Two near
+copies always share one of the rarest fifth of their shingles.  So texts that do, and
+are not in one class yet, are compared too: first one text of each class with the most
+central text, then each text outside a class with a share of its members, and in the
+end all that are left.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 SAMPLED = 3
+# A text outside a class meets one in so many of its members, and in the end all of them.
+SHARES = (16, 1)
 # Shingles are counted in so many buckets to tell rare from common ones.
 BUCKET_BITS = 22
 _PART_BITS = 16
@@ -251,76 +256,120 @@ def _rare_entries(sketched: DataFrame) -> DataFrame:
         pick, "shingle bigint, text bigint, size int, rest int")
 
 
-def _unlinked_pairs(sketched: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs of texts that may be near copies and have different roots."""
+def _shared_entries(sketched: DataFrame) -> DataFrame:
+    """The rare shingles that several texts hold, with these texts."""
     same = Window.partitionBy("shingle")
-    shared = stored(
+    return stored(
         _rare_entries(sketched)
         .withColumn("others", F.min("text").over(same) != F.max("text").over(same))
         .where("others").drop("others").dropDuplicates(["shingle", "text"]), "shared")
+
+
+def _apart(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Entries of shingles that occur in several classes, with the most central text there.
+
+    Extremes are aggregated before the shuffle, so a shingle that very many texts
+    hold is no heavier than others.
+    """
     # ``text`` is the first half of a print; should two be equal, both texts are compared.
-    known = texts.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
-        F.conv(F.hex(F.substring("print", 1, 8)), 16, -10).cast("bigint").alias("text"),
-        "print", F.coalesce("root", "print").alias("root"))
-    members = stored(
-        shared.join(known, "text")
-        .withColumn("others", F.min("root").over(same) != F.max("root").over(same))
-        .where("others").select("shingle", "print", "root", "size", "rest"), "members")
-    left, right = members.alias("l"), members.alias("r")
-    # From their first common shingle on, both must hold enough others to align.
+    text = F.conv(F.hex(F.substring("print", 1, 8)), 16, -10).cast("bigint")
+    members = shared.join(classes.withColumn("text", text), "text").drop("text")
+    spans = (members.groupBy("shingle").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"),
+        F.max(F.struct("centrality", "print", "root")).alias("head")).where("low <> high"))
+    return stored(members.join(spans.select("shingle", "head"), "shingle"), "apart")
+
+
+def _first_pairs(apart: DataFrame) -> DataFrame:
+    """For each shingle, the most central text with one text of every other class."""
+    return (apart.where("root <> head.root").groupBy("shingle", "root", "head")
+            .agg(F.max(F.struct("centrality", "print")).alias("own"))
+            .select(F.least("own.print", "head.print").alias("a"), F.greatest("own.print", "head.print").alias("b"))
+            .distinct())
+
+
+def _remaining_pairs(apart: DataFrame, share: int) -> DataFrame:
+    """Texts of different classes that share a rare shingle and enough others to align.
+
+    Members of the most central text's class are not paired with each other, only
+    with texts outside it.  Of those that a text may meet, one in ``share`` is taken.
+    """
+    left, right = apart.where("root <> head.root").alias("l"), apart.alias("r")
+    if share > 1:
+        right = apart.where(F.pmod(F.xxhash64("print"), F.lit(share)) == 0).alias("r")
     enough = (F.least("l.rest", "r.rest") + 1e-6
               >= SIMILARITY / (1 + SIMILARITY) * (F.col("l.size") + F.col("r.size")))
-    return stored(
-        left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & enough
-                  & (F.col("l.print") < F.col("r.print")) & (F.col("l.root") != F.col("r.root")))
-        .select(F.col("l.print").alias("a"), F.col("r.print").alias("b")).distinct(), "pairs")
+    return (left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & enough
+                      & (F.col("l.root") != F.col("r.root")))
+            .select(F.least("l.print", "r.print").alias("a"), F.greatest("l.print", "r.print").alias("b")).distinct())
+
+
+def _join_classes(classes: DataFrame, pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """``classes`` (one row a text) after joining those that the near ones of ``pairs`` link."""
+    pairs = stored(pairs, "pairs")
+    links = None if pairs.isEmpty() else _links(pairs, sketched, classes)
+    if links is None or links.isEmpty():
+        return classes
+    roots = classes.select("print", "root")
+    edges = (links.join(roots.toDF("a", "left"), "a").join(roots.toDF("b", "right"), "b")
+             .select(F.col("left").alias("a"), F.col("right").alias("b")))
+    merged = connected_components(edges).toDF("root", "joined")
+    return stored(classes.join(merged, "root", "left").select(
+        "print", "least_id", "centrality", F.coalesce("joined", "root").alias("root")), "classes")
+
+
+def _text_classes(sketched: DataFrame) -> DataFrame:
+    """``print``, least document id and ``root`` of every different text; near copies share a root."""
+    texts = stored(sketched.groupBy("print").agg(F.min("doc_id").alias("least_id"),
+                                                 F.min("sketches").alias("sketches")), "texts")
+    entries = texts.select("print", F.posexplode("sketches").alias("sketch", "value"))
+    sizes = entries.groupBy("sketch", "value").agg(F.count("*").alias("texts")).where("texts > 1")
+    grouped = stored(entries.join(sizes, ["sketch", "value"]), "grouped")
+    central = grouped.groupBy("print").agg(F.sum("texts").alias("centrality"))
+    classes = stored(texts.join(central, "print", "left").select(
+        "print", "least_id", F.coalesce("centrality", F.lit(0)).alias("centrality"),
+        F.col("print").alias("root")), "classes")
+
+    ranked = grouped.join(central, "print")
+    heads = ranked.groupBy("sketch", "value").agg(F.max(F.struct("centrality", "print")).alias("head"))
+    met = stored(grouped.join(heads, ["sketch", "value"]).where("head.print <> print")
+                 .select("head", "print").distinct(), "met")
+    classes = _join_classes(classes, met.groupBy("print").agg(F.max("head").alias("head"))
+                            .select(F.col("head.print").alias("a"), F.col("print").alias("b")), sketched)
+    roots = classes.select("print", "root")
+    others = (met.select(F.col("head.print").alias("a"), F.col("print").alias("b"))
+             .join(roots.toDF("a", "left"), "a").join(roots.toDF("b", "right"), "b")
+             .where("left <> right").select("a", "b"))
+
+    shared = _shared_entries(sketched)
+    apart = _apart(shared, classes)
+    classes = _join_classes(classes, others.union(_first_pairs(apart)).distinct(), sketched)
+    for share in SHARES:
+        apart = _apart(shared, classes)
+        if apart.isEmpty():
+            break
+        classes = _join_classes(classes, _remaining_pairs(apart, share), sketched)
+    return classes
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``class_id`` and ``n_links`` of every document.
+    """``doc_id``, ``class_id`` and ``class_size`` of every document.
 
     ``class_id`` is the least ``doc_id`` among a document's near copies, found over
-    any number of links; ``n_links`` counts the verified links of its text to
-    different texts.  Copies that differ in case or punctuation count as equal
-    texts.  A document without words has no copies: its class is its own id.
-    Repeated rows stay repeated; other columns are not read.
+    any number of links; ``class_size`` counts the documents of the class.  Copies
+    that differ in case or punctuation count as equal texts.  A document without
+    words has no copies: its class is its own id.  Repeated rows stay repeated and
+    each count; other columns are not read.
     """
     sketched = stored(_sketch_documents(documents), "sketches")
-    texts = stored(sketched.groupBy("print").agg(F.min("doc_id").alias("least_id"),
-                                                 F.min("sketches").alias("sketches")), "texts")
-    entries = texts.select("print", F.posexplode("sketches").alias("sketch", "value"))
-    # Another order for every sketch, so a text meets different texts of a large group.
-    orders = [F.struct(F.xxhash64("print", "sketch"), "print"),
-              F.struct(F.xxhash64("sketch", "print"), "print")]
-    groups = (entries.groupBy("sketch", "value")
-              .agg(*[pick(order)["print"].alias(f"{pick.__name__}{number}")
-                     for number, order in enumerate(orders) for pick in (F.min, F.max)])
-              .where("min0 <> max0"))
-    met = entries.join(groups, ["sketch", "value"])
-    pairs = stored(
-        met.select(F.explode(F.array("min0", "max0", "min1", "max1")).alias("drawn"), "print")
-        .where("drawn <> print")
-        .select(F.least("drawn", "print").alias("a"), F.greatest("drawn", "print").alias("b"))
-        .distinct(), "pairs")
-
-    links = _links(pairs, sketched, texts)
-    missed = _links(_unlinked_pairs(sketched, texts, connected_components(links)), sketched, texts)
-    links = links.unionByName(missed)
-
-    roots = connected_components(links)
-    degrees = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
-               .agg(F.count("*").alias("n_links")))
-    members = roots.join(texts.select(F.col("print").alias("node"), "least_id"), "node")
-    leaders = members.groupBy("root").agg(F.min("least_id").alias("leader"))
-    linked = members.join(leaders, "root").join(degrees, "node").select(
-        F.col("node").alias("print"), "leader", "n_links")
-    classes = stored(texts.select("print", "least_id").join(linked, "print", "left").select(
-        "print", F.coalesce("leader", "least_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links")), "classes")
-    found = sketched.select("doc_id", "print").join(classes, "print").select(
-        "doc_id", "class_id", "n_links")
+    texts = _text_classes(sketched)
+    copies = sketched.groupBy("print").agg(F.count("*").alias("copies"))
+    sizes = texts.join(copies, "print").groupBy("root").agg(
+        F.min("least_id").alias("class_id"), F.sum("copies").alias("class_size"))
+    found = (sketched.select("doc_id", "print").join(texts.select("print", "root"), "print")
+             .join(sizes, "root").select("doc_id", "class_id", "class_size"))
     wordless = documents.select("doc_id", "text").where(~_has_words(F.col("text"))).select(
-        "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("bigint").alias("n_links"))
+        "doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("bigint").alias("class_size"))
     return found.unionByName(wordless)
 
 
@@ -330,12 +379,13 @@ def keep_one_of_each_class(documents: DataFrame) -> DataFrame:
     Rows that share an id but not their text are judged one by one; of rows with
     equal id and text one stays.  Documents without an id all stay.
     """
-    named = documents.where("doc_id is not null").withColumn("_version", F.xxhash64("text"))
-    key = F.struct("doc_id", "_version")
-    copies = (near_duplicate_classes(named.select(key.alias("doc_id"), "text"))
-              .where("doc_id <> class_id").select("doc_id.*").distinct())
-    kept = named.join(copies, ["doc_id", "_version"], "left_anti").dropDuplicates(["doc_id", "_version"])
-    return kept.select(documents.columns).unionByName(documents.where("doc_id is null"))
+    rows = documents.where("doc_id is not null").select(
+        F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("row"),
+        F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key"))
+    copies = (near_duplicate_classes(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+              .where("doc_id <> class_id").select(F.col("doc_id").alias("key")).distinct())
+    kept = rows.join(copies, "key", "left_anti").dropDuplicates(["key"])
+    return kept.select("row.*").unionByName(documents.where("doc_id is null"))
 
 
 def _has_words(text):

@@ -1,12 +1,14 @@
 """Toxic spans by a linear-chain conditional random field.
 
-Labels say which documents are toxic, not which words.  Cues - words, or the
-first bytes of words - that separate the labelled documents best therefore tag
-the training tokens first.  A two-state random field is then trained on these
-tagged sequences by gradient ascent.  At scoring time forward-backward passes
-give each word its marginal probability of being toxic; words above one half
-form the offending spans, and a small logistic model turns the marginals of a
-document into its score.
+The field gives every word a weight for being toxic from the word itself, its first
+letters and the words beside it, and a weight for each pair of neighbouring states.
+Labels say which documents are toxic, not which words.  Cues - words, or first
+letters, that are much more common in toxic documents - therefore tag the toxic
+documents' words first; words of clean documents are never toxic.  The weights are
+learned from these tagged sequences by gradient ascent.  At scoring time
+forward-backward passes give each word its marginal probability of being toxic; words
+above one half form the offending spans, and a small logistic model turns the
+marginals of a document into its score.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from procurelens.llm.samples import fold, labelled_sample
 from procurelens.llm.tokens import LOWER_ALPHANUMERIC, Texts, Tokens, mix, slices
 
 PREFIXES = (3, 4, 5)
-MAX_CUES = 400
+# Weights are kept in a table of this many bits; features share a place by hash.
+TABLE_BITS = 18
 # Training sequences are stretches of a text of at most so many words.
 STRETCH_WORDS = 64
 _CONTINUATION = np.arange(256) // 64 == 2
@@ -31,28 +34,22 @@ _CONTINUATION = np.arange(256) // 64 == 2
 
 @dataclass
 class ToxicityModel:
-    """Sorted cue hashes, the field's weights and the document model.
+    """Weights of word features, of the toxic state alone, of state pairs and of documents.
 
-    ``emission[0]`` belongs to words without a cue, ``emission[1]`` to cues;
     ``transition[a, b]`` is the weight of state b after state a (1: toxic).
     """
 
-    cues: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    emission: np.ndarray = field(default_factory=lambda: np.array([-4.0, 0.0]))
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(1 << TABLE_BITS, np.float32))
+    bias: float = -4.0
     transition: np.ndarray = field(default_factory=lambda: np.zeros((2, 2)))
     document: np.ndarray = field(default_factory=lambda: np.array([-4.0, 0.0, 0.0]))
 
-    def observed(self, words: Tokens) -> np.ndarray:
-        """1 for words that carry a cue."""
-        found = np.zeros(len(words), np.int64)
-        if len(self.cues):
-            for hashes in _features(words):
-                place = np.minimum(np.searchsorted(self.cues, hashes), len(self.cues) - 1)
-                found |= self.cues[place] == hashes
-        return found
-
-    def marginals(self, observed: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        odds, _ = forward_backward(np.exp(self.emission)[observed], np.exp(self.transition), bounds)
+    def marginals(self, words: Tokens) -> np.ndarray:
+        """Probability of every word to be toxic, given its whole text."""
+        weight = np.full(len(words), self.bias)
+        for place in _places(words):
+            weight += self.weights[place]
+        odds, _ = forward_backward(np.exp(np.clip(weight, -30, 30)), np.exp(self.transition), words.bounds)
         return odds / (1 + odds)
 
     def scores(self, marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -64,6 +61,16 @@ def _features(words: Tokens) -> list[np.ndarray]:
     return [words.hashes] + [words.prefix_hashes(size) + np.uint64(size) for size in PREFIXES]
 
 
+def _places(words: Tokens) -> list[np.ndarray]:
+    """Where the weights of each word's features are: its own, and those of the words beside it."""
+    before, after = np.zeros(len(words), np.uint64), np.zeros(len(words), np.uint64)
+    before[1:], after[:-1] = words.hashes[:-1], words.hashes[1:]
+    filled = np.diff(words.bounds) > 0
+    before[words.bounds[:-1][filled]] = after[words.bounds[1:][filled] - 1] = 0
+    own = [*_features(words), mix(before + np.uint64(1)), mix(after + np.uint64(2))]
+    return [(hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64) for hashes in own]
+
+
 def _summary(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per document: 1, the largest marginal and the log of the number of toxic words."""
     toxic = np.concatenate([[0], np.cumsum(marginals >= 0.5)])
@@ -127,20 +134,25 @@ def _document_features(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarra
         before += len(words.bounds) - 1
 
 
-def _find_cues(toxic: list[str], clean: list[str], least: int = 3,
-               precision: float = 0.95) -> np.ndarray:
-    """Greedy cover of the toxic texts by features that clean ones lack."""
+def _find_cues(toxic: list[str], clean: list[str], least: int = 3, ratio: float = 5.0) -> np.ndarray:
+    """Greedy cover of the toxic texts by features that are rarer in clean ones.
+
+    A cue's share of the toxic texts is at least ``ratio`` times that of the clean ones.
+    """
     found, rows = (np.concatenate(parts) for parts in zip(*_document_features(toxic)))
     features, inverse, hits = np.unique(found, return_inverse=True, return_counts=True)
+    if not len(features):
+        return features
     misses = np.zeros(len(features), np.int64)
     for other, _ in _document_features(clean):
         place = np.minimum(np.searchsorted(features, other), len(features) - 1)
         misses += np.bincount(place[features[place] == other], minlength=len(features))
-    useful = ((hits >= least) & (hits >= precision * (hits + misses)))[inverse]
+    expected = misses * len(toxic) / len(clean)  # toxic texts it would be in, were it no cue
+    useful = ((hits >= least) & (hits >= ratio * expected))[inverse]
     inverse, rows = inverse[useful], rows[useful]
     chosen: list[int] = []
-    while len(chosen) < MAX_CUES and len(inverse):
-        gain = np.bincount(inverse)
+    while len(inverse):
+        gain = np.bincount(inverse, minlength=len(features)) - ratio * expected
         best = int(gain.argmax())
         if gain[best] < least:
             break
@@ -150,46 +162,66 @@ def _find_cues(toxic: list[str], clean: list[str], least: int = 3,
     return np.sort(features[chosen])
 
 
-def _train_field(observed: np.ndarray, tags: np.ndarray, bounds: np.ndarray, steps: int = 80,
-                 decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
-    """Maximise the conditional likelihood of the tags, averaged over tokens of each kind."""
-    emission, transition = np.array([-2.0, 0.0]), np.zeros((2, 2))
+def _carries(words: Tokens, cues: np.ndarray) -> np.ndarray:
+    """Which words carry a cue."""
+    found = np.zeros(len(words), bool)
+    if len(cues):
+        for hashes in _features(words):
+            place = np.minimum(np.searchsorted(cues, hashes), len(cues) - 1)
+            found |= cues[place] == hashes
+    return found
+
+
+def _train_field(places: np.ndarray, tags: np.ndarray, bounds: np.ndarray, steps: int = 60,
+                 decay: float = 0.02) -> ToxicityModel:
+    """Maximise the conditional likelihood of the tags, with steps sized by each weight's past."""
+    model = ToxicityModel(bias=-3.0)
     inner = np.ones(len(tags), bool)
     inner[bounds[1:][np.diff(bounds) > 0] - 1] = False
     at = np.flatnonzero(inner)
     seen = np.bincount(2 * tags[at] + tags[at + 1], minlength=4).reshape(2, 2)
-    weight = np.maximum(np.bincount(observed, minlength=2), 1)
-    share = 1 / max(len(at), 1)
+    used, own = np.unique(places, return_inverse=True)
+    own = own.reshape(places.shape)
+    weights, past = np.zeros(len(used)), np.full(len(used), 1.0)
     for _ in range(steps):
-        odds, joint = forward_backward(np.exp(emission)[observed], np.exp(transition), bounds)
-        missing = np.bincount(observed, tags - odds / (1 + odds), minlength=2)
-        emission += 2.0 * (missing / weight - decay * emission)
-        transition += 1.0 * ((seen - joint) * share - decay * transition)
-    return emission, transition
+        odds, joint = forward_backward(np.exp(np.clip(model.bias + weights[own].sum(axis=0), -30, 30)),
+                                       np.exp(model.transition), bounds)
+        missing = tags - odds / (1 + odds)
+        slope = np.bincount(own.ravel(), np.tile(missing, len(own)), minlength=len(used)) - decay * weights
+        past += slope ** 2
+        weights += 0.5 * slope / np.sqrt(past)
+        model.bias += 2.0 * missing.mean()
+        model.transition += (seen - joint) / max(len(at), 1) - 1e-3 * model.transition
+    model.weights[used] = weights
+    return model
 
 
 def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
-    """Fit cues, random field and document model on labelled texts."""
+    """Fit random field and document model on labelled texts.
+
+    Without toxic or without clean texts, every text gets the same score.
+    """
     kept = {text: bool(label) for text, label in zip(texts, toxic)}
     toxic = np.array(list(kept.values()), bool)
     if not toxic.any() or toxic.all():
         return ToxicityModel(document=np.array([4.0 if len(toxic) and toxic.all() else -4.0, 0, 0]))
-    model = ToxicityModel(cues=_find_cues([text for text in kept if kept[text]],
-                                          [text for text in kept if not kept[text]]))
-    parts = [(model.observed(words), words.bounds) for words in _words(list(kept))]
-    observed = np.concatenate([seen for seen, _ in parts])
-    sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    tags = observed * np.repeat(toxic, sizes)
-    # Stretches with a cue, and every 20th of the rest, hold all there is to learn.
-    stretches = np.union1d(bounds, np.arange(0, len(observed), STRETCH_WORDS))
-    sizes = np.diff(stretches)
-    seen = np.concatenate([[0], np.cumsum(observed)])
-    chosen = (seen[stretches[1:]] > seen[stretches[:-1]]) | (np.arange(len(sizes)) % 20 == 0)
-    inside = np.repeat(chosen, sizes)
-    model.emission, model.transition = _train_field(
-        observed[inside], tags[inside], np.concatenate([[0], np.cumsum(sizes[chosen])]))
-    summary = np.concatenate([_summary(model.marginals(seen, own), own) for seen, own in parts])
+    cues = _find_cues([text for text in kept if kept[text]], [text for text in kept if not kept[text]])
+    places, tags, sizes, before = [], [], [], 0
+    for words in _words(list(kept)):
+        marked = _carries(words, cues)
+        # Stretches with a cue, and every 20th of the rest, hold all there is to learn.
+        stretches = np.union1d(words.bounds, np.arange(0, len(words), STRETCH_WORDS))
+        length, cued = np.diff(stretches), np.concatenate([[0], np.cumsum(marked)])
+        chosen = (cued[stretches[1:]] > cued[stretches[:-1]]) | (np.arange(len(length)) % 20 == 0)
+        inside = np.repeat(chosen, length)
+        own = toxic[before:before + len(words.bounds) - 1]
+        places.append(np.stack([place[inside].astype(np.int32) for place in _places(words)]))
+        tags.append((marked & np.repeat(own, words.counts))[inside].astype(np.int64))
+        sizes.append(length[chosen])
+        before += len(own)
+    model = _train_field(np.concatenate(places, axis=1), np.concatenate(tags),
+                         np.concatenate([[0], np.cumsum(np.concatenate(sizes))]))
+    summary = np.concatenate([_summary(model.marginals(words), words.bounds) for words in _words(list(kept))])
     weights = np.zeros(3)
     for _ in range(30):
         chance = 1 / (1 + np.exp(-np.clip(summary @ weights, -30, 30)))
@@ -214,7 +246,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in slices(batches, "_text"):
             texts = Texts.of(batch.column("_text"))
             words = Tokens(texts, LOWER_ALPHANUMERIC)
-            marginals = fitted.marginals(fitted.observed(words), words.bounds)
+            marginals = fitted.marginals(words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(fitted.scores(marginals, words.bounds)),
                  _spans(texts, words, marginals >= 0.5)], names=["doc_id", "score", "spans"])
@@ -232,7 +264,7 @@ def keep_clean(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
         fitted = shared.value
         for batch in slices(batches, "text"):
             words = Tokens(Texts.of(batch.column("text")), LOWER_ALPHANUMERIC)
-            marginals = fitted.marginals(fitted.observed(words), words.bounds)
+            marginals = fitted.marginals(words)
             yield batch.filter(pa.array(fitted.scores(marginals, words.bounds) < threshold))
 
     return documents.mapInArrow(keep, documents.schema)

@@ -84,6 +84,23 @@ def test_later_copies_of_line_runs_go(spark):
     assert all(found[i].text == text for i, text, _ in ODD)
 
 
+def test_no_passage_disappears_from_all_documents(spark):
+    rng = random.Random(12)
+    line = {letter: sentence(rng, 20) for letter in "ABCXYZ"}
+    texts = ["XAB", "XABC", "ABCZ", "YZAYZAYZA"]
+    rows = [(number, "\n".join(line[letter] for letter in text), "en", "own", number)
+            for number, text in enumerate(texts)]
+    rows += [(None, rows[0][1], "en", "no id", 9), (None, sentence(rng, 60), None, None, None)]
+    frame = spark.createDataFrame(rows, DOCUMENT + ", cuts string, n_removed long")
+    found = line_runs.remove_repeated_runs(frame)
+    assert found.columns == ["doc_id", "text", "lang", "cuts", "n_removed"]
+    names = {text: letter for letter, text in line.items()} | {"": ""}
+    kept = {row.doc_id: "".join(names[part] for part in row.text.split("\n")) for row in found.collect()
+            if row.doc_id is not None}
+    assert kept == {0: "", 1: "C", 2: "ABCZ", 3: "YZA"}, "a document without an id comes first"
+    assert line_runs.remove_repeated_runs(frame.limit(0)).collect() == []
+
+
 def test_near_duplicate_classes_equal_all_pairs(spark):
     rng = random.Random(3)
     rows, number = [], 0

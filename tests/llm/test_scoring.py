@@ -164,6 +164,24 @@ def test_toxic_spans_point_at_the_words(spark, odd_rows):
     assert toxic_spans.fit_toxicity([], np.zeros(0, bool)).document[0] < 0
 
 
+def test_a_cue_that_some_clean_texts_share_still_counts():
+    # Made up for the test: "grub" stands for an insult that is sometimes meant literally.
+    random = np.random.default_rng(6)
+    calm = ["river", "stone", "field", "cloud", "lamp", "chair"]
+    texts = [" ".join([*random.choice(calm, n % 9 + 1), *["grub"] * (n < 220), *random.choice(calm, 12)])
+             for n in range(2000)]
+    model = toxic_spans.fit_toxicity(texts, np.arange(2000) < 200)
+    words = next(toxic_spans._words(["field grub stone", "field stone"]))
+    scores = model.scores(model.marginals(words), words.bounds)
+    assert scores[0] > 0.5 > scores[1]
+
+
+def test_toxic_texts_without_words_teach_nothing():
+    model = toxic_spans.fit_toxicity(["", "%%", "calm words", "more calm words"], np.array([1, 1, 0, 0]) == 1)
+    words = next(toxic_spans._words(["calm words here"]))
+    assert model.scores(model.marginals(words), words.bounds)[0] < 0.6
+
+
 def test_language_model_on_unseen_lines(spark, odd_rows):
     random = np.random.default_rng(5)
     # Made up for the test: two alphabets of syllables stand for two languages.
