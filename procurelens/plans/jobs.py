@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.operators import (allocation, analytics, cover, cube, duplicates, features, fulfilment,
-                                  inventory, kpis, model, prices, quality, reports, shifts, star, transit,
-                                  upsert)
+from procurelens.operators import (allocation, analytics, calibration, changes, cover, cube, dependencies,
+                                  duplicates, features, fulfilment, inventory, kpis, model, outlook, prices,
+                                  quality, reports, shifts, star, transit, upsert)
 from procurelens.session import fresh_work_path, materialize, work_path
 from procurelens.sources.raw import load_raw
 
@@ -208,8 +208,31 @@ def late_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.monthly_backtest(spark.read.parquet(path))
 
 
+def calibrated_late_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Calibrate the model on later months, store it with every test row's scores, and judge both."""
+    path = out_dir or fresh_work_path(spark, "calibrated-risk")
+    train, later, test = calibration.split_three_ways(stored_features(spark, data_dir))
+    fitted = calibration.fit_calibrated(train, later)
+    model.save_model(fitted, f"{path}/model")
+    calibration.score_calibrated(fitted, test).write.mode("overwrite").parquet(f"{path}/scores")
+    return calibration.compare_stages(spark.read.parquet(f"{path}/scores"))
+
+
 # -- data quality -------------------------------------------------------------
 
+def table_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns identify a row and which ones fix others, in every raw table."""
+    return dependencies.table_dependencies(load_raw(spark, data_dir).as_dict())
+
+
+def delivery_diff(spark: SparkSession, data_dir: str, changes_dir: str | None = None,
+                  prefix: str = "clean_") -> DataFrame:
+    """What the delivery whose files start with ``prefix`` would change in the published tables."""
+    return changes.store_changes(load_raw(spark, data_dir).as_dict(),
+                                 load_raw(spark, data_dir, prefix=prefix).as_dict(),
+                                 changes_dir or fresh_work_path(spark, "delivery-diff"))
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.null_counts(load_raw(spark, data_dir).suppliers)
 
@@ -436,3 +459,16 @@ def on_time_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of suppliers whose names are at most two edits apart."""
     return duplicates.supplier_duplicates(load_raw(spark, data_dir).suppliers)
+
+
+# -- looking ahead ----------------------------------------------------------------
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units each supplier will be asked for in the running month."""
+    return outlook.demand_forecast(load_raw(spark, data_dir).orders)
+
+
+def supply_risk_alerts(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Log each fall of a supplier's on-time or fill rate once, and return the log."""
+    alerts = outlook.service_alerts(monthly_on_time_rate(spark, data_dir), monthly_fill_rate(spark, data_dir))
+    return outlook.log_alerts(spark, alerts, log_path or fresh_work_path(spark, "alerts"))
