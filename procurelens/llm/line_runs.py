@@ -1,13 +1,15 @@
-"""Removal of repeated runs of lines.
+"""Removal of repeated runs of lines, found with a suffix array over line ids.
 
-Documents are sequences of line ids.  A suffix of such a sequence is named for
-its first 1, 2, 4, ... lines by doubling: the name of 2k lines follows from the
-names of the k lines at its start and after them.  Two names of overlapping
-parts then name any number of lines, so each suffix gets one for the fewest
-lines that hold MIN_WORDS words.  Names are hashes, not ranks, which lets every
-document double on its own; suffixes of one name are those between which the
-suffix array's longest common prefix holds MIN_WORDS words.  They are brought
-together by one shuffle.  Runs longer than that are covered by their overlapping parts.
+Documents are sequences of line ids, and every line begins a suffix.  Prefix doubling
+sorts the suffixes by their first 1, 2, 4, ... lines: the order by 2k lines follows
+from the ranks by k lines at a suffix and k lines further on.  Each round ranks the
+different pairs of such ranks with one distributed sort and drops suffixes whose pair
+occurs once, since they have no such prefix in common with any other.
+
+Suffixes that share a prefix are neighbours in this order.  An interval of neighbours
+whose common prefix holds MIN_WORDS words is a repeated run.  Sorting stops at that
+depth: a longer run is the union of the overlapping intervals along it, so rounds depend
+on MIN_WORDS alone, not on the length of the longest copy.
 
 The first occurrence of a run stays and later copies are deleted, unless the first
 one itself loses lines to a copy from another document: then the later ones stay
@@ -17,6 +19,7 @@ too, so that no passage disappears from all documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,65 +28,103 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from procurelens.llm.storage import stored
-from procurelens.llm.tokens import BLANK_SEPARATED, LINES, Texts, Tokens, mix, slices
+from procurelens.llm.tokens import BLANK_SEPARATED, LINES, Texts, Tokens, slices
 
 MIN_WORDS = 50
 
 
-def run_names(lines: np.ndarray, bounds: np.ndarray, words: np.ndarray,
-              min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First line, number of lines and name of every shortest run of ``min_words`` words.
+def shortest_runs(bounds: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and number of lines of every shortest run of ``min_words`` words.
 
+    ``words`` holds the words of each line, ``bounds`` the first line of each document.
     A run is shortest when it loses the words needed by dropping its last or
     its first line; both kinds together cover every longer run to its ends.
     """
-    size = len(lines)
     total = np.concatenate([[0], np.cumsum(words)])
     last = np.repeat(bounds[1:], np.diff(bounds))
     first = np.repeat(bounds[:-1], np.diff(bounds))
-    line = np.arange(size)
+    line = np.arange(len(words))
     forward = np.searchsorted(total, total[:-1] + min_words, "left")
     backward = np.searchsorted(total, total[1:] - min_words, "right") - 1
     ahead, behind = forward <= last, (backward >= first) & (total[1:] >= min_words)
     runs = np.unique(np.concatenate([
         np.column_stack([line[ahead], forward[ahead]]),
         np.column_stack([backward[behind], line[behind] + 1])]), axis=0)
-    starts, counts = runs[:, 0], runs[:, 1] - runs[:, 0]
-    names = np.zeros(len(runs), np.uint64)
-    level, width = mix(lines), 1
-    while len(counts) and width <= counts.max():
-        now = (counts >= width) & (counts < 2 * width)
-        names[now] = mix(level[starts[now]] * np.uint64(3) + mix(
-            level[starts[now] + counts[now] - width] + counts[now].astype(np.uint64)))
-        level = np.concatenate([mix(level[:-width] * np.uint64(5) + mix(level[width:])),
-                                level[max(size - width, 0):]]) if width < size else level
-        width *= 2
-    return starts, counts, names
+    return runs[:, 0], runs[:, 1] - runs[:, 0]
 
 
-def _runs(documents: DataFrame, min_words: int) -> DataFrame:
-    """One row per shortest run: its name, document, first line and number of lines."""
-    rows = documents.select("doc_id", _print().alias("print"), F.col("text").cast("binary").alias("_text"))
+def _lines(documents: DataFrame, min_words: int) -> DataFrame:
+    """One row per line that holds words, of all documents with ``min_words`` words.
+
+    ``row`` numbers the documents, ``line`` the lines of each, and ``lengths`` lists the
+    numbers of lines of the shortest runs that begin there.
+    """
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", _print().alias("print"),
+                            F.col("text").cast("binary").alias("_text"))
 
-    def name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
             texts = Texts.of(batch.column("_text"))
             lines, words = Tokens(texts, LINES), Tokens(texts, BLANK_SEPARATED)
             per_line = (np.searchsorted(words.starts, lines.ends)
                         - np.searchsorted(words.starts, lines.starts))
-            filled = np.flatnonzero(per_line)
+            filled = np.flatnonzero((per_line > 0) & (words.counts >= min_words)[lines.rows])
             bounds = np.searchsorted(filled, lines.bounds)
-            starts, counts, names = run_names(lines.hashes[filled], bounds, per_line[filled],
-                                              min_words)
-            row = np.searchsorted(bounds, starts, "right") - 1
+            starts, lengths = shortest_runs(bounds, per_line[filled], min_words)
+            number = np.arange(len(filled))
+            row = lines.rows[filled]
+            parts = pa.ListArray.from_arrays(
+                pa.array(np.searchsorted(starts, np.arange(len(filled) + 1)), pa.int32()), pa.array(lengths, pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names.view(np.int64)), batch.column("doc_id").take(pa.array(row)),
-                 batch.column("print").take(pa.array(row)), pa.array(starts - bounds[row], pa.int32()),
-                 pa.array(counts, pa.int32())], names=["name", "doc_id", "print", "line", "n_lines"])
+                [*[batch.column(name).take(pa.array(row)) for name in ("row", "doc_id", "print")],
+                 pa.array(number - bounds[row], pa.int32()), pa.array(lines.hashes[filled].view(np.int64)), parts],
+                names=["row", "doc_id", "print", "line", "id", "lengths"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(
-        name_runs, f"name bigint, doc_id {kind}, print bigint, line int, n_lines int")
+        cut, f"row bigint, doc_id {kind}, print bigint, line int, id bigint, lengths array<int>")
+
+
+def _ranked(suffixes: DataFrame, *keys: str) -> DataFrame:
+    """Replace ``keys`` by ``rank``, their place in sorted order; suffixes with keys of their own go.
+
+    Equal keys are counted before they are sorted, so a common line is one row of the
+    sort.  Ranks grow with the keys but leave gaps.  They are stored, since a second
+    run of the sort could number them otherwise.
+    """
+    ranks = (suffixes.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").orderBy(*keys)
+             .select(*keys, F.monotonically_increasing_id().alias("place")))
+    return (suffixes.join(stored(ranks, "suffix-ranks"), list(keys)).drop(*keys)
+            .withColumnRenamed("place", "rank"))
+
+
+def find_runs(documents: DataFrame, min_words: int) -> DataFrame:
+    """Repeated shortest runs: ``name``, document, first line and number of lines.
+
+    Runs of one name are one interval of the suffix array.  The name holds the ranks
+    of two stretches of lines, at the run's start and at its end, which together cover it.
+    """
+    suffixes = _ranked(stored(_lines(documents, min_words), "lines"), "id")
+    by_line = Window.partitionBy("row").orderBy("line")
+    found, width = [], 1
+    while True:
+        ranks = F.map_from_entries(F.collect_list(F.struct("line", "rank")).over(by_line.rangeBetween(0, width)))
+        reach = F.max(F.col("line") + F.array_max("lengths")).over(
+            by_line.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        covered = F.filter("lengths", lambda n: (n >= width) & (n < 2 * width))
+        level = stored(suffixes.withColumns({"ranks": ranks, "reach": reach}).select(
+            "row", "doc_id", "print", "line", "lengths", "rank", "reach",
+            F.try_element_at("ranks", F.col("line") + width).alias("next_rank"),
+            F.transform(covered, lambda n: F.struct(
+                n.alias("n_lines"), F.col("rank").alias("head"),
+                F.try_element_at("ranks", F.col("line") + n - width).alias("tail"))).alias("runs")), "suffixes")
+        found.append(level.select("doc_id", "print", "line", F.explode("runs").alias("name"))
+                     .where("name.tail is not null"))
+        longer = level.where((F.col("reach") >= F.col("line") + 2 * width) & F.col("next_rank").isNotNull())
+        if longer.isEmpty():
+            return reduce(DataFrame.unionByName, found).withColumn("n_lines", F.col("name.n_lines"))
+        suffixes = _ranked(longer.drop("runs", "reach"), "rank", "next_rank")
+        width *= 2
 
 
 def _print() -> Column:
@@ -120,7 +161,7 @@ def remove_repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     columns are kept, null and empty texts too.  A row that is repeated whole counts
     as one document, so both copies keep their text.
     """
-    runs = stored(_runs(documents, min_words), "runs")
+    runs = find_runs(documents, min_words)
     place = F.struct("doc_id", "print", "line")
     repeated = (runs.groupBy("name").agg(F.min(place).alias("kept"), F.max(place).alias("other"),
                                          F.first("n_lines").alias("n_lines"))

@@ -101,6 +101,32 @@ def test_no_passage_disappears_from_all_documents(spark):
     assert line_runs.remove_repeated_runs(frame.limit(0)).collect() == []
 
 
+def test_repeated_runs_equal_all_pairs_of_runs(spark):
+    rng = random.Random(21)
+    line = [sentence(rng, size) for size in (1, 2, 3, 5, 8, 13, 30) for _ in range(2)]
+    rows = []
+    for number in range(40):
+        lines = [rng.choice(line) for _ in range(rng.randint(1, 25))]
+        if rows and rng.random() < 0.6:
+            lines[2:2] = rng.choice(rows)[1].split("\n")[:rng.randint(5, 20)]
+        rows.append((number, "\n".join(lines), None))
+    rows.append(rows[0])
+    where = {}
+    for number, text, _ in rows:
+        lines = text.split("\n")
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                sizes = [len(part.split()) for part in lines[start:end]]
+                if sum(sizes) >= 50 > min(sum(sizes) - sizes[0], sum(sizes) - sizes[-1]):
+                    where.setdefault(tuple(lines[start:end]), []).append((number, start, end - start))
+    expected = sorted(sorted(places) for places in where.values() if len(places) > 1)
+    found = {}
+    for row in line_runs.find_runs(spark.createDataFrame(rows, DOCUMENT), 50).collect():
+        found.setdefault(row.name, []).append((row.doc_id, row.line, row.n_lines))
+    assert sorted(sorted(places) for places in found.values() if len(places) > 1) == expected
+    assert len(expected) > 20
+
+
 def test_near_duplicate_classes_equal_all_pairs(spark):
     rng = random.Random(3)
     rows, number = [], 0
