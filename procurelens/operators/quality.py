@@ -15,6 +15,8 @@ Nothing is repaired or dropped; the gate only decides.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -238,14 +240,16 @@ def mark_faults(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def column_profile(table: DataFrame, name: str) -> DataFrame:
-    """Rows, filled values and different values of every column of a table."""
-    counts = table.agg(F.count("*").alias("row_count"),
-                       *[F.count(c).alias(f"filled_{c}") for c in table.columns],
-                       *[F.count_distinct(c).alias(f"distinct_{c}") for c in table.columns])
-    return counts.select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "row_count",
-                 F.col(f"filled_{c}").alias("filled_count"),
-                 F.col(f"distinct_{c}").alias("distinct_count")) for c in table.columns])))
+    """Rows, filled values and different values of every column of a table.
+
+    Each column is counted on its own, since counting several columns' different values
+    at once would copy every row per column.  ``table`` should be stored in columns.
+    """
+    return reduce(DataFrame.unionByName, [
+        table.agg(F.count("*").alias("row_count"), F.count(column).alias("filled_count"),
+                  F.count_distinct(column).alias("distinct_count"))
+        .select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "*")
+        for column in table.columns])
 
 
 # Equivalent SQL (DuckDB, over the raw tables).

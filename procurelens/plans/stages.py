@@ -113,15 +113,17 @@ def import_csv_delivery(spark: SparkSession, data_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """Store a delivery of CSV files as typed tables and profile every column.
 
-    The profile reads every value, so a malformed one fails the import before
-    anything is replaced.
+    Every value is read once before anything is written, so a malformed one fails the
+    import without leaving any files.
     """
-    tables = load_raw(spark, data_dir, fmt="csv").as_dict()
-    profile = reduce(DataFrame.unionByName,
-                     [quality.column_profile(df, name) for name, df in tables.items()])
-    rows = profile.collect()
-    curated.write_curated(tables, f"{_paths(spark, out_dir)['root']}/imported")
-    return spark.createDataFrame(rows, profile.schema)
+    folder = f"{_paths(spark, out_dir)['root']}/imported"
+    delivered = load_raw(spark, data_dir, fmt="csv").as_dict()
+    for table in delivered.values():
+        table.write.format("noop").mode("overwrite").save()
+    curated.write_curated(delivered, folder)
+    tables = curated.read_curated(spark, folder, register_views=False).as_dict()
+    return reduce(DataFrame.unionByName,
+                  [quality.column_profile(table, name) for name, table in tables.items()])
 
 
 def _fingerprint(df: DataFrame) -> tuple:
