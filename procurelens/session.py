@@ -12,10 +12,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # coalesces partitions from measured sizes, and splits skewed join
@@ -81,6 +84,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark deletes a query's shuffle files as soon as the query ends.
+
+    For results that are computed once.  Without it these files stay until the Spark
+    driver collects garbage, so a job of many steps fills the disks.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_CONF)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
+def collect_once(df: DataFrame) -> list[Row]:
+    """The rows of a small result that is not computed again."""
+    with shuffles_dropped(df.sparkSession):
+        return df.select("*").collect()
+
+
 def materialize(df):
     """Cut a DataFrame's lineage with a reliable checkpoint in the shared folder.
 

@@ -14,6 +14,7 @@ from procurelens.operators.features import MODEL_INPUTS
 from procurelens.operators.model import OneClassLabelsError
 from procurelens.plans import jobs
 from tests.oracle import canonical, duckdb_rows
+from tests.shuffle_files import count_shuffle_files, leaves_no_more_than
 
 SCALES = pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 
@@ -54,6 +55,13 @@ def test_rules_of_odd_tables(spark):
     assert dependencies.table_rules(table.limit(0)) == {((), "a"), ((), "b"), ((), "*")}
 
 
+def test_search_for_rules_leaves_no_shuffle_files(spark):
+    table = spark.range(3000).selectExpr("id", "id % 1500 AS half", "id % 7 AS day")
+    before = count_shuffle_files(spark)
+    assert (("id",), "*") in dependencies.table_rules(table, first_rows=100)
+    assert leaves_no_more_than(spark, before)
+
+
 def test_dependencies_of_all_tables(spark, data_root):
     data_dir = f"{data_root}/odd"
     found = {tuple(row) for row in jobs.table_dependencies(spark, data_dir).collect()}
