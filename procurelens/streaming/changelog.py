@@ -22,17 +22,19 @@ from procurelens.session import path_exists
 
 BATCH_COLUMN = "batch"
 SNAPSHOT_EVERY = 16
+BATCH_BYTES = 256 << 20
 
 
 def read_stream(spark: SparkSession, landing_dir: str, schema: StructType,
-                files_per_batch: int = 16) -> DataFrame:
+                batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the Parquet files of ``landing_dir`` (oldest first) with ``schema``.
 
-    Files are taken in arrival order, ``files_per_batch`` per micro-batch;
-    order within a micro-batch does not affect any maintained aggregate.
+    Files are taken in arrival order, ``batch_bytes`` per micro-batch, so that
+    many small files do not cost a micro-batch each few; order within a micro-batch
+    does not affect any maintained aggregate.
     """
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(landing_dir))
 
 
