@@ -14,8 +14,12 @@ day; the fallback median of a double column uses distributed selection.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
 from multiprocessing.pool import ThreadPool
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -214,31 +218,122 @@ def with_label_date(features: DataFrame) -> DataFrame:
             .where("date is not null").select("date", "known_on", "target_late", *MODEL_INPUTS))
 
 
+def fit_late_models(rows: DataFrame, months: list[dt.date], label_col: str = "target_late",
+                    max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> np.ndarray:
+    """The intercept and weights that :func:`fit_late_model` finds, for many months at once.
+
+    A month's model is trained on the rows with ``known_on`` before it, which must hold
+    both classes.  Newton's method needs the loss, gradient and curvature of each model;
+    one pass over ``rows`` adds them up for all months, and a handful of passes suffice.
+    """
+    data = rows.where("known_on is not null").select(
+        F.unix_date("known_on").alias("known_on"), F.col(label_col).cast("double"),
+        *[F.col(name).cast("double") for name in MODEL_INPUTS])
+    first_days = np.array([(month - dt.date(1970, 1, 1)).days for month in months])
+    size = len(MODEL_INPUTS) + 1
+    upper = np.triu_indices(size)
+    penalty = np.diag([0.0] + [1.0] * (size - 1))
+
+    def totals(models: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Per model: loss, gradient and the upper half of the curvature, without penalty."""
+        starts = first_days[models]
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((len(starts), 1 + size + len(upper[0])))
+            for batch in batches:
+                known, late, *inputs = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+                order = np.argsort(known, kind="stable")
+                late, x = late[order], np.stack([np.ones(len(late)), *inputs])[:, order]
+                products = x[upper[0]] * x[upper[1]]
+                for sums, own, end in zip(total, weights, np.searchsorted(known[order], starts)):
+                    margin = own @ x[:, :end]
+                    odds = 1.0 + np.exp(-np.maximum(margin, -700.0))
+                    chance = 1.0 / odds
+                    sums[0] += np.log(odds).sum() + (1.0 - late[:end]) @ margin
+                    sums[1:1 + size] += x[:, :end] @ (chance - late[:end])
+                    sums[1 + size:] += products[:, :end] @ (chance - chance * chance)
+            place = np.indices(total.shape, np.int32).reshape(2, -1)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, place), pa.array(total.ravel())],
+                                             names=["model", "term", "value"])
+
+        result = np.zeros((len(starts), 1 + size + len(upper[0])))
+        for place, term, value in (data.mapInArrow(add_up, "model int, term int, value double")
+                                   .groupBy("model", "term").agg(F.sum("value")).collect()):
+            result[place, term] = value
+        if not np.isfinite(result).all():
+            raise ValueError("model inputs and labels must be finite numbers")
+        return result
+
+    fitted, steps = np.zeros((len(months), size)), np.zeros((len(months), size))
+    least = np.full(len(months), np.inf)
+    open_models = np.arange(len(months))
+    for _ in range(max_iter):
+        if not len(open_models):
+            break
+        tried = fitted[open_models] + steps[open_models]
+        unfinished = []
+        for k, weights, total in zip(open_models, tried, totals(open_models, tried)):
+            loss = total[0] + 0.5 * weights @ penalty @ weights
+            if loss > least[k]:
+                steps[k] /= 2
+                unfinished.append(k)
+                continue
+            gradient = total[1:1 + size] + penalty @ weights
+            curvature = np.zeros((size, size))
+            curvature[upper] = total[1 + size:]
+            curvature = curvature + np.triu(curvature, 1).T + penalty
+            # Inputs differ by orders of magnitude, so the system is solved in units of its diagonal.
+            unit = 1.0 / np.sqrt(np.diag(curvature))
+            step = -unit * np.linalg.solve(curvature * np.outer(unit, unit), unit * gradient)
+            fitted[k], steps[k], least[k] = weights, step, loss
+            if -gradient @ step > tol * loss:
+                unfinished.append(k)
+            else:
+                fitted[k] += step
+        open_models = np.array(unfinished, int)
+    return fitted
+
+
 def monthly_backtest(rows: DataFrame, parallelism: int = 4) -> DataFrame:
     """Ranking quality of each month's rows under a model fitted on what was known before.
 
-    ``rows`` come from :func:`with_label_date` and are read once per month, so
-    they should be stored.  ``parallelism`` months are fitted at a time.
+    ``rows`` come from :func:`with_label_date` and are read several times, so they
+    should be stored.  All months are fitted and scored together; ``parallelism``
+    of them are ranked at a time.
     """
     def by_month(day: str) -> list:
         return (rows.where(F.col(day).isNotNull()).groupBy(F.trunc(day, "month").alias("month"))
                 .agg(F.count("*").alias("n"), F.sum("target_late").alias("late"))
                 .orderBy("month").collect())
 
-    known = by_month("known_on")
+    known, tests = by_month("known_on"), by_month("date")
+
+    def before(month: dt.date) -> tuple[int, int]:
+        past = [k for k in known if k["month"] < month]
+        return sum(k["n"] for k in past), sum(k["late"] for k in past)
+
+    trained = {t["month"]: before(t["month"]) for t in tests}
+    months = [t["month"] for t in tests
+              if 0 < trained[t["month"]][1] < trained[t["month"]][0] and 0 < t["late"] < t["n"]]
+    models = rows.sparkSession.createDataFrame(
+        [(month, *weights.tolist()) for month, weights in zip(months, fit_late_models(rows, months))],
+        ", ".join(["month date", "intercept double", *[f"w_{name} double" for name in MODEL_INPUTS]]))
+    margin = sum((F.col(f"w_{name}") * F.col(name) for name in MODEL_INPUTS), F.col("intercept"))
+    scored = (rows.withColumn("month", F.trunc("date", "month")).join(F.broadcast(models), "month")
+              .select("month", "target_late", (1 / (1 + F.exp(-margin))).alias("probability"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
 
     def backtest(test) -> tuple:
-        before = [k for k in known if k["month"] < test["month"]]
-        n, late = sum(k["n"] for k in before), sum(k["late"] for k in before)
-        auc = None
-        if 0 < late < n and 0 < test["late"] < test["n"]:
-            fitted = fit_late_model(rows.where(F.col("known_on") < test["month"]), "target_late")
-            scored = score(fitted, rows.where(F.trunc("date", "month") == test["month"]))
-            auc = roc_auc(scored, "target_late").first()["auc"]
-        return test["month"], n, test["n"], test["late"] / test["n"], auc
-
-    with ThreadPool(parallelism) as pool:
-        results = pool.map(backtest, by_month("date"), chunksize=1)
+        month, auc = test["month"], None
+        if month in months:
+            auc = roc_auc(scored.where(F.col("month") == month), "target_late").first()["auc"]
+        return month, trained[month][0], test["n"], test["late"] / test["n"], auc
+
+    try:
+        with ThreadPool(parallelism) as pool:
+            results = pool.map(backtest, tests, chunksize=1)
+    finally:
+        scored.unpersist()
     return rows.sparkSession.createDataFrame(
         results, "month_start date, train_rows long, test_rows long, late_share double, auc double")
 

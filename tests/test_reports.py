@@ -67,6 +67,22 @@ def test_backtest_trains_only_on_labels_known_before_the_month(spark):
     assert february.auc == pytest.approx(expected.first()["auc"])
 
 
+def test_months_are_fitted_together_like_one_by_one(spark, data_root, monkeypatch):
+    rows = model.with_label_date(jobs.supplier_features(spark, f"{data_root}/sf0.001")).cache()
+    months = [dt.date(2024, 6, 1), dt.date(2025, 6, 1)]
+    for month, weights in zip(months, model.fit_late_models(rows, months)):
+        alone = model.fit_late_model(rows.where(rows.known_on < month), "target_late")
+        expected = [r.coefficient for r in model.coefficients(spark, alone).collect()]
+        assert weights.tolist() == pytest.approx(expected, rel=1e-4, abs=1e-7)
+
+    def fit_alone(*args):
+        raise AssertionError("a fit of its own for a month reads all earlier rows again")
+
+    monkeypatch.setattr(model, "fit_late_model", fit_alone)
+    assert model.monthly_backtest(rows).where("auc is not null").count() > 1
+    rows.unpersist()
+
+
 def test_views_serve_other_sessions(spark, data_root, scratch_dir):
     stages.monthly_kpi_overview(spark, f"{data_root}/sf0.001", scratch_dir, "shared_views")
     assert spark.newSession().table("shared_views.v_kpi_spend_leakage").count() > 0
